@@ -16,9 +16,17 @@ from tradewind.functions import attr_number_double, attr_text, attr_value, attr_
 from tradewind.functions.json import INTEGER_TYPE, NUMERIC_TYPE, is_json_object, json_path, parsed
 
 
-def one_per_id(docs: DataFrame) -> DataFrame:
-    """One document per ``_id``; repeated exports of a document are identical copies."""
-    return docs.dropDuplicates(["_id"])
+def one_per_id(docs: DataFrame, *cols: str) -> DataFrame:
+    """One document per ``_id``, keeping ``cols`` (all columns when none are named).
+
+    Repeated exports of a document are identical copies, so a distinct over the needed
+    columns keeps exactly one row per ``_id``. Unlike keep-first deduplication this is a
+    hash aggregate with every column as a grouping key: only the named columns are
+    shuffled, and filters on them are pushed below it into the scan.
+    """
+    if cols:
+        docs = docs.select("_id", *[c for c in cols if c != "_id"])
+    return docs.distinct()
 
 
 def with_attributes(docs: DataFrame) -> DataFrame:

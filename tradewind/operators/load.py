@@ -39,9 +39,15 @@ def as_of_literal(as_of) -> F.Column:
 
 
 def first_rows(df: DataFrame, keys: list[str], order: str = "src_line") -> DataFrame:
-    """The whole row with the least ``order`` for every key, as a map-side-combinable aggregate."""
-    others = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(first_by_order(F.struct(*others), order).alias("_r")).select(*keys, "_r.*")
+    """The whole row with the least ``order`` for every key; ``order`` is unique per row.
+
+    Two hash-based steps and no sort: the least ``order`` per key (a ``min`` combined
+    map-side), then a semi join of the rows on that value. The join key is the row
+    position itself, which is unique, so a key holding a third of all rows spreads
+    evenly over the join's partitions.
+    """
+    firsts = df.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
+    return df.join(firsts, order, "left_semi").select(*df.columns)
 
 
 def _flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
@@ -198,8 +204,19 @@ def orders_shape(checked: DataFrame) -> DataFrame:
 
 
 def load_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders whose first version has a known customer and a parseable purchase time."""
-    return orders_shape(check_orders(shop_orders, customers).where(F.col("reject_reason").isNull()))
+    """Orders whose first version has a known customer and a parseable purchase time.
+
+    The accepted rows need no reject reasons, so parent checks are semi joins: the
+    parent side is used as is (no distinct) and is broadcast when it is small.
+    """
+    first = first_rows(shop_orders.drop("exported_at"), ["order_id"])
+    parsed = [parse_utc_timestamp(raw).alias(name) for name, raw in ORDER_TIME_COLUMNS.items()]
+    kept = (
+        first.join(customers.select("customer_id"), "customer_id", "left_semi")
+        .select("src_line", "order_id", "customer_id", "order_status", *parsed)
+        .where(F.col("purchase_timestamp").isNotNull())
+    )
+    return orders_shape(kept)
 
 
 # ---------------------------------------------------------------- order lines
@@ -224,8 +241,14 @@ def check_order_items(order_items: DataFrame, orders: DataFrame, products: DataF
 
 def load_order_items(order_items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Order lines whose order, product and seller were loaded and whose price is known."""
-    checked = check_order_items(order_items, orders, products, sellers)
-    return order_items_shape(checked.where(F.col("reject_reason").isNull()))
+    first = first_rows(order_items, ["order_id", "order_item_id"])
+    kept = (
+        first.where(F.col("price").isNotNull())
+        .join(orders.select("order_id"), "order_id", "left_semi")
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .join(sellers.select("seller_id"), "seller_id", "left_semi")
+    )
+    return order_items_shape(kept)
 
 
 def order_items_shape(checked: DataFrame) -> DataFrame:
@@ -253,8 +276,8 @@ def check_order_payments(order_payments: DataFrame, orders: DataFrame) -> DataFr
 
 def load_order_payments(order_payments: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Payments of loaded orders, one per sequence, stamped with the load time."""
-    checked = check_order_payments(order_payments, orders)
-    return order_payments_shape(checked.where(F.col("reject_reason").isNull()), as_of)
+    first = first_rows(order_payments, ["order_id", "payment_sequential"])
+    return order_payments_shape(first.join(orders.select("order_id"), "order_id", "left_semi"), as_of)
 
 
 def order_payments_shape(checked: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -306,8 +329,9 @@ def reviews_shape(firsts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def load_reviews(order_reviews: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Reviews of loaded orders: first copy per review id, scores 1-5, missing dates set to ``as_of``."""
-    firsts, _ = check_reviews(order_reviews, orders)
-    return reviews_shape(firsts.where(F.col("reject_reason").isNull()), as_of)
+    kept = order_reviews.join(orders.select("order_id"), "order_id", "left_semi")
+    firsts = first_rows(kept, ["review_id"]).where(F.trim("review_score").isin(VALID_SCORES))
+    return reviews_shape(firsts, as_of)
 
 
 # ---------------------------------------------------------------- rejects

@@ -33,7 +33,7 @@ def fuzzy_search(docs: DataFrame, term: str, threshold: float = 0.3, k: int = 5)
     """Top ``k`` documents by trigram similarity of ``name`` to ``term``, at least ``threshold``."""
     spark = docs.sparkSession
     term_set = F.array(*[F.lit(t) for t in _term_trigrams(spark, term)]).cast("array<string>")
-    scored = one_per_id(docs).select("_id", "name", jaccard(trigrams("name"), term_set).alias("score"))
+    scored = one_per_id(docs, "name").select("_id", "name", jaccard(trigrams("name"), term_set).alias("score"))
     return scored.where(F.col("score") >= threshold).orderBy(F.col("score").desc(), "_id").limit(k)
 
 
@@ -44,7 +44,7 @@ def substring_search(df: DataFrame, column: str, text: str) -> DataFrame:
 
 def trigram_postings(docs: DataFrame) -> DataFrame:
     """(trigram, _id, n_trigrams) for every distinct trigram of every document name."""
-    grams = one_per_id(docs).select("_id", trigrams("name").alias("g"))
+    grams = one_per_id(docs, "name").select("_id", trigrams("name").alias("g"))
     return grams.select(
         F.explode("g").alias("trigram"), "_id", F.size("g").cast("int").alias("n_trigrams")
     )
@@ -75,16 +75,16 @@ def text_search(docs: DataFrame, query: str) -> DataFrame:
     spark = docs.sparkSession
     q = spark.range(1).select(search_tokens(F.lit(query)).alias("q")).first()["q"]
     if not q:
-        return one_per_id(docs).where(F.lit(False)).select("_id", "name")
+        return one_per_id(docs, "name").where(F.lit(False))
     qarr = F.array(*[F.lit(t) for t in q])
     hit = F.arrays_overlap(F.array_union(search_tokens("name"), search_tokens("description")), qarr)
-    return one_per_id(docs).where(F.coalesce(hit, F.lit(False))).select("_id", "name")
+    return one_per_id(docs, "name", "description").where(F.coalesce(hit, F.lit(False))).select("_id", "name")
 
 
 def term_postings(docs: DataFrame) -> DataFrame:
     """(term, _id) for every distinct token of every document's name and description."""
     tokens = F.array_union(search_tokens("name"), search_tokens("description"))
-    return one_per_id(docs).select(F.explode(tokens).alias("term"), "_id")
+    return one_per_id(docs, "name", "description").select(F.explode(tokens).alias("term"), "_id").distinct()
 
 
 def text_search_postings(postings: DataFrame, query: str) -> DataFrame:
@@ -105,7 +105,7 @@ def name_terms(docs: DataFrame) -> DataFrame:
         " ", F.element_at(words, 1), F.element_at(words, 2), F.substring(third, 1, F.length(third) - 1)
     )
     return (
-        one_per_id(docs)
+        one_per_id(docs, "name")
         .where(F.col("name").isNotNull() & (F.size(words) >= 3))
         .select(term.alias("term"))
         .distinct()
@@ -131,7 +131,7 @@ def batch_fuzzy_search(
     """
     if threshold <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
-    d = one_per_id(docs).select("_id", "name")
+    d = one_per_id(docs, "name")
     names = d.select("name").distinct().select("name", trigrams("name").alias("g")).withColumn("n", F.size("g"))
     names = names.where(F.col("n") > 0)
     tset = terms.select("term", trigrams("term").alias("g")).withColumn("n", F.size("g")).where(F.col("n") > 0)

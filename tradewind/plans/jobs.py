@@ -136,8 +136,12 @@ def load_rejects_report(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- catalog documents
 
 
-def _docs(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.one_per_id(read_raw(spark, root, "catalog_docs"))
+def _docs(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    return catalog.one_per_id(read_raw(spark, root, "catalog_docs"), *cols)
+
+
+def _raw_docs(spark: SparkSession, root: str) -> DataFrame:
+    return read_raw(spark, root, "catalog_docs")
 
 
 def _review_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -224,11 +228,11 @@ def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = N
 
 
 def product_thumbnails(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.product_thumbnails(_docs(spark, root))
+    return catalog.product_thumbnails(_docs(spark, root, "name", "images"))
 
 
 def products_by_image_count(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.products_by_image_count(_docs(spark, root))
+    return catalog.products_by_image_count(_docs(spark, root, "name", "images"))
 
 
 def _sample_image(docs: DataFrame) -> str | None:
@@ -242,13 +246,13 @@ def _sample_image(docs: DataFrame) -> str | None:
 
 
 def products_with_image(spark: SparkSession, root: str) -> DataFrame:
-    docs = _docs(spark, root)
+    docs = _docs(spark, root, "name", "images")
     return catalog.products_with_image(docs, _sample_image(docs))
 
 
 def append_product_image(spark: SparkSession, root: str, doc_id: str | None = None,
                          url: str = "https://img.shop.invalid/p/added/1.jpg") -> DataFrame:
-    docs = _docs(spark, root)
+    docs = _docs(spark, root, "images")
     if doc_id is None:
         doc_id = docs.agg(F.min("_id").alias("m")).first()["m"]
     updated = catalog.append_product_image(docs, doc_id, url)
@@ -256,11 +260,11 @@ def append_product_image(spark: SparkSession, root: str, doc_id: str | None = No
 
 
 def attributes_contain(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.attributes_contain(_docs(spark, root))
+    return catalog.attributes_contain(_docs(spark, root, "name", "attributes"))
 
 
 def attributes_at_least(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.attributes_at_least(_docs(spark, root))
+    return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"))
 
 
 def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -268,48 +272,48 @@ def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attributes_with_key(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.attributes_with_key(_docs(spark, root))
+    return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"))
 
 
 def attributes_contain_number(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.attributes_contain_number(_docs(spark, root))
+    return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"))
 
 
 def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.attributes_top_k(_docs(spark, root))
+    return catalog.attributes_top_k(_docs(spark, root, "name", "attributes"))
 
 
 # ---------------------------------------------------------------- search
 
 
 def fuzzy_name_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.fuzzy_search(_docs(spark, root), "wireles gadgt", 0.3, 5)
+    return search.fuzzy_search(_raw_docs(spark, root), "wireles gadgt", 0.3, 5)
 
 
 def fuzzy_search_threshold(spark: SparkSession, root: str) -> DataFrame:
-    return search.fuzzy_search(_docs(spark, root), "aurvik widgt lamp", 0.3, 10)
+    return search.fuzzy_search(_raw_docs(spark, root), "aurvik widgt lamp", 0.3, 10)
 
 
 def substring_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.substring_search(_docs(spark, root), "name", "gizmo").select("_id", "name")
+    return search.substring_search(_docs(spark, root, "name"), "name", "gizmo")
 
 
 def trigram_postings(spark: SparkSession, root: str) -> DataFrame:
-    postings = search.trigram_postings(_docs(spark, root))
+    postings = search.trigram_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "trigram_postings"))
 
 
 def text_search(spark: SparkSession, root: str) -> DataFrame:
-    return search.text_search(_docs(spark, root), "diseño lamp")
+    return search.text_search(_raw_docs(spark, root), "diseño lamp")
 
 
 def term_postings(spark: SparkSession, root: str) -> DataFrame:
-    postings = search.term_postings(_docs(spark, root))
+    postings = search.term_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "term_postings"))
 
 
 def batch_fuzzy_search(spark: SparkSession, root: str) -> DataFrame:
-    docs = _docs(spark, root)
+    docs = _raw_docs(spark, root)
     return search.batch_fuzzy_search(search.name_terms(docs), docs, 0.3, 5)
 
 

@@ -25,7 +25,7 @@ STATS_SCHEMA = (
 def catalog_side(docs: DataFrame) -> DataFrame:
     """Per product: a name and category (from its least ``_id``) and the number of documents."""
     return (
-        one_per_id(docs)
+        one_per_id(docs, "product_id", "name", "category")
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.min_by(F.struct("name", "category"), "_id").alias("d"), F.count(F.lit(1)).alias("n_docs"))
