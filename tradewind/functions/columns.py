@@ -78,7 +78,7 @@ def round_half_away(numerator, denominator, scale: int, precision: int) -> Colum
 
 
 def round_half_even_exact(col, scale: int) -> Column:
-    """Round a double half to even on its exact binary value (4.115 gives 4.11, 4.125 gives 4.12).
+    """Round a double half to even on its exact binary value (2.675 gives 2.67, 4.125 gives 4.12).
 
     ``format_number`` rounds the exact binary value half to even; ``bround`` rounds the
     shortest decimal text instead, which differs on values such as 2.675.
