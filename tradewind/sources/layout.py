@@ -122,7 +122,8 @@ def file_count(spark: SparkSession, path: str) -> int:
     return n
 
 
-def compact_and_analyze(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 << 20) -> DataFrame:
+def compact_and_analyze(spark: SparkSession, source: str, target: str, target_file_bytes: int = 128 << 20,
+                        table_name: str | None = None) -> DataFrame:
     """Rewrite a table into files of about ``target_file_bytes`` and record planner statistics.
 
     The rows are carried over unchanged. Statistics (row count, per-column min/max,
@@ -134,7 +135,7 @@ def compact_and_analyze(spark: SparkSession, source: str, target: str, target_fi
     size = fs.getContentSummary(p).getLength()
     files = max(1, -(-size // target_file_bytes))
     spark.read.parquet(source).coalesce(int(files)).write.parquet(target)
-    name = f"compacted_{uuid.uuid4().hex[:12]}"
+    name = table_name or f"compacted_{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{target}'")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.table(name)
