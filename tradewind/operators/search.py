@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tradewind.functions import jaccard, search_tokens, trigrams
 from tradewind.operators.catalog import one_per_id
+from tradewind.session import checkpoint_root
 
 
 def _term_trigrams(spark: SparkSession, term: str) -> list[str]:
@@ -113,12 +115,14 @@ def name_terms(docs: DataFrame) -> DataFrame:
 
 
 def _prefix_postings(sets: DataFrame, key: str, ranks: DataFrame, threshold: float) -> DataFrame:
-    """Post each set's rarest ``|s| - ceil(t*|s|) + 1`` trigrams (the prefix-filter rule)."""
+    """Post each set's rarest ``|s| - ceil(t*|s|) + 1`` trigrams with their 1-based position."""
     exploded = sets.select(key, "n", F.explode("g").alias("trigram")).join(ranks, "trigram")
     w = Window.partitionBy(key).orderBy("freq", "trigram")
     # The slack keeps float error from shortening a prefix; a longer prefix is always safe.
     keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    return exploded.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep).select(key, "trigram")
+    return exploded.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep).select(
+        key, "trigram", "pos", "n"
+    )
 
 
 def batch_fuzzy_search(
@@ -126,11 +130,15 @@ def batch_fuzzy_search(
 ) -> DataFrame:
     """For each term, its top ``k`` documents by name trigram similarity at least ``threshold``.
 
-    Exact: prefix filtering finds every pair that can reach the threshold, and each
-    candidate is scored on full trigram sets before the per-term top-k.
+    Exact: prefix filtering finds every pair that can reach the threshold; pairs are then
+    pruned by set sizes and by the position of their first shared trigram (all shared
+    trigrams come at or after it in both sets), and the rest are scored on full sets
+    before the per-term top-k.
     """
     if threshold <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
+    t = F.lit(threshold)
+    eps = F.lit(1e-9)
     d = one_per_id(docs, "name")
     names = d.select("name").distinct().select("name", trigrams("name").alias("g")).withColumn("n", F.size("g"))
     names = names.where(F.col("n") > 0)
@@ -142,22 +150,43 @@ def batch_fuzzy_search(
         .groupBy("trigram")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
-    name_prefix = _prefix_postings(names, "name", ranks, threshold)
-    term_prefix = _prefix_postings(tset, "term", ranks, threshold)
-    candidates = term_prefix.join(name_prefix, "trigram").select("term", "name").distinct()
+    name_prefix = _prefix_postings(names, "name", ranks, threshold).select(
+        "trigram", "name", F.col("pos").alias("pn"), F.col("n").alias("nn")
+    )
+    term_prefix = _prefix_postings(tset, "term", ranks, threshold).select(
+        "trigram", "term", F.col("pos").alias("pt"), F.col("n").alias("tn")
+    )
+    sizes_ok = (F.col("nn") >= F.col("tn") * t - eps) & (F.col("tn") >= F.col("nn") * t - eps)
+    needed = F.ceil((F.col("tn") + F.col("nn")) * t / (t + 1) - eps)
+    reachable = F.least(F.col("tn") - F.col("pt"), F.col("nn") - F.col("pn")) + 1 >= needed
+    candidates = (
+        term_prefix.join(name_prefix, "trigram")
+        .where(sizes_ok)
+        .groupBy("term", "name", "tn", "nn")
+        .agg(F.min("pt").alias("pt"), F.min("pn").alias("pn"))
+        .where(reachable)
+        .select("term", "name")
+    )
     scored = (
         candidates.join(tset.select("term", F.col("g").alias("tg"), F.col("n").alias("tn")), "term")
         .join(names.select("name", F.col("g").alias("ng"), F.col("n").alias("nn")), "name")
-        .where(
-            (F.col("nn") >= F.col("tn") * F.lit(threshold) - F.lit(1e-9))
-            & (F.col("tn") >= F.col("nn") * F.lit(threshold) - F.lit(1e-9))
-        )
-        .select("term", "name", jaccard("tg", "ng").alias("score"))
+        .withColumn("shared", F.size(F.array_intersect("tg", "ng")))
+        .select("term", "name", (F.col("shared") / (F.col("tn") + F.col("nn") - F.col("shared"))).alias("score"))
         .where(F.col("score") >= threshold)
     )
     per_doc = scored.join(d, "name").select("term", "_id", "score")
     w = Window.partitionBy("term").orderBy(F.col("score").desc(), "_id")
-    return per_doc.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    result = per_doc.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
+    # The term and name sets feed several branches; keep them for this run, write the
+    # result to the checkpoint folder, then release them.
+    checkpoint_root(result.sparkSession)
+    kept = [names.persist(StorageLevel.MEMORY_AND_DISK), tset.persist(StorageLevel.MEMORY_AND_DISK),
+            ranks.persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        return result.checkpoint(eager=True)
+    finally:
+        for df in kept:
+            df.unpersist()
 
 
 def prefix_length(n: int, threshold: float) -> int:
