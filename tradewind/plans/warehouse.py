@@ -139,7 +139,6 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
     def put(name: str, df: DataFrame) -> DataFrame:
         out = snapshots.write_version(df, path, version, name)
         written[name] = spark.read.parquet(out)
-        snapshots.assert_unique(written[name], KEYS[name])
         return written[name]
 
     def duplicates(table: str, source: DataFrame, firsts: DataFrame) -> None:
@@ -196,6 +195,12 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
     for r in rejects[1:]:
         quarantine = quarantine.unionByName(r)
     snapshots.write_version(quarantine, path, version, "_quarantine")
+    # Every declared key and id, checked on the written files in one job before publishing.
+    checks = {name: [key] for name, key in KEYS.items()}
+    for name in ["geolocations", "categories", "customers", "sellers", "products", "orders", "order_payments",
+                 "reviews"]:
+        checks[name].append(["id"])
+    snapshots.assert_unique_all(written, checks)
     snapshots.publish(spark, path, version)
     return written
 

@@ -78,6 +78,27 @@ def assert_unique(df: DataFrame, key: list[str]) -> None:
         raise KeyNotUniqueError(f"key {key} is not unique")
 
 
+def assert_unique_all(tables: dict[str, DataFrame], keys: dict[str, list[list[str]]]) -> None:
+    """Check several keys of several tables in one job; raise naming the first broken one."""
+    checks = []
+    for name, key_list in keys.items():
+        for key in key_list:
+            dup = (
+                tables[name].groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+                .agg(F.count(F.lit(1)).alias("broken"))
+                .select(F.lit(f"{name}({', '.join(key)})").alias("key"), "broken")
+            )
+            checks.append(dup)
+    if not checks:
+        return
+    union = checks[0]
+    for c in checks[1:]:
+        union = union.unionByName(c)
+    broken = union.where(F.col("broken") > 0).collect()
+    if broken:
+        raise KeyNotUniqueError(f"key {broken[0]['key']} is not unique")
+
+
 def write_version(df: DataFrame, path: str, version: int, table: str | None = None, partition_by=None) -> str:
     out = version_path(path, version, table)
     writer = df.write.mode("errorifexists")
