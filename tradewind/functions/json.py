@@ -58,12 +58,22 @@ def attr_number_double(variant, key: str) -> Column:
     return F.when(attr_is_number(variant, key), F.try_variant_get(_c(variant), json_path(key), "double"))
 
 
-def attr_text(variant, key: str) -> Column:
-    """The value as text: string content, a number's digits, JSON text for arrays and objects."""
+def attr_text(variant, key: str, text=None) -> Column:
+    """The value as text: string content, JSON text for arrays and objects, and for a number
+    its text as written in ``text`` (the document), so ``2970.0`` stays ``2970.0``.
+
+    Without ``text`` a number's text comes from the parsed value (``2970.0`` gives ``2970``).
+    """
     v = attr_value(variant, key)
     kind = F.schema_of_variant(v)
+    number = (
+        F.get_json_object(_c(text), json_path(key))
+        if text is not None
+        else F.try_variant_get(_c(variant), json_path(key), "string")
+    )
     return (
         F.when(v.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.to_json(v))
+        .when(kind.rlike(NUMERIC_TYPE), number)
         .otherwise(F.try_variant_get(_c(variant), json_path(key), "string"))
     )

@@ -98,7 +98,10 @@ def attributes_contain(docs: DataFrame, pattern: dict | str = '{"5g": true}') ->
     for key, value in pattern.items():
         cond = cond & _pattern_match(F.col("_attrs"), key, value)
     return d.where(cond).select(
-        "_id", "name", attr_text("_attrs", "color").alias("color"), attr_text("_attrs", "storage_gb").alias("storage")
+        "_id",
+        "name",
+        attr_text("_attrs", "color", "attributes").alias("color"),
+        attr_text("_attrs", "storage_gb", "attributes").alias("storage"),
     )
 
 
@@ -139,7 +142,7 @@ def attributes_contain_number(docs: DataFrame, key: str = "photos_qty", value: f
     """Products whose numeric attribute equals ``value`` by value (4 equals 4.0; "4" does not)."""
     d = with_attributes(docs)
     hit = F.coalesce(attr_number_double("_attrs", key) == F.lit(float(value)), F.lit(False))
-    return d.where(hit).select("_id", "name", attr_text("_attrs", "weight_g").alias("weight_g"))
+    return d.where(hit).select("_id", "name", attr_text("_attrs", "weight_g", "attributes").alias("weight_g"))
 
 
 NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
