@@ -235,3 +235,61 @@ def sales_by_key(items: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("units"),
         F.sum("price").cast("decimal(20,2)").alias("revenue"),
     )
+
+
+def seller_delivery_performance(
+    orders: DataFrame, items: DataFrame, sellers: DataFrame, geolocations: DataFrame
+) -> DataFrame:
+    """Per seller state: delivered lines, how many arrived after the estimate, and the late share.
+
+    Grain is the order line, like the delivery-time report; orders without a delivery or an
+    estimate are left out, as are sellers without a location.
+    """
+    done = orders.where(
+        F.col("delivered_customer_date").isNotNull() & F.col("estimated_delivery_date").isNotNull()
+    ).select(
+        "order_id",
+        (F.col("delivered_customer_date") > F.col("estimated_delivery_date")).cast("int").alias("late"),
+    )
+    seller_state = sellers.where(F.col("geolocation_id").isNotNull()).join(
+        geolocations.select(F.col("id").alias("geolocation_id"), F.col("state").alias("seller_state")),
+        "geolocation_id",
+    ).select("seller_id", "seller_state")
+    lines = items.groupBy("order_id", "seller_id").agg(F.count(F.lit(1)).alias("n"))
+    agg = (
+        lines.join(done, "order_id")
+        .join(seller_state, "seller_id")
+        .groupBy("seller_state")
+        .agg(F.sum("n").alias("delivered_lines"), F.sum(F.col("n") * F.col("late")).alias("late_lines"))
+    )
+    return agg.select(
+        "seller_state",
+        "delivered_lines",
+        "late_lines",
+        round_half_away("late_lines", "delivered_lines", 4, 5).alias("late_share"),
+    ).orderBy(F.col("late_share").desc(), "seller_state")
+
+
+def payment_mix_by_type(payments: DataFrame) -> DataFrame:
+    """Per payment type: payments, total value and mean installments over loaded payments."""
+    return (
+        payments.groupBy("payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("payments"),
+            F.sum("payment_value").cast("decimal(20,2)").alias("total_value"),
+            (F.sum("payment_installments") / F.count(F.lit(1))).cast("double").alias("avg_installments"),
+        )
+        .orderBy(F.col("total_value").desc(), "payment_type")
+    )
+
+
+def orders_by_status_monthly(orders: DataFrame) -> DataFrame:
+    """Loaded orders per purchase month and status, the status trimmed and lower-cased."""
+    return (
+        orders.groupBy(
+            F.date_trunc("month", "purchase_timestamp").alias("month"),
+            F.lower(F.trim("order_status")).alias("status"),
+        )
+        .agg(F.count(F.lit(1)).alias("orders"))
+        .orderBy("month", "status")
+    )

@@ -609,3 +609,19 @@ def export_to_relational_store(spark: SparkSession, root: str, url: str | None =
         read_back = relational.insert_ignore(spark, df, url, name, KEYS[name], props, batch_size, quoted)
         rows.append((name, written, read_back))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read_back bigint")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    wh = _wh(spark, root)
+    return analytics.seller_delivery_performance(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
+
+
+def payment_mix_by_type(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.payment_mix_by_type(_wh(spark, root).order_payments)
+
+
+def orders_by_status_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.orders_by_status_monthly(_wh(spark, root).orders)
