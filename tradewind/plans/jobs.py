@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search
 from tradewind.plans.warehouse import TABLES, Warehouse
-from tradewind.session import scratch_path
+from tradewind.session import scratch_path, utc_job
 from tradewind.sources import layout, relational, snapshots
 from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_raw
 from tradewind.streaming import orders as orders_stream
@@ -30,42 +30,52 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 # ---------------------------------------------------------------- loads
 
 
+@utc_job
 def load_geolocations(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).geolocations
 
 
+@utc_job
 def load_categories(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).categories
 
 
+@utc_job
 def load_customers(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).customers
 
 
+@utc_job
 def load_sellers(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).sellers
 
 
+@utc_job
 def load_products(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).products
 
 
+@utc_job
 def load_product_details(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).product_details
 
 
+@utc_job
 def load_orders(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).orders
 
 
+@utc_job
 def load_order_items(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).order_items
 
 
+@utc_job
 def load_order_payments(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).order_payments
 
 
+@utc_job
 def load_reviews(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).reviews
 
@@ -73,62 +83,75 @@ def load_reviews(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- analytics
 
 
+@utc_job
 def sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
 
 
+@utc_job
 def approx_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.approx_sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
 
 
+@utc_job
 def customer_orders_paid(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.customer_orders_paid(wh.orders, wh.order_payments)
 
 
+@utc_job
 def order_detail(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.order_detail(wh.order_items, wh.products, wh.sellers)
 
 
+@utc_job
 def delivery_days_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.delivery_days_by_seller_state(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
 
 
+@utc_job
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.customer_segments(wh.customers, wh.orders, wh.order_items)
 
 
+@utc_job
 def top_categories_recent(spark: SparkSession, root: str) -> DataFrame:
     return analytics.top_categories_recent(sales_by_category_monthly(spark, root))
 
 
+@utc_job
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.segment_distribution(customer_segments(spark, root))
 
 
+@utc_job
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.review_score_by_category(wh.reviews, wh.order_items, wh.products)
 
 
+@utc_job
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.seller_customer_distance(wh.order_items, wh.orders, wh.customers, wh.sellers, wh.geolocations)
 
 
+@utc_job
 def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sales_by_key(_wh(spark, root).order_items, "product_id")
 
 
+@utc_job
 def sales_by_seller(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sales_by_key(_wh(spark, root).order_items, "seller_id")
 
 
+@utc_job
 def load_rejects_report(spark: SparkSession, root: str) -> DataFrame:
     return load.load_rejects_report(RawTables(spark, root))
 
@@ -148,38 +171,47 @@ def _review_docs(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "review_docs")
 
 
+@utc_job
 def catalog_find_sorted(spark: SparkSession, root: str) -> DataFrame:
     return documents.catalog_find_sorted(read_raw(spark, root, "catalog_docs"))
 
 
+@utc_job
 def catalog_find_equal(spark: SparkSession, root: str) -> DataFrame:
     return documents.catalog_find_equal(read_raw(spark, root, "catalog_docs"))
 
 
+@utc_job
 def catalog_match(spark: SparkSession, root: str) -> DataFrame:
     return documents.catalog_match(read_raw(spark, root, "catalog_docs"))
 
 
+@utc_job
 def product_reviews_nested(spark: SparkSession, root: str) -> DataFrame:
     return documents.product_reviews_nested(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
+@utc_job
 def unwind_reviews(spark: SparkSession, root: str) -> DataFrame:
     return documents.unwind_reviews(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
+@utc_job
 def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
     return documents.product_review_stats(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
+@utc_job
 def recommendation_levels(spark: SparkSession, root: str) -> DataFrame:
     return documents.recommendation_levels(product_review_stats(spark, root))
 
 
+@utc_job
 def product_ratings(spark: SparkSession, root: str) -> DataFrame:
     return documents.product_ratings(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
+@utc_job
 def streaming_product_review_stats(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "review_stats")
     query = reviews_stream.streaming_product_review_stats(
@@ -190,6 +222,7 @@ def streaming_product_review_stats(spark: SparkSession, root: str) -> DataFrame:
     return reviews_stream.read_stats_table(spark, f"{base}/table")
 
 
+@utc_job
 def catalog_collection_reload(spark: SparkSession, root: str, target: str | None = None,
                               force: bool = False) -> DataFrame:
     target = target or scratch_path(spark, "catalog_collection")
@@ -201,18 +234,21 @@ def catalog_collection_reload(spark: SparkSession, root: str, target: str | None
     return rows
 
 
+@utc_job
 def build_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     docs = documents.build_catalog_documents(wh.products, wh.product_details, wh.as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "catalog_documents"), ["product_id"])
 
 
+@utc_job
 def build_review_documents(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     docs = documents.build_review_documents(wh.reviews, wh.order_items, wh.as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "review_documents"), ["review_id", "product_id"])
 
 
+@utc_job
 def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = None) -> DataFrame:
     docs = _docs(spark, root)
     if where:
@@ -227,10 +263,12 @@ def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = N
 # ---------------------------------------------------------------- catalog arrays and attributes
 
 
+@utc_job
 def product_thumbnails(spark: SparkSession, root: str) -> DataFrame:
     return catalog.product_thumbnails(_docs(spark, root, "name", "images"))
 
 
+@utc_job
 def products_by_image_count(spark: SparkSession, root: str) -> DataFrame:
     return catalog.products_by_image_count(_docs(spark, root, "name", "images"))
 
@@ -245,11 +283,13 @@ def _sample_image(docs: DataFrame) -> str | None:
     return row["url"] if row else None
 
 
+@utc_job
 def products_with_image(spark: SparkSession, root: str) -> DataFrame:
     docs = _docs(spark, root, "name", "images")
     return catalog.products_with_image(docs, _sample_image(docs))
 
 
+@utc_job
 def append_product_image(spark: SparkSession, root: str, doc_id: str | None = None,
                          url: str = "https://img.shop.invalid/p/added/1.jpg") -> DataFrame:
     docs = _docs(spark, root, "images")
@@ -259,26 +299,32 @@ def append_product_image(spark: SparkSession, root: str, doc_id: str | None = No
     return snapshots.publish_table(spark, updated, scratch_path(spark, "catalog_images"), ["_id"])
 
 
+@utc_job
 def attributes_contain(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attributes_contain(_docs(spark, root, "name", "attributes"))
 
 
+@utc_job
 def attributes_at_least(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"))
 
 
+@utc_job
 def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attribute_keys(read_raw(spark, root, "catalog_docs"))
 
 
+@utc_job
 def attributes_with_key(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"))
 
 
+@utc_job
 def attributes_contain_number(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"))
 
 
+@utc_job
 def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
     return catalog.attributes_top_k(_docs(spark, root, "name", "attributes"))
 
@@ -286,37 +332,45 @@ def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 
+@utc_job
 def fuzzy_name_search(spark: SparkSession, root: str) -> DataFrame:
     return search.fuzzy_search(_raw_docs(spark, root), "wireles gadgt", 0.3, 5)
 
 
+@utc_job
 def fuzzy_search_threshold(spark: SparkSession, root: str) -> DataFrame:
     return search.fuzzy_search(_raw_docs(spark, root), "aurvik widgt lamp", 0.3, 10)
 
 
+@utc_job
 def substring_search(spark: SparkSession, root: str) -> DataFrame:
     return search.substring_search(_docs(spark, root, "name"), "name", "gizmo")
 
 
+@utc_job
 def trigram_postings(spark: SparkSession, root: str) -> DataFrame:
     postings = search.trigram_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "trigram_postings"))
 
 
+@utc_job
 def text_search(spark: SparkSession, root: str) -> DataFrame:
     return search.text_search(_raw_docs(spark, root), "diseño lamp")
 
 
+@utc_job
 def term_postings(spark: SparkSession, root: str) -> DataFrame:
     postings = search.term_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "term_postings"))
 
 
+@utc_job
 def batch_fuzzy_search(spark: SparkSession, root: str) -> DataFrame:
     docs = _raw_docs(spark, root)
     return search.batch_fuzzy_search(search.name_terms(docs), docs, 0.3, 5)
 
 
+@utc_job
 def review_message_search(spark: SparkSession, root: str) -> DataFrame:
     reviews = load.first_rows(read_raw(spark, root, "order_reviews"), ["review_id"])
     return search.substring_search(reviews, "review_comment_message", "atras").select(
@@ -331,38 +385,47 @@ def _exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_raw(spark, root, name) for name in RELATIONAL_EXPORTS + COLLECTIONS}
 
 
+@utc_job
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return profile.table_row_counts(_exports(spark, root))
 
 
+@utc_job
 def column_info(spark: SparkSession, root: str) -> DataFrame:
     return profile.column_info(_exports(spark, root))
 
 
+@utc_job
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
     return profile.null_counts(_exports(spark, root))
 
 
+@utc_job
 def numeric_summary(spark: SparkSession, root: str, table: str = "products") -> DataFrame:
     return profile.numeric_summary(read_raw(spark, root, table))
 
 
+@utc_job
 def approx_numeric_summary(spark: SparkSession, root: str, table: str = "order_items") -> DataFrame:
     return profile.approx_numeric_summary(read_raw(spark, root, table))
 
 
+@utc_job
 def orders_by_month_of_year(spark: SparkSession, root: str) -> DataFrame:
     return profile.orders_by_month_of_year(read_raw(spark, root, "shop_orders"))
 
 
+@utc_job
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
     return profile.orders_by_year(read_raw(spark, root, "shop_orders"))
 
 
+@utc_job
 def top_states(spark: SparkSession, root: str) -> DataFrame:
     return profile.top_states(read_raw(spark, root, "customers"), read_raw(spark, root, "sellers"))
 
 
+@utc_job
 def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
     raw = RawTables(spark, root)
     orders = raw["shop_orders"]
@@ -377,18 +440,22 @@ def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@utc_job
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_unique_keys(_exports(spark, root))
 
 
+@utc_job
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     return profile.missing_counts(_exports(spark, root), integrity.REQUIRED_COLUMNS)
 
 
+@utc_job
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_domains(_exports(spark, root))
 
 
+@utc_job
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_foreign_keys(_exports(spark, root))
 
@@ -405,6 +472,7 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame], label: str = "tab
     return out
 
 
+@utc_job
 def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     from tradewind.plans.warehouse import write_warehouse
 
@@ -412,6 +480,7 @@ def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_o
     return _counts(spark, {name: written[name] for name in TABLES})
 
 
+@utc_job
 def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     return snapshots.publish_table(
         spark, sales_by_category_monthly(spark, root), path or scratch_path(spark, "sales_by_category_monthly"),
@@ -419,6 +488,7 @@ def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str
     )
 
 
+@utc_job
 def refresh_customer_segments(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     return snapshots.publish_table(
         spark, customer_segments(spark, root), path or scratch_path(spark, "customer_segments"), ["customer_id"]
@@ -435,10 +505,12 @@ def _compact_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return compacted
 
 
+@utc_job
 def compact_and_analyze(spark: SparkSession, root: str) -> DataFrame:
     return _compact_table(spark, _wh(spark, root).orders, scratch_path(spark, "orders_compacted"))
 
 
+@utc_job
 def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
     """Compact orders and lines, then refresh both aggregates; a failed task does not stop the rest."""
     wh = _wh(spark, root)
@@ -459,6 +531,7 @@ def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "task string, row_count bigint")
 
 
+@utc_job
 def partition_orders_by_range(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     path = path or scratch_path(spark, "orders_by_range")
     written = layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
@@ -469,6 +542,7 @@ def partition_orders_by_range(spark: SparkSession, root: str, path: str | None =
 UTC = dt.timezone.utc
 
 
+@utc_job
 def partition_pruned_year_count(spark: SparkSession, root: str,
                                 lo: dt.datetime = dt.datetime(2017, 1, 1, tzinfo=UTC),
                                 hi: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
@@ -486,6 +560,7 @@ def partition_pruned_year_count(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- changes
 
 
+@utc_job
 def orders_insert_ignore(spark: SparkSession, root: str,
                          cut: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
     raw = RawTables(spark, root)
@@ -498,6 +573,7 @@ def orders_insert_ignore(spark: SparkSession, root: str,
     return snapshots.publish_table(spark, result, path, ["order_id"])
 
 
+@utc_job
 def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     raw = RawTables(spark, root)
     target = _wh(spark, root).orders
@@ -505,6 +581,7 @@ def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_O
     return snapshots.publish_table(spark, result, scratch_path(spark, "orders_upsert"), ["order_id"])
 
 
+@utc_job
 def delete_orders_cascade(spark: SparkSession, root: str,
                           before: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=UTC),
                           from_on: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=UTC)) -> DataFrame:
@@ -514,21 +591,25 @@ def delete_orders_cascade(spark: SparkSession, root: str,
     doomed = wh.orders.where((ts < F.lit(before)) | (ts >= F.lit(from_on))).select("order_id")
     new = mutations.delete_orders_cascade(old, doomed)
     written = snapshots.publish_tables(spark, new, scratch_path(spark, "orders_cascade"))
-    nulled = old["reviews"].join(doomed, "order_id", "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    frames = []
+    zero = F.lit(0).cast("bigint")
+
+    def part(df: DataFrame, name: str, column: str) -> DataFrame:
+        counts = {"rows_before": zero, "rows_after": zero, "rows_nulled": zero}
+        counts[column] = F.count(F.lit(1))
+        return df.agg(*[v.alias(k) for k, v in counts.items()]).select(F.lit(name).alias("table_name"), *counts)
+
+    parts = [part(old["reviews"].join(doomed, "order_id", "left_semi"), "reviews", "rows_nulled")]
     for name in old:
-        before_n = old[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        after_n = written[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        row = before_n.crossJoin(after_n)
-        row = row.crossJoin(nulled) if name == "reviews" else row.withColumn("n", F.lit(0).cast("bigint"))
-        frames.append(row.select(F.lit(name).alias("table_name"), "rows_before", "rows_after",
-                                 F.col("n").alias("rows_nulled")))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        parts += [part(old[name], name, "rows_before"), part(written[name], name, "rows_after")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("table_name").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["rows_before", "rows_after", "rows_nulled"]]
+    )
 
 
+@utc_job
 def delete_categories_set_null(spark: SparkSession, root: str,
                                names: tuple[str, ...] = ("artigos_festa", "cadeiras_gamer")) -> DataFrame:
     wh = _wh(spark, root)
@@ -537,6 +618,7 @@ def delete_categories_set_null(spark: SparkSession, root: str,
     return written["products"].select("product_id", "category_name")
 
 
+@utc_job
 def delete_restrict_check(spark: SparkSession, root: str, entity: str = "seller", ids: DataFrame | None = None
                           ) -> DataFrame:
     """Referenced ids block the delete; with none referenced the parent is rewritten without them."""
@@ -559,6 +641,7 @@ def delete_restrict_check(spark: SparkSession, root: str, entity: str = "seller"
 # ---------------------------------------------------------------- streams
 
 
+@utc_job
 def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "orders_stream")
     query = orders_stream.orders_stream_ingest(
@@ -569,6 +652,7 @@ def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return orders_stream.read_orders_table(spark, f"{base}/table")
 
 
+@utc_job
 def streaming_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "sales_stream")
     r = root.rstrip("/")
@@ -585,6 +669,7 @@ def streaming_sales_by_category_monthly(spark: SparkSession, root: str) -> DataF
 DERBY_DRIVER = "org.apache.derby.jdbc.EmbeddedDriver"
 
 
+@utc_job
 def export_to_relational_store(spark: SparkSession, root: str, url: str | None = None,
                                props: dict | None = None, batch_size: int = 1000) -> DataFrame:
     """Copy the loaded warehouse into a JDBC database, parents first, skipping stored keys.
@@ -614,14 +699,17 @@ def export_to_relational_store(spark: SparkSession, root: str, url: str | None =
 # ---------------------------------------------------------------- further reports
 
 
+@utc_job
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return analytics.seller_delivery_performance(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
 
 
+@utc_job
 def payment_mix_by_type(spark: SparkSession, root: str) -> DataFrame:
     return analytics.payment_mix_by_type(_wh(spark, root).order_payments)
 
 
+@utc_job
 def orders_by_status_monthly(spark: SparkSession, root: str) -> DataFrame:
     return analytics.orders_by_status_monthly(_wh(spark, root).orders)

@@ -7,6 +7,7 @@ only a local session without that setting gets a fresh temporary folder of its o
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -56,3 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def utc_job(fn):
+    """Run a job with the session time zone set to UTC.
+
+    Exports record instants in UTC, and month, quarter and year boundaries are taken in
+    UTC; truncation functions follow the session zone, so jobs pin it.
+    """
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return fn(spark, *args, **kwargs)
+
+    return run
