@@ -125,76 +125,99 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
 
     Every child is built from the parent tables as written in this run, so it sees
     exactly the parents this run loaded, and each table's lineage is cut at the write.
-    Rejected raw rows go to a ``_quarantine`` table (table, reason, src_line). Keys are
-    checked on the written files; the version is published only when all of it is written.
+    Tables of one level do not depend on each other and are written concurrently; a
+    level starts only when its parents are written. Rejected raw rows go to a
+    ``_quarantine`` table (table, reason, src_line). Keys and ids are checked on the
+    written files; the version is published only when all of it is written.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import functions as F
 
     from tradewind.sources import snapshots
 
     version = snapshots.next_version(spark, path)
     written: dict[str, DataFrame] = {}
-    rejects: list[DataFrame] = []
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        out = snapshots.write_version(df, path, version, name)
-        written[name] = spark.read.parquet(out)
-        return written[name]
 
-    def duplicates(table: str, source: DataFrame, firsts: DataFrame) -> None:
-        extra = source.select("src_line").join(firsts.select("src_line"), "src_line", "left_anti")
-        rejects.append(_rejected(table, extra, "duplicate"))
+    def write(name: str, df: DataFrame) -> DataFrame:
+        return spark.read.parquet(snapshots.write_version(df, path, version, name))
 
-    geo = raw["geolocation"]
-    geo_bad = (
-        F.col("geolocation_lat").isNull() | F.col("geolocation_lng").isNull()
-        | F.isnan("geolocation_lat") | F.isnan("geolocation_lng")
-    )
-    rejects.append(_rejected("geolocation", geo.where(geo_bad), "invalid"))
-    geolocations = put("geolocations", load.load_geolocations(geo))
-    put("categories", load.load_categories(raw["category_translation"], raw["products"]))
-    put("customers", load.load_customers(raw["customers"], geolocations))
-    put("sellers", load.load_sellers(raw["sellers"], geolocations))
-    put("products", load.load_products(raw["products"]))
-    put("product_details", load.load_product_details(raw["products"]))
-
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        """Write checked rows once; the table and its rejects are both read from this copy."""
-        return spark.read.parquet(snapshots.write_version(df, path, version, f"_checked_{name}"))
+    def level(plans: dict) -> dict[str, DataFrame]:
+        with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+            futures = {name: pool.submit(write, name, build()) for name, build in plans.items()}
+            return {name: f.result() for name, f in futures.items()}
 
     def accepted(df: DataFrame) -> DataFrame:
         return df.where(F.col("reject_reason").isNull())
 
-    def refused(table: str, df: DataFrame) -> None:
-        rejects.append(_rejected(table, df.where(F.col("reject_reason").isNotNull()), F.col("reject_reason")))
-
-    checked = stage("orders", load.check_orders(raw["shop_orders"], raw["customers"]))
-    duplicates("shop_orders", raw["shop_orders"], checked)
-    refused("shop_orders", checked)
-    orders = put("orders", load.orders_shape(accepted(checked)))
-
-    items = stage("order_items", load.check_order_items(raw["order_items"], orders, raw["products"], raw["sellers"]))
-    duplicates("order_items", raw["order_items"], items)
-    refused("order_items", items)
-    put("order_items", load.order_items_shape(accepted(items)))
-
-    payments = stage("order_payments", load.check_order_payments(raw["order_payments"], orders))
-    duplicates("order_payments", raw["order_payments"], payments)
-    refused("order_payments", payments)
-    put("order_payments", load.order_payments_shape(accepted(payments), as_of))
-
-    firsts, orphans = load.check_reviews(raw["order_reviews"], orders)
-    firsts = stage("reviews", firsts)
-    rejects.append(_rejected("order_reviews", orphans, "orphan"))
-    kept = raw["order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
-    duplicates("order_reviews", kept, firsts)
-    refused("order_reviews", firsts)
-    put("reviews", load.reviews_shape(accepted(firsts), as_of))
-
-    quarantine = rejects[0]
-    for r in rejects[1:]:
-        quarantine = quarantine.unionByName(r)
-    snapshots.write_version(quarantine, path, version, "_quarantine")
+    geo = raw["geolocation"]
+    out = level({
+        "geolocations": lambda: load.load_geolocations(geo),
+        "categories": lambda: load.load_categories(raw["category_translation"], raw["products"]),
+        "_checked_orders": lambda: load.check_orders(raw["shop_orders"], raw["customers"]),
+    })
+    written.update({k: v for k, v in out.items() if not k.startswith("_")})
+    checked_orders = out["_checked_orders"]
+    geolocations = written["geolocations"]
+
+    written.update(level({
+        "customers": lambda: load.load_customers(raw["customers"], geolocations),
+        "sellers": lambda: load.load_sellers(raw["sellers"], geolocations),
+        "products": lambda: load.load_products(raw["products"]),
+        "orders": lambda: load.orders_shape(accepted(checked_orders)),
+    }))
+    orders = written["orders"]
+
+    reviews_firsts, review_orphans = load.check_reviews(raw["order_reviews"], orders)
+    out = level({
+        "product_details": lambda: load.load_product_details(raw["products"]),
+        "_checked_order_items": lambda: load.check_order_items(
+            raw["order_items"], orders, raw["products"], raw["sellers"]
+        ),
+        "_checked_order_payments": lambda: load.check_order_payments(raw["order_payments"], orders),
+        "_checked_reviews": lambda: reviews_firsts,
+    })
+    written["product_details"] = out["product_details"]
+    items, payments, firsts = out["_checked_order_items"], out["_checked_order_payments"], out["_checked_reviews"]
+
+    def duplicates(table: str, source: DataFrame, kept: DataFrame) -> DataFrame:
+        extra = source.select("src_line").join(kept.select("src_line"), "src_line", "left_anti")
+        return _rejected(table, extra, "duplicate")
+
+    def refused(table: str, df: DataFrame) -> DataFrame:
+        return _rejected(table, df.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
+
+    def quarantine() -> DataFrame:
+        bad_geo = (
+            F.col("geolocation_lat").isNull() | F.col("geolocation_lng").isNull()
+            | F.isnan("geolocation_lat") | F.isnan("geolocation_lng")
+        )
+        kept_reviews = raw["order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
+        parts = [
+            _rejected("geolocation", geo.where(bad_geo), "invalid"),
+            duplicates("shop_orders", raw["shop_orders"], checked_orders),
+            refused("shop_orders", checked_orders),
+            duplicates("order_items", raw["order_items"], items),
+            refused("order_items", items),
+            duplicates("order_payments", raw["order_payments"], payments),
+            refused("order_payments", payments),
+            _rejected("order_reviews", review_orphans, "orphan"),
+            duplicates("order_reviews", kept_reviews, firsts),
+            refused("order_reviews", firsts),
+        ]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    out = level({
+        "order_items": lambda: load.order_items_shape(accepted(items)),
+        "order_payments": lambda: load.order_payments_shape(accepted(payments), as_of),
+        "reviews": lambda: load.reviews_shape(accepted(firsts), as_of),
+        "_quarantine": quarantine,
+    })
+    written.update({k: v for k, v in out.items() if not k.startswith("_")})
+
     # Every declared key and id, checked on the written files in one job before publishing.
     checks = {name: [key] for name, key in KEYS.items()}
     for name in ["geolocations", "categories", "customers", "sellers", "products", "orders", "order_payments",
@@ -202,7 +225,7 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
         checks[name].append(["id"])
     snapshots.assert_unique_all(written, checks)
     snapshots.publish(spark, path, version)
-    return written
+    return {name: written[name] for name in TABLES}
 
 
 def read_warehouse(spark: SparkSession, path: str, as_of=load.DEFAULT_AS_OF) -> Warehouse:
