@@ -92,3 +92,74 @@ def restrict_references(ids: DataFrame, referencing: DataFrame, ref_col: str, en
     wanted = ids.select(F.col("id")).where(F.col("id").isNotNull()).distinct()
     counts = referencing.groupBy(F.col(ref_col).alias("id")).agg(F.count(F.lit(1)).alias("referencing_rows"))
     return counts.join(wanted, "id", "left_semi").select(F.lit(entity).alias("entity"), "id", "referencing_rows")
+
+
+# ---------------------------------------------------------------- generic forms
+
+
+def insert_with_defaults(target: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """Append ``rows`` to ``target`` by column name; omitted columns take their default or NULL.
+
+    ``defaults`` maps a column to a Column or a literal value. Columns of ``rows`` that
+    the target lacks are an error, as in an INSERT naming an unknown column.
+    """
+    extra = set(rows.columns) - set(target.columns)
+    if extra:
+        raise ValueError(f"unknown columns: {sorted(extra)}")
+    cols = []
+    for field in target.schema.fields:
+        if field.name in rows.columns:
+            cols.append(F.col(field.name).cast(field.dataType))
+        else:
+            value = (defaults or {}).get(field.name)
+            value = value if isinstance(value, F.Column) else F.lit(value)
+            cols.append(value.cast(field.dataType).alias(field.name))
+    return target.unionByName(rows.select(*cols))
+
+
+def insert_ignore(target: DataFrame, rows: DataFrame, unique_keys: list[list[str]], order: str) -> DataFrame:
+    """Append incoming rows unless they collide with a stored row on any unique key.
+
+    Stored rows win; among incoming rows, the first by ``order`` wins per key. Keys are
+    applied one after another, so a chain of collisions across two keys can drop more
+    rows than a row-by-row insert would.
+    """
+    fresh = rows
+    for key in unique_keys:
+        fresh = load.first_rows(fresh, key, order).join(target.select(*key), key, "left_anti")
+    return target.unionByName(fresh.select(*target.columns))
+
+
+def delete_cascade(child: DataFrame, fk: str, deleted_keys: DataFrame) -> DataFrame:
+    """Child rows that survive deleting the parents in ``deleted_keys`` (a one-column frame)."""
+    keys = deleted_keys.select(F.col(deleted_keys.columns[0]).alias(fk)).distinct()
+    return child.join(keys, fk, "left_anti")
+
+
+def delete_set_null(child: DataFrame, fk: str, deleted_keys: DataFrame) -> DataFrame:
+    """Child rows with ``fk`` cleared where it named a deleted parent; nothing else changes."""
+    keys = deleted_keys.select(F.col(deleted_keys.columns[0]).alias(fk)).distinct().withColumn("_gone", F.lit(True))
+    joined = child.join(keys, fk, "left")
+    fk_type = child.schema[fk].dataType
+    return joined.select(
+        *[
+            F.when(F.col("_gone"), F.lit(None).cast(fk_type)).otherwise(F.col(c)).alias(c) if c == fk else F.col(c)
+            for c in child.columns
+        ]
+    )
+
+
+def update_touch(target: DataFrame, changes: DataFrame, key: list[str], as_of) -> DataFrame:
+    """Apply changed values by key and stamp ``update_at`` on every matched row, changed or not."""
+    value_cols = [c for c in changes.columns if c not in key and c != "update_at"]
+    renamed = changes.select(*key, *[F.col(c).alias(f"_new_{c}") for c in value_cols]).withColumn("_hit", F.lit(True))
+    joined = target.join(renamed, key, "left")
+    cols = []
+    for c in target.columns:
+        if c in value_cols:
+            cols.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "update_at":
+            cols.append(F.when(F.col("_hit"), as_of_literal(as_of)).otherwise(F.col(c)).alias(c))
+        else:
+            cols.append(F.col(c))
+    return joined.select(*cols)
