@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tradewind.session import local_session  # noqa: E402
-
 
 def data_dir(scale: str) -> str:
     """Folder of one scale of the sample tables, under $TEST_DATA_DIR."""
@@ -16,6 +14,8 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from tradewind.session import local_session
+
     session = local_session(cores=4, shuffle_partitions=4, app="tradewind-tests")
     yield session
     session.stop()

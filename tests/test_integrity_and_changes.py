@@ -1,7 +1,6 @@
 """Planted violations are all found; changes keep the tables consistent and are repeatable."""
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F

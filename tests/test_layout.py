@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradewind.plans.warehouse import Warehouse
 from tradewind.session import scratch_path
 from tradewind.sources import layout, snapshots
-from tradewind.sources.raw import RawTables, read_raw
+from tradewind.sources.raw import read_raw
 from tradewind.operators import catalog
 
 UTC = dt.timezone.utc
@@ -86,3 +86,17 @@ def test_snapshot_publish_is_atomic_and_checks_keys(spark):
     again = snapshots.publish_table(spark, good, path, ["k"])
     assert snapshots.published_version(spark, path) == 3
     assert sorted(tuple(r) for r in again.collect()) == [(1, "a"), (2, "b")]
+
+
+def test_collection_reload_respects_a_filled_target(spark, sf0001):
+    from tradewind.plans import jobs
+
+    target = scratch_path(spark, "reload-test")
+    first = jobs.catalog_collection_reload(spark, sf0001, target)
+    n = first.count()
+    assert n == first.select("_id").distinct().count()
+    version = snapshots.published_version(spark, target)
+    again = jobs.catalog_collection_reload(spark, sf0001, target)
+    assert snapshots.published_version(spark, target) == version and again.count() == n
+    forced = jobs.catalog_collection_reload(spark, sf0001, target, force=True)
+    assert snapshots.published_version(spark, target) == version + 1 and forced.count() == n
