@@ -340,64 +340,74 @@ def load_reviews(order_reviews: DataFrame, orders: DataFrame, as_of=DEFAULT_AS_O
 def load_rejects_report(raw, orders: DataFrame | None = None) -> DataFrame:
     """Raw rows the load did not carry, per table and reason, each row counted once.
 
-    A row's reason is the first check it fails in its loader's order. Duplicates are
-    counted as rows minus first rows; the other reasons come from the ``check_*`` plans.
+    A row's reason is the first check it fails in its loader's order. Per table there is
+    one aggregate over the raw rows and one over the checked first rows; duplicates are
+    raw rows minus first rows, the other reasons are counted from the ``check_*`` plans.
     """
     from functools import reduce
 
     orders = orders if orders is not None else load_orders(raw["shop_orders"], raw["customers"])
 
-    def total(df):
-        return df.agg(F.count(F.lit(1)).alias("n"))
+    def counts(table: str, parts: list[tuple[DataFrame, dict]]) -> DataFrame:
+        """Sum named counts from several single-row aggregates, then one row per reason."""
+        names = sorted({k for _, exprs in parts for k in exprs})
+        rows = []
+        for df, exprs in parts:
+            rows.append(df.agg(*[(exprs[k] if k in exprs else F.lit(0)).cast("bigint").alias(k) for k in names]))
+        total = reduce(lambda a, b: a.unionByName(b), rows).agg(*[F.sum(k).alias(k) for k in names])
+        return total.selectExpr(f"'{table}' AS table_name", "*")
 
-    def frame(table, parts: dict[str, DataFrame]):
-        frames = [df.select(F.lit(table).alias("table_name"), F.lit(r).alias("reason"), F.col("n").alias("rows"))
-                  for r, df in parts.items()]
-        return reduce(lambda a, b: a.unionByName(b), frames)
+    def report(df: DataFrame, reasons: dict[str, str]) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(r).alias("reason"), F.expr(e).alias("rows")) for r, e in reasons.items()])
+        return df.select("table_name", F.inline(pairs))
 
-    def dup(df, keys):
-        return df.agg((F.count(F.lit(1)) - F.count_distinct(*[F.coalesce(F.col(k).cast("string"), F.lit("\u0000"))
-                                                               for k in keys])).alias("n"))
+    def n():
+        return F.count(F.lit(1))
 
-    def reasons(checked, mapping):
-        out = {}
-        for reason, codes in mapping.items():
-            out[reason] = checked.agg(F.count_if(F.col("reject_reason").isin(codes)).alias("n"))
-        return out
+    def reason_in(*codes):
+        return F.count_if(F.col("reject_reason").isin(list(codes)))
 
-    geo = raw["geolocation"]
     bad_geo = (
         F.col("geolocation_lat").isNull() | F.col("geolocation_lng").isNull()
         | F.isnan("geolocation_lat") | F.isnan("geolocation_lng")
     )
-    valid_geo = geo.where(~bad_geo).withColumn("zip", pad_zip("geolocation_zip_code_prefix"))
+    geo = raw["geolocation"]
     frames = [
-        frame("geolocation", {"invalid": geo.agg(F.count_if(bad_geo).alias("n")), "duplicate": dup(valid_geo, ["zip"])}),
-        frame("customers", {"duplicate": dup(raw["customers"], ["customer_id"])}),
-        frame("sellers", {"duplicate": dup(raw["sellers"], ["seller_id"])}),
-        frame("products", {"duplicate": dup(raw["products"], ["product_id"])}),
+        report(counts("geolocation", [(geo, {
+            "bad": F.count_if(bad_geo),
+            "valid": F.count_if(~bad_geo),
+            "zips": F.count_distinct(F.when(~bad_geo, pad_zip("geolocation_zip_code_prefix"))),
+        })]), {"invalid": "bad", "duplicate": "valid - zips"}),
     ]
+    for table, key in [("customers", "customer_id"), ("sellers", "seller_id"), ("products", "product_id")]:
+        df = raw[table]
+        frames.append(report(counts(table, [(df, {"rows": n(), "keys": F.count_distinct(key)})]),
+                             {"duplicate": "rows - keys"}))
+
     checked_orders = check_orders(raw["shop_orders"], raw["customers"])
-    frames.append(frame("shop_orders", {
-        "duplicate": dup(raw["shop_orders"], ["order_id"]),
-        **reasons(checked_orders, {"missing_parent": ["unknown_customer"], "invalid": ["bad_purchase_time"]}),
-    }))
+    frames.append(report(counts("shop_orders", [
+        (raw["shop_orders"], {"rows": n()}),
+        (checked_orders, {"firsts": n(), "parent": reason_in("unknown_customer"),
+                          "invalid": reason_in("bad_purchase_time")}),
+    ]), {"duplicate": "rows - firsts", "missing_parent": "parent", "invalid": "invalid"}))
+
     checked_items = check_order_items(raw["order_items"], orders, raw["products"], raw["sellers"])
-    frames.append(frame("order_items", {
-        "duplicate": dup(raw["order_items"], ["order_id", "order_item_id"]),
-        **reasons(checked_items, {"missing_parent": ["missing_order", "missing_product", "missing_seller"],
-                                  "invalid": ["null_price"]}),
-    }))
+    frames.append(report(counts("order_items", [
+        (raw["order_items"], {"rows": n()}),
+        (checked_items, {"firsts": n(), "parent": reason_in("missing_order", "missing_product", "missing_seller"),
+                         "invalid": reason_in("null_price")}),
+    ]), {"duplicate": "rows - firsts", "missing_parent": "parent", "invalid": "invalid"}))
+
     checked_pay = check_order_payments(raw["order_payments"], orders)
-    frames.append(frame("order_payments", {
-        "duplicate": dup(raw["order_payments"], ["order_id", "payment_sequential"]),
-        **reasons(checked_pay, {"missing_parent": ["missing_order"]}),
-    }))
+    frames.append(report(counts("order_payments", [
+        (raw["order_payments"], {"rows": n()}),
+        (checked_pay, {"firsts": n(), "parent": reason_in("missing_order")}),
+    ]), {"duplicate": "rows - firsts", "missing_parent": "parent"}))
+
     firsts, orphans = check_reviews(raw["order_reviews"], orders)
-    kept = raw["order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
-    frames.append(frame("order_reviews", {
-        "missing_parent": total(orphans),
-        "duplicate": dup(kept, ["review_id"]),
-        **reasons(firsts, {"invalid": ["bad_score"]}),
-    }))
+    frames.append(report(counts("order_reviews", [
+        (raw["order_reviews"], {"rows": n()}),
+        (orphans, {"orphans": n()}),
+        (firsts, {"firsts": n(), "invalid": reason_in("bad_score")}),
+    ]), {"missing_parent": "orphans", "duplicate": "rows - orphans - firsts", "invalid": "invalid"}))
     return reduce(lambda a, b: a.unionByName(b), frames).where(F.col("rows") > 0)
