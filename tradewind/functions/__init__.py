@@ -7,7 +7,6 @@ from tradewind.functions.columns import (
     round_half_away,
     round_half_even_exact,
     stable_id,
-    unix_seconds_diff,
 )
 from tradewind.functions.json import (
     attr_is_number,
@@ -38,5 +37,4 @@ __all__ = [
     "search_tokens",
     "stable_id",
     "trigrams",
-    "unix_seconds_diff",
 ]

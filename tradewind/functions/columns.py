@@ -56,11 +56,6 @@ def first_by_order(value, order) -> Column:
     return F.min_by(_c(value), _c(order))
 
 
-def unix_seconds_diff(later, earlier) -> Column:
-    """Exact difference of two timestamps in microseconds, as a long."""
-    return F.unix_micros(_c(later)) - F.unix_micros(_c(earlier))
-
-
 def round_half_away(numerator, denominator, scale: int, precision: int) -> Column:
     """Round numerator/denominator half away from zero to ``scale`` decimals, exactly.
 

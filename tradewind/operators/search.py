@@ -14,8 +14,6 @@ sizes alone rule out t.
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,8 +185,3 @@ def batch_fuzzy_search(
     finally:
         for df in kept:
             df.unpersist()
-
-
-def prefix_length(n: int, threshold: float) -> int:
-    """How many of a set's rarest elements the prefix filter posts."""
-    return n - math.ceil(n * threshold) + 1
