@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 
 def job_names() -> list[str]:
+    """Names of the runnable jobs."""
     from tradewind.plans import jobs
 
     return sorted(
@@ -27,6 +28,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tradewind", description="Run a marketplace analytics job.")
     parser.add_argument("job", help="job name, or 'list' to print the available jobs")
     parser.add_argument("root", nargs="?", help="folder holding the raw exports (<name>.parquet)")

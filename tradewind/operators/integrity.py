@@ -83,6 +83,7 @@ def check_unique(df: DataFrame, key: list[str], table_name: str) -> DataFrame:
 
 
 def check_unique_keys(tables: dict[str, DataFrame], keys: dict[str, list[str]] = UNIQUE_KEYS) -> DataFrame:
+    """Repeated key values of every declared key, one union over the tables."""
     return _union([check_unique(tables[t], k, t) for t, k in keys.items()])
 
 
@@ -102,6 +103,7 @@ def check_foreign_key(child: DataFrame, child_col: str, parent: DataFrame, paren
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], relations=RELATIONS) -> DataFrame:
+    """Missing parents for every relation, named child->parent."""
     return _union(
         [
             check_foreign_key(tables[c], cc, tables[p], pc, z, f"{c}.{cc}->{p}.{pc}")

@@ -298,8 +298,8 @@ def order_payments_shape(checked: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 VALID_SCORES = ["1", "2", "3", "4", "5"]
 
 
-def check_reviews(order_reviews: DataFrame, orders: DataFrame) -> DataFrame:
-    """Raw reviews with a reject reason: orphan first, then duplicate copies, then bad scores.
+def check_reviews(order_reviews: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first copy per review id among non-orphan rows (with a reject reason), and the orphans.
 
     Orphans (order not loaded) drop before the first copy per review id is chosen, and the
     score is checked after, so a bad first copy loses the review.
@@ -316,6 +316,7 @@ def check_reviews(order_reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def reviews_shape(firsts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Project accepted review rows to the warehouse ``reviews`` table."""
     return firsts.select(
         stable_id("review", "review_id").alias("id"),
         "review_id",

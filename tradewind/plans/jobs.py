@@ -32,51 +32,61 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 
 @utc_job
 def load_geolocations(spark: SparkSession, root: str) -> DataFrame:
+    """One geolocation per zero-padded zip prefix: coordinates and city/state from their first non-null rows."""
     return _wh(spark, root).geolocations
 
 
 @utc_job
 def load_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct local, English and product category name as a category, spelling kept."""
     return _wh(spark, root).categories
 
 
 @utc_job
 def load_customers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer account with display name and its zip's geolocation when known."""
     return _wh(spark, root).customers
 
 
 @utc_job
 def load_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per seller with display name and its zip's geolocation when known."""
     return _wh(spark, root).sellers
 
 
 @utc_job
 def load_products(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product with display name and category link; image lists start empty."""
     return _wh(spark, root).products
 
 
 @utc_job
 def load_product_details(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's measures packed as a JSON attributes document."""
     return _wh(spark, root).product_details
 
 
 @utc_job
 def load_orders(spark: SparkSession, root: str) -> DataFrame:
+    """First version of each order with a known customer and a valid purchase time."""
     return _wh(spark, root).orders
 
 
 @utc_job
 def load_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """First row of each order line whose order, product and seller were loaded and price is known."""
     return _wh(spark, root).order_items
 
 
 @utc_job
 def load_order_payments(spark: SparkSession, root: str) -> DataFrame:
+    """First row of each payment of a loaded order, stamped with the load time."""
     return _wh(spark, root).order_payments
 
 
 @utc_job
 def load_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews of loaded orders: first copy per id, valid scores only, missing dates defaulted."""
     return _wh(spark, root).reviews
 
 
@@ -85,74 +95,87 @@ def load_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct orders, revenue and freight per category and purchase month."""
     wh = _wh(spark, root)
     return analytics.sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
 
 
 @utc_job
 def approx_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly category sales with a sketch-based distinct order count, for very large inputs."""
     wh = _wh(spark, root)
     return analytics.approx_sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
 
 
 @utc_job
 def customer_orders_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Every paid order with its total, newest first per customer."""
     wh = _wh(spark, root)
     return analytics.customer_orders_paid(wh.orders, wh.order_payments)
 
 
 @utc_job
 def order_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines with product, category, seller and subtotal."""
     wh = _wh(spark, root)
     return analytics.order_detail(wh.order_items, wh.products, wh.sellers)
 
 
 @utc_job
 def delivery_days_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean purchase-to-delivery days per seller state, weighted by order line."""
     wh = _wh(spark, root)
     return analytics.delivery_days_by_seller_state(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
 
 
 @utc_job
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, last purchase, lifetime value and VIP/Recurrente/Nuevo segment."""
     wh = _wh(spark, root)
     return analytics.customer_segments(wh.customers, wh.orders, wh.order_items)
 
 
 @utc_job
 def top_categories_recent(spark: SparkSession, root: str) -> DataFrame:
+    """The five categories with most revenue since the start of the previous quarter."""
     return analytics.top_categories_recent(sales_by_category_monthly(spark, root))
 
 
 @utc_job
 def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, mean lifetime value and mean orders per segment."""
     return analytics.segment_distribution(customer_segments(spark, root))
 
 
 @utc_job
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean review score and review count per category, at order-line grain."""
     wh = _wh(spark, root)
     return analytics.review_score_by_category(wh.reviews, wh.order_items, wh.products)
 
 
 @utc_job
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Great-circle kilometres from seller to customer for every order line."""
     wh = _wh(spark, root)
     return analytics.seller_customer_distance(wh.order_items, wh.orders, wh.customers, wh.sellers, wh.geolocations)
 
 
 @utc_job
 def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per product."""
     return analytics.sales_by_key(_wh(spark, root).order_items, "product_id")
 
 
 @utc_job
 def sales_by_seller(spark: SparkSession, root: str) -> DataFrame:
+    """Units and revenue per seller."""
     return analytics.sales_by_key(_wh(spark, root).order_items, "seller_id")
 
 
 @utc_job
 def load_rejects_report(spark: SparkSession, root: str) -> DataFrame:
+    """Raw rows the load dropped, per table and reason."""
     return load.load_rejects_report(RawTables(spark, root))
 
 
@@ -173,46 +196,55 @@ def _review_docs(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def catalog_find_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """House products with RAM above 8, newest first."""
     return documents.catalog_find_sorted(read_raw(spark, root, "catalog_docs"))
 
 
 @utc_job
 def catalog_find_equal(spark: SparkSession, root: str) -> DataFrame:
+    """House products with exactly 16 of RAM."""
     return documents.catalog_find_equal(read_raw(spark, root, "catalog_docs"))
 
 
 @utc_job
 def catalog_match(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog documents outside cool_stuff created since 2025 (NULL categories kept)."""
     return documents.catalog_match(read_raw(spark, root, "catalog_docs"))
 
 
 @utc_job
 def product_reviews_nested(spark: SparkSession, root: str) -> DataFrame:
+    """Each catalog document with the sorted list of its product's reviews."""
     return documents.product_reviews_nested(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
 @utc_job
 def unwind_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """One row per catalog document and review of its product."""
     return documents.unwind_reviews(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
 @utc_job
 def product_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per reviewed product: name, category, mean score and review count."""
     return documents.product_review_stats(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
 @utc_job
 def recommendation_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Review statistics with a rounded score and a recommendation level."""
     return documents.recommendation_levels(product_review_stats(spark, root))
 
 
 @utc_job
 def product_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Recent catalog products rated from their reviews, best first."""
     return documents.product_ratings(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
 
 
 @utc_job
 def streaming_product_review_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Review statistics kept current from a stream of review documents."""
     base = scratch_path(spark, "review_stats")
     query = reviews_stream.streaming_product_review_stats(
         spark, f"{root.rstrip('/')}/review_docs.parquet", read_raw(spark, root, "catalog_docs"),
@@ -225,6 +257,7 @@ def streaming_product_review_stats(spark: SparkSession, root: str) -> DataFrame:
 @utc_job
 def catalog_collection_reload(spark: SparkSession, root: str, target: str | None = None,
                               force: bool = False) -> DataFrame:
+    """Fill a catalog collection from the exports unless it already holds documents."""
     target = target or scratch_path(spark, "catalog_collection")
     current = snapshots.published_version(spark, target)
     stored = snapshots.read_published(spark, target) if current is not None else None
@@ -236,6 +269,7 @@ def catalog_collection_reload(spark: SparkSession, root: str, target: str | None
 
 @utc_job
 def build_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one nested catalog document per loaded product."""
     wh = _wh(spark, root)
     docs = documents.build_catalog_documents(wh.products, wh.product_details, wh.as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "catalog_documents"), ["product_id"])
@@ -243,6 +277,7 @@ def build_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def build_review_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Publish one nested review document per review and distinct product of its order."""
     wh = _wh(spark, root)
     docs = documents.build_review_documents(wh.reviews, wh.order_items, wh.as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "review_documents"), ["review_id", "product_id"])
@@ -250,6 +285,7 @@ def build_review_documents(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = None) -> DataFrame:
+    """Write the catalog grouped by category and sorted by RAM and creation time for data skipping."""
     docs = _docs(spark, root)
     if where:
         docs = docs.where(where)
@@ -265,11 +301,13 @@ def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = N
 
 @utc_job
 def product_thumbnails(spark: SparkSession, root: str) -> DataFrame:
+    """Products with an image list and their first image, by name."""
     return catalog.product_thumbnails(_docs(spark, root, "name", "images"))
 
 
 @utc_job
 def products_by_image_count(spark: SparkSession, root: str) -> DataFrame:
+    """Products with more than two images."""
     return catalog.products_by_image_count(_docs(spark, root, "name", "images"))
 
 
@@ -285,6 +323,7 @@ def _sample_image(docs: DataFrame) -> str | None:
 
 @utc_job
 def products_with_image(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose image list holds a given URL (by default the first image of the least id)."""
     docs = _docs(spark, root, "name", "images")
     return catalog.products_with_image(docs, _sample_image(docs))
 
@@ -292,6 +331,7 @@ def products_with_image(spark: SparkSession, root: str) -> DataFrame:
 @utc_job
 def append_product_image(spark: SparkSession, root: str, doc_id: str | None = None,
                          url: str = "https://img.shop.invalid/p/added/1.jpg") -> DataFrame:
+    """Append an image URL to one product's list and publish the updated collection."""
     docs = _docs(spark, root, "images")
     if doc_id is None:
         doc_id = docs.agg(F.min("_id").alias("m")).first()["m"]
@@ -301,31 +341,37 @@ def append_product_image(spark: SparkSession, root: str, doc_id: str | None = No
 
 @utc_job
 def attributes_contain(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose attributes contain {"5g": true}, with color and storage."""
     return catalog.attributes_contain(_docs(spark, root, "name", "attributes"))
 
 
 @utc_job
 def attributes_at_least(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose integer ram_gb is at least 8, largest first."""
     return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"))
 
 
 @utc_job
 def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct top-level keys used in attribute documents."""
     return catalog.attribute_keys(read_raw(spark, root, "catalog_docs"))
 
 
 @utc_job
 def attributes_with_key(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose attributes have a sizes key, with its value as JSON."""
     return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"))
 
 
 @utc_job
 def attributes_contain_number(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose photos_qty equals 4 by value, with their weight."""
     return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"))
 
 
 @utc_job
 def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 heaviest products above 1000 g."""
     return catalog.attributes_top_k(_docs(spark, root, "name", "attributes"))
 
 
@@ -334,44 +380,52 @@ def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def fuzzy_name_search(spark: SparkSession, root: str) -> DataFrame:
+    """Top five names most similar to 'wireles gadgt' by trigram similarity."""
     return search.fuzzy_search(_raw_docs(spark, root), "wireles gadgt", 0.3, 5)
 
 
 @utc_job
 def fuzzy_search_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten names with trigram similarity at least 0.3 to 'aurvik widgt lamp'."""
     return search.fuzzy_search(_raw_docs(spark, root), "aurvik widgt lamp", 0.3, 10)
 
 
 @utc_job
 def substring_search(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose name contains 'gizmo', ignoring case."""
     return search.substring_search(_docs(spark, root, "name"), "name", "gizmo")
 
 
 @utc_job
 def trigram_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the trigram postings table of catalog names."""
     postings = search.trigram_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "trigram_postings"))
 
 
 @utc_job
 def text_search(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose name or description holds any token of 'diseño lamp'."""
     return search.text_search(_raw_docs(spark, root), "diseño lamp")
 
 
 @utc_job
 def term_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the term postings table of catalog names and descriptions."""
     postings = search.term_postings(_raw_docs(spark, root))
     return snapshots.publish_table(spark, postings, scratch_path(spark, "term_postings"))
 
 
 @utc_job
 def batch_fuzzy_search(spark: SparkSession, root: str) -> DataFrame:
+    """Top five similar names for every misspelled term built from the catalog's own names."""
     docs = _raw_docs(spark, root)
     return search.batch_fuzzy_search(search.name_terms(docs), docs, 0.3, 5)
 
 
 @utc_job
 def review_message_search(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated reviews whose message contains 'atras', ignoring case."""
     reviews = load.first_rows(read_raw(spark, root, "order_reviews"), ["review_id"])
     return search.substring_search(reviews, "review_comment_message", "atras").select(
         "review_id", "order_id", "review_comment_message"
@@ -387,46 +441,55 @@ def _exports(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 @utc_job
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and columns of every export and collection."""
     return profile.table_row_counts(_exports(spark, root))
 
 
 @utc_job
 def column_info(spark: SparkSession, root: str) -> DataFrame:
+    """Position, type and non-null count of every column."""
     return profile.column_info(_exports(spark, root))
 
 
 @utc_job
 def null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """NULL (or NaN) counts per column, listing only columns that have any."""
     return profile.null_counts(_exports(spark, root))
 
 
 @utc_job
 def numeric_summary(spark: SparkSession, root: str, table: str = "products") -> DataFrame:
+    """Exact count, mean, deviation, extremes and quartiles of each numeric column (default: products)."""
     return profile.numeric_summary(read_raw(spark, root, table))
 
 
 @utc_job
 def approx_numeric_summary(spark: SparkSession, root: str, table: str = "order_items") -> DataFrame:
+    """The numeric profile with sketch quartiles (default: order_items)."""
     return profile.approx_numeric_summary(read_raw(spark, root, table))
 
 
 @utc_job
 def orders_by_month_of_year(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per calendar month, all years pooled."""
     return profile.orders_by_month_of_year(read_raw(spark, root, "shop_orders"))
 
 
 @utc_job
 def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per purchase year."""
     return profile.orders_by_year(read_raw(spark, root, "shop_orders"))
 
 
 @utc_job
 def top_states(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent states among customers and among sellers."""
     return profile.top_states(read_raw(spark, root, "customers"), read_raw(spark, root, "sellers"))
 
 
 @utc_job
 def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of five left joins between exports."""
     raw = RawTables(spark, root)
     orders = raw["shop_orders"]
     return profile.join_cardinality(
@@ -442,21 +505,25 @@ def join_cardinality(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def check_unique_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row, for every declared key."""
     return integrity.check_unique_keys(_exports(spark, root))
 
 
 @utc_job
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values (NULL, NaN, empty) in every required column."""
     return profile.missing_counts(_exports(spark, root), integrity.REQUIRED_COLUMNS)
 
 
 @utc_job
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Rows breaking score range, timestamp form or length rules."""
     return integrity.check_domains(_exports(spark, root))
 
 
 @utc_job
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Child key values with no parent, for every relation."""
     return integrity.check_foreign_keys(_exports(spark, root))
 
 
@@ -474,6 +541,7 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame], label: str = "tab
 
 @utc_job
 def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """Load and publish all ten warehouse tables as one version; report their row counts."""
     from tradewind.plans.warehouse import write_warehouse
 
     written = write_warehouse(spark, RawTables(spark, root), path or scratch_path(spark, "warehouse"), as_of)
@@ -482,6 +550,7 @@ def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_o
 
 @utc_job
 def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish a fresh snapshot of monthly sales by category."""
     return snapshots.publish_table(
         spark, sales_by_category_monthly(spark, root), path or scratch_path(spark, "sales_by_category_monthly"),
         ["category_name", "month"],
@@ -490,6 +559,7 @@ def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str
 
 @utc_job
 def refresh_customer_segments(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish a fresh snapshot of customer segments."""
     return snapshots.publish_table(
         spark, customer_segments(spark, root), path or scratch_path(spark, "customer_segments"), ["customer_id"]
     )
@@ -507,6 +577,7 @@ def _compact_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 @utc_job
 def compact_and_analyze(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite the loaded orders into fewer files and record planner statistics."""
     return _compact_table(spark, _wh(spark, root).orders, scratch_path(spark, "orders_compacted"))
 
 
@@ -533,6 +604,7 @@ def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def partition_orders_by_range(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Write loaded orders into purchase-time range partitions and count each."""
     path = path or scratch_path(spark, "orders_by_range")
     written = layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
     snapshots.assert_unique(written, ["order_id"])
@@ -546,6 +618,7 @@ UTC = dt.timezone.utc
 def partition_pruned_year_count(spark: SparkSession, root: str,
                                 lo: dt.datetime = dt.datetime(2017, 1, 1, tzinfo=UTC),
                                 hi: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Orders per year in 2017, reading only the partitions that can hold them."""
     path = scratch_path(spark, "orders_by_range")
     layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
     table = spark.read.parquet(path)
@@ -563,6 +636,7 @@ def partition_pruned_year_count(spark: SparkSession, root: str,
 @utc_job
 def orders_insert_ignore(spark: SparkSession, root: str,
                          cut: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Append the orders exported from 2018 on to those stored before, skipping stored ids."""
     raw = RawTables(spark, root)
     shop = raw["shop_orders"]
     path = scratch_path(spark, "orders_insert_ignore")
@@ -575,6 +649,7 @@ def orders_insert_ignore(spark: SparkSession, root: str,
 
 @utc_job
 def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """Apply re-exported order versions to the loaded orders and touch update_at."""
     raw = RawTables(spark, root)
     target = _wh(spark, root).orders
     result = mutations.orders_status_upsert(target, raw["shop_orders"], as_of)
@@ -585,6 +660,7 @@ def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_O
 def delete_orders_cascade(spark: SparkSession, root: str,
                           before: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=UTC),
                           from_on: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Delete out-of-range orders with their lines and payments; clear their reviews' link."""
     wh = _wh(spark, root)
     old = {name: wh[name] for name in ["orders", "order_items", "order_payments", "reviews"]}
     ts = F.col("purchase_timestamp")
@@ -612,6 +688,7 @@ def delete_orders_cascade(spark: SparkSession, root: str,
 @utc_job
 def delete_categories_set_null(spark: SparkSession, root: str,
                                names: tuple[str, ...] = ("artigos_festa", "cadeiras_gamer")) -> DataFrame:
+    """Delete two categories and clear the category of their products."""
     wh = _wh(spark, root)
     new = mutations.delete_categories_set_null(wh.categories, wh.products, list(names))
     written = snapshots.publish_tables(spark, new, scratch_path(spark, "categories_delete"))
@@ -643,6 +720,7 @@ def delete_restrict_check(spark: SparkSession, root: str, entity: str = "seller"
 
 @utc_job
 def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order export into an orders table keyed by id, latest version winning."""
     base = scratch_path(spark, "orders_stream")
     query = orders_stream.orders_stream_ingest(
         spark, f"{root.rstrip('/')}/shop_orders.parquet", read_raw(spark, root, "customers"),
@@ -654,6 +732,7 @@ def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def streaming_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain monthly sales by category from streams of orders and lines."""
     base = scratch_path(spark, "sales_stream")
     r = root.rstrip("/")
     query = sales_stream.streaming_sales_by_category_monthly(
@@ -701,15 +780,18 @@ def export_to_relational_store(spark: SparkSession, root: str, url: str | None =
 
 @utc_job
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered lines, late lines and late share per seller state."""
     wh = _wh(spark, root)
     return analytics.seller_delivery_performance(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
 
 
 @utc_job
 def payment_mix_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Payments, value and mean installments per payment type."""
     return analytics.payment_mix_by_type(_wh(spark, root).order_payments)
 
 
 @utc_job
 def orders_by_status_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded orders per purchase month and normalized status."""
     return analytics.orders_by_status_monthly(_wh(spark, root).orders)

@@ -15,6 +15,7 @@ PRELUDES = {"warehouse": "warehouse.sql"}
 
 
 def oracle_queries() -> dict[str, str]:
+    """Query name -> complete DuckDB SQL text."""
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name in PRELUDES.values():

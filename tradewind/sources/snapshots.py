@@ -53,6 +53,7 @@ def next_version(spark: SparkSession, path: str) -> int:
 
 
 def version_path(path: str, version: int, table: str | None = None) -> str:
+    """Folder of one version (and one table of it)."""
     base = f"{path}/v={version}"
     return f"{base}/{table}" if table else base
 
@@ -65,6 +66,7 @@ def publish(spark: SparkSession, path: str, version: int) -> None:
 
 
 def read_published(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
+    """The version readers see, as a DataFrame."""
     version = published_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no published version under {path}")
@@ -100,6 +102,7 @@ def assert_unique_all(tables: dict[str, DataFrame], keys: dict[str, list[list[st
 
 
 def write_version(df: DataFrame, path: str, version: int, table: str | None = None, partition_by=None) -> str:
+    """Write ``df`` into an unpublished version folder (which must not exist yet)."""
     out = version_path(path, version, table)
     writer = df.write.mode("errorifexists")
     if partition_by:

@@ -36,6 +36,7 @@ def batch_version(batch_id: int) -> int:
 
 
 def current_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The published version of a streamed table, or an empty one before the first batch."""
     version = snapshots.published_version(spark, path)
     if version is None:
         return spark.createDataFrame([], schema)

@@ -70,4 +70,5 @@ def streaming_product_review_stats(spark: SparkSession, source: str, docs: DataF
 
 
 def read_stats_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published review statistics."""
     return current_or_empty(spark, table_path, STATS_SCHEMA)

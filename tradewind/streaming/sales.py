@@ -176,4 +176,5 @@ def streaming_sales_by_category_monthly(spark: SparkSession, orders_source: str,
 
 
 def read_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The published monthly sales aggregate."""
     return current_or_empty(spark, table_path, TABLE_SCHEMA)
