@@ -129,9 +129,9 @@ def batch_fuzzy_search(
     """For each term, its top ``k`` documents by name trigram similarity at least ``threshold``.
 
     Exact: prefix filtering finds every pair that can reach the threshold; pairs are then
-    pruned by set sizes and by the position of their first shared trigram (all shared
-    trigrams come at or after it in both sets), and the rest are scored on full sets
-    before the per-term top-k.
+    pruned by set sizes and by an overlap bound from their matched prefix trigrams (any
+    other shared trigram lies after the last matched one in both sets), and the rest are
+    scored on full sets before the per-term top-k.
     """
     if threshold <= 0:
         raise ValueError("prefix filtering needs a positive threshold")
@@ -156,12 +156,14 @@ def batch_fuzzy_search(
     )
     sizes_ok = (F.col("nn") >= F.col("tn") * t - eps) & (F.col("tn") >= F.col("nn") * t - eps)
     needed = F.ceil((F.col("tn") + F.col("nn")) * t / (t + 1) - eps)
-    reachable = F.least(F.col("tn") - F.col("pt"), F.col("nn") - F.col("pn")) + 1 >= needed
+    # Shared trigrams that are not matched inside both prefixes all come after the last
+    # matched one in both sets, so overlap <= matched + min(trigrams after it in each set).
+    reachable = F.col("c") + F.least(F.col("tn") - F.col("pt"), F.col("nn") - F.col("pn")) >= needed
     candidates = (
         term_prefix.join(name_prefix, "trigram")
         .where(sizes_ok)
         .groupBy("term", "name", "tn", "nn")
-        .agg(F.min("pt").alias("pt"), F.min("pn").alias("pn"))
+        .agg(F.count(F.lit(1)).alias("c"), F.max("pt").alias("pt"), F.max("pn").alias("pn"))
         .where(reachable)
         .select("term", "name")
     )
