@@ -59,17 +59,24 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def utc_job(fn):
-    """Run a job with the session time zone set to UTC.
+# Session settings every job relies on.
+JOB_CONF = {
+    # Exports record instants in UTC, and month, quarter and year boundaries are UTC
+    # boundaries; truncation functions follow the session zone.
+    "spark.sql.session.timeZone": "UTC",
+    # Written tables store timestamps as INT64 micros, so timestamp filters reach the scan.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
-    Exports record instants in UTC, and month, quarter and year boundaries are taken in
-    UTC; truncation functions follow the session zone, so jobs pin it.
-    """
+
+def utc_job(fn):
+    """Run a job with the session settings it relies on (UTC time zone, micros timestamps)."""
 
     @functools.wraps(fn)
     def run(spark: SparkSession, *args, **kwargs):
-        if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-            spark.conf.set("spark.sql.session.timeZone", "UTC")
+        for key, value in JOB_CONF.items():
+            if spark.conf.get(key, None) != value:
+                spark.conf.set(key, value)
         return fn(spark, *args, **kwargs)
 
     return run
