@@ -251,6 +251,22 @@ def load_order_items(order_items: DataFrame, orders: DataFrame, products: DataFr
     return order_items_shape(kept)
 
 
+def load_order_lines_unmatched(order_items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Order lines passing every load check except the one against loaded orders.
+
+    Reports that inner-join lines to loaded orders (or to reviews of loaded orders) apply
+    that check through their own join, so they read these lines and skip building the
+    order table a second time inside the same plan.
+    """
+    first = first_rows(order_items, ["order_id", "order_item_id"])
+    kept = (
+        first.where(F.col("price").isNotNull())
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .join(sellers.select("seller_id"), "seller_id", "left_semi")
+    )
+    return order_items_shape(kept)
+
+
 def order_items_shape(checked: DataFrame) -> DataFrame:
     """Project accepted line rows to the warehouse ``order_items`` table."""
     return checked.select(

@@ -97,14 +97,14 @@ def load_reviews(spark: SparkSession, root: str) -> DataFrame:
 def sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Distinct orders, revenue and freight per category and purchase month."""
     wh = _wh(spark, root)
-    return analytics.sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
+    return analytics.sales_by_category_monthly(wh.orders, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
 def approx_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly category sales with a sketch-based distinct order count, for very large inputs."""
     wh = _wh(spark, root)
-    return analytics.approx_sales_by_category_monthly(wh.orders, wh.order_items, wh.products)
+    return analytics.approx_sales_by_category_monthly(wh.orders, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
@@ -125,14 +125,14 @@ def order_detail(spark: SparkSession, root: str) -> DataFrame:
 def delivery_days_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
     """Mean purchase-to-delivery days per seller state, weighted by order line."""
     wh = _wh(spark, root)
-    return analytics.delivery_days_by_seller_state(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
+    return analytics.delivery_days_by_seller_state(wh.orders, wh.order_lines_unmatched, wh.sellers, wh.geolocations)
 
 
 @utc_job
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """Per customer: orders, last purchase, lifetime value and VIP/Recurrente/Nuevo segment."""
     wh = _wh(spark, root)
-    return analytics.customer_segments(wh.customers, wh.orders, wh.order_items)
+    return analytics.customer_segments(wh.customers, wh.orders, wh.order_lines_unmatched)
 
 
 @utc_job
@@ -151,14 +151,14 @@ def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
 def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Mean review score and review count per category, at order-line grain."""
     wh = _wh(spark, root)
-    return analytics.review_score_by_category(wh.reviews, wh.order_items, wh.products)
+    return analytics.review_score_by_category(wh.reviews, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
 def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
     """Great-circle kilometres from seller to customer for every order line."""
     wh = _wh(spark, root)
-    return analytics.seller_customer_distance(wh.order_items, wh.orders, wh.customers, wh.sellers, wh.geolocations)
+    return analytics.seller_customer_distance(wh.order_lines_unmatched, wh.orders, wh.customers, wh.sellers, wh.geolocations)
 
 
 @utc_job
@@ -782,7 +782,7 @@ def export_to_relational_store(spark: SparkSession, root: str, url: str | None =
 def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
     """Delivered lines, late lines and late share per seller state."""
     wh = _wh(spark, root)
-    return analytics.seller_delivery_performance(wh.orders, wh.order_items, wh.sellers, wh.geolocations)
+    return analytics.seller_delivery_performance(wh.orders, wh.order_lines_unmatched, wh.sellers, wh.geolocations)
 
 
 @utc_job

@@ -84,6 +84,17 @@ class Warehouse:
             ),
         )
 
+    @cached_property
+    def order_lines_unmatched(self) -> DataFrame:
+        """Lines checked against products, sellers and price but not yet against orders.
+
+        Equal to ``order_items`` once inner-joined to loaded orders; with written tables it
+        is ``order_items`` itself.
+        """
+        if "order_items" in self._given or self.raw is None:
+            return self.order_items
+        return load.load_order_lines_unmatched(self.raw["order_items"], self.raw["products"], self.raw["sellers"])
+
     @cached_property
     def order_payments(self) -> DataFrame:
         return self._get(
