@@ -111,7 +111,7 @@ def approx_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFram
 def customer_orders_paid(spark: SparkSession, root: str) -> DataFrame:
     """Every paid order with its total, newest first per customer."""
     wh = _wh(spark, root)
-    return analytics.customer_orders_paid(wh.orders, wh.order_payments)
+    return analytics.customer_orders_paid(wh.orders, wh.order_payments_unmatched)
 
 
 @utc_job

@@ -95,6 +95,17 @@ class Warehouse:
             return self.order_items
         return load.load_order_lines_unmatched(self.raw["order_items"], self.raw["products"], self.raw["sellers"])
 
+    @cached_property
+    def order_payments_unmatched(self) -> DataFrame:
+        """Payments (first row per sequence) not yet checked against loaded orders.
+
+        Equal to ``order_payments`` once inner-joined to loaded orders.
+        """
+        if "order_payments" in self._given or self.raw is None:
+            return self.order_payments
+        first = load.first_rows(self.raw["order_payments"], ["order_id", "payment_sequential"])
+        return load.order_payments_shape(first, self.as_of)
+
     @cached_property
     def order_payments(self) -> DataFrame:
         return self._get(
