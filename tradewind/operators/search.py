@@ -159,8 +159,13 @@ def batch_fuzzy_search(
     # Shared trigrams that are not matched inside both prefixes all come after the last
     # matched one in both sets, so overlap <= matched + min(trigrams after it in each set).
     reachable = F.col("c") + F.least(F.col("tn") - F.col("pt"), F.col("nn") - F.col("pn")) >= needed
+    # The trigram join and the scoring emit far more rows than they read, so size-based
+    # coalescing of their small inputs would leave them in a few tasks; an explicit
+    # partition count keeps them spread over the cluster.
+    parts = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     candidates = (
-        term_prefix.join(name_prefix, "trigram")
+        term_prefix.repartition(parts, "term")
+        .join(name_prefix, "trigram")
         .where(sizes_ok)
         .groupBy("term", "name", "tn", "nn")
         .agg(F.count(F.lit(1)).alias("c"), F.max("pt").alias("pt"), F.max("pn").alias("pn"))
@@ -168,7 +173,8 @@ def batch_fuzzy_search(
         .select("term", "name")
     )
     scored = (
-        candidates.join(tset.select("term", F.col("g").alias("tg"), F.col("n").alias("tn")), "term")
+        candidates.repartition(parts, "term")
+        .join(tset.select("term", F.col("g").alias("tg"), F.col("n").alias("tn")), "term")
         .join(names.select("name", F.col("g").alias("ng"), F.col("n").alias("nn")), "name")
         .withColumn("shared", F.size(F.array_intersect("tg", "ng")))
         .select("term", "name", (F.col("shared") / (F.col("tn") + F.col("nn") - F.col("shared"))).alias("score"))
