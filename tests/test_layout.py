@@ -100,3 +100,21 @@ def test_collection_reload_respects_a_filled_target(spark, sf0001):
     assert snapshots.published_version(spark, target) == version and again.count() == n
     forced = jobs.catalog_collection_reload(spark, sf0001, target, force=True)
     assert snapshots.published_version(spark, target) == version + 1 and forced.count() == n
+
+
+def test_nightly_tasks_fail_independently(spark, sf0001):
+    import os
+    import tempfile
+
+    from tradewind.plans import jobs
+
+    # An exports folder without order lines: the tasks that need them fail, the others run.
+    partial = tempfile.mkdtemp(prefix="tw-partial-")
+    for name in os.listdir(sf0001):
+        if name != "order_items.parquet":
+            os.symlink(os.path.join(sf0001, name), os.path.join(partial, name))
+    rows = {r["task"]: r["row_count"] for r in jobs.nightly_maintenance(spark, partial).collect()}
+    assert list(rows) == ["compact_orders", "compact_order_items", "refresh_sales_by_category_monthly",
+                          "refresh_customer_segments"]
+    assert rows["compact_orders"] == jobs.load_orders(spark, sf0001).count()
+    assert rows["compact_order_items"] is None and rows["refresh_customer_segments"] is None
