@@ -583,22 +583,35 @@ def compact_and_analyze(spark: SparkSession, root: str) -> DataFrame:
 
 @utc_job
 def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    """Compact orders and lines, then refresh both aggregates; a failed task does not stop the rest."""
+    """Compact orders and lines, then refresh both aggregates; report each task's row count.
+
+    The refreshes read the tables this run compacted; when a compaction fails they read
+    freshly loaded tables instead. A failed task does not stop the others.
+    """
     wh = _wh(spark, root)
     base = scratch_path(spark, "nightly")
-    tasks = [
-        ("compact_orders", lambda: _compact_table(spark, wh.orders, f"{base}/orders")),
-        ("compact_order_items", lambda: _compact_table(spark, wh.order_items, f"{base}/order_items")),
-        ("refresh_sales_by_category_monthly",
-         lambda: refresh_sales_by_category_monthly(spark, root, f"{base}/sales_by_category_monthly")),
-        ("refresh_customer_segments", lambda: refresh_customer_segments(spark, root, f"{base}/customer_segments")),
-    ]
+    compacted: dict[str, DataFrame] = {}
     rows = []
-    for name, task in tasks:
+
+    def run(name, task):
         try:
             rows.append((name, task().count()))
-        except Exception:  # a failed task keeps its previous version published
+        except Exception:  # the task's previous version stays published
             rows.append((name, None))
+
+    def compact(table: str):
+        compacted[table] = _compact_table(spark, wh[table], f"{base}/{table}")
+        return compacted[table]
+
+    run("compact_orders", lambda: compact("orders"))
+    run("compact_order_items", lambda: compact("order_items"))
+    current = Warehouse(wh.raw, wh.as_of, compacted)
+    run("refresh_sales_by_category_monthly", lambda: snapshots.publish_table(
+        spark, analytics.sales_by_category_monthly(current.orders, current.order_lines_unmatched, current.products),
+        f"{base}/sales_by_category_monthly", ["category_name", "month"]))
+    run("refresh_customer_segments", lambda: snapshots.publish_table(
+        spark, analytics.customer_segments(current.customers, current.orders, current.order_lines_unmatched),
+        f"{base}/customer_segments", ["customer_id"]))
     return spark.createDataFrame(rows, "task string, row_count bigint")
 
 
