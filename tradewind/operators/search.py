@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tradewind.functions import jaccard, search_tokens, trigrams
+from tradewind.functions import fold_accents, jaccard, search_tokens, trigrams
 from tradewind.operators.catalog import one_per_id
 from tradewind.session import checkpoint_root
 
@@ -76,9 +76,16 @@ def text_search(docs: DataFrame, query: str) -> DataFrame:
     q = spark.range(1).select(search_tokens(F.lit(query)).alias("q")).first()["q"]
     if not q:
         return one_per_id(docs, "name").where(F.lit(False))
-    qarr = F.array(*[F.lit(t) for t in q])
-    hit = F.arrays_overlap(F.array_union(search_tokens("name"), search_tokens("description")), qarr)
-    return one_per_id(docs, "name", "description").where(F.coalesce(hit, F.lit(False))).select("_id", "name")
+    # A token is a maximal run of letters and digits, so a document holds a query token
+    # exactly when the token occurs in its folded text with no letter or digit on either
+    # side: one regular-expression pass per text, no token arrays.
+    pattern = r"(?<![\p{L}\p{N}])(" + "|".join(sorted(q)) + r")(?![\p{L}\p{N}])"
+
+    def folded(c):
+        return fold_accents(F.lower(F.coalesce(F.col(c), F.lit(""))))
+
+    hit = folded("name").rlike(pattern) | folded("description").rlike(pattern)
+    return one_per_id(docs, "name", "description").where(hit).select("_id", "name")
 
 
 def term_postings(docs: DataFrame) -> DataFrame:
