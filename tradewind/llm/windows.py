@@ -21,6 +21,7 @@ FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
+IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])  # every ASCII byte but letters and digits
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -59,25 +60,25 @@ def window_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mix((sums[length:] - sums[:-length]) * _powers_of(pow(BASE, -1, 2**64), n))
 
 
-def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of about SEGMENT bytes that end at white space or at the end of the text."""
+def _pieces(data: np.ndarray, breaks: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about SEGMENT bytes that end at a break or at the end of the text."""
     start = 0
     while start < len(data):
         end = start + SEGMENT
-        while end < len(data) and not IS_SPACE[data[end]]:
+        while end < len(data) and not breaks[data[end]]:
             end += 1
         yield start, min(end, len(data))
         start = end
 
 
-def words(text: bytes, fold_case: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and hashes of a text's words, the runs of bytes other than ASCII white space."""
+def words(text: bytes, fold_case: bool = False, breaks: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and hashes of a text's words, the runs of bytes that are no `breaks` (ASCII white space)."""
     data = np.frombuffer(text, np.uint8)
     table = FOLDED_VALUES if fold_case else BYTE_VALUES
     starts, ends, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-    for low, high in _pieces(data):
+    for low, high in _pieces(data, breaks):
         piece = data[low:high]
-        edges = np.flatnonzero(np.diff(IS_SPACE[piece], prepend=True, append=True))
+        edges = np.flatnonzero(np.diff(breaks[piece], prepend=True, append=True))
         first, last = edges[::2], edges[1::2]
         sums = _prefix_sums(table[piece])
         hashes.append(mix((sums[last] - sums[first]) * _powers_of(pow(BASE, -1, 2**64), len(piece))[first]))
