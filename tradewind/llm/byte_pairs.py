@@ -23,6 +23,7 @@ from tradewind.llm.pieces import PieceStore, batches, gathered
 # How texts are cut before merging: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_PAIR = np.iinfo(np.int64).max
+TREE_BYTES = 1 << 15  # merged side by side; few enough for the arrays to stay in a core's cache
 SHIFT = 32  # a node holds rank << SHIFT | position
 
 
@@ -108,7 +109,7 @@ class BytePairs:
             else:
                 by_width.setdefault(1 << (len(data) - 1).bit_length(), []).append((i, data))
         for width, group in by_width.items():
-            step = max(1, (1 << 20) // width)
+            step = max(1, TREE_BYTES // width)
             for part in (group[i : i + step] for i in range(0, len(group), step)):
                 found.update(zip((i for i, _ in part), self.merge([d for _, d in part], width), strict=True))
         return [found[i] for i in range(len(pieces))]

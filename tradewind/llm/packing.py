@@ -7,6 +7,7 @@ keeps any one gap from piling up. Every partition packs its own documents, witho
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -81,12 +82,25 @@ def packed(documents: Iterator[tuple[int, np.ndarray]], capacity: int) -> Iterat
     yield from laid_out(iter(rest), sum(len(p[2]) for p in rest), capacity)
 
 
+def _pieces(text: str) -> list[bytes]:
+    """The text cut at blanks and line ends, with A-Z lower-cased as the tokeniser does, but for texts that may hold special tokens."""
+    data = text.encode()
+    return (data if b"<|" in data else data.lower()).replace(b"\n", b" ").split(b" ")
+
+
 @cache
 def _loaded(name: str) -> PieceStore:
+    """One tokeniser and store of pieces per worker process."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-    return PieceStore(lambda pieces: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+
+    def encode(pieces: list[bytes]) -> list[np.ndarray]:
+        found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
+        return [np.array(e.ids, np.uint32) for e in found]
+
+    return PieceStore(encode)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int = 4096,
@@ -99,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in the
     sequence. A NULL text is empty and gives `end_id` alone; repeated rows are packed again.
 
-    The tokeniser must drop or split at white space: texts are encoded between blanks.
+    The tokeniser must lower-case texts and never merge across white space.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rsplit("/", 1)[-1]
@@ -111,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
             for batch in table:
                 doc_ids = iter(batch["doc_id"].to_pylist())
                 for part in batches(t or "" for t in batch["text"].to_pylist()):
-                    for ids in store.ids(t.split(" ") for t in part):
+                    for ids in store.ids(map(_pieces, part)):
                         yield next(doc_ids), np.concatenate([ids, end])
 
         rows, number = [], TaskContext.get().partitionId() << 33

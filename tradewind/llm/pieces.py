@@ -8,10 +8,11 @@ put together from the stored ids by array operations.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 
-MOST_PIECES = 500_000  # kept per worker; beyond that the store starts anew
+MOST_PIECES = 1_000_000  # kept per worker; beyond that the store starts anew
 
 
 def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -20,35 +21,38 @@ def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return flat[np.repeat(shift, lengths) + np.arange(lengths.sum())]
 
 
+class Places(dict):
+    """Numbers pieces in the order in which they are first looked up."""
+
+    def __missing__(self, piece) -> int:
+        self[piece] = place = len(self)
+        return place
+
+
 class PieceStore:
-    """Remembers the ids of every piece that `encode` was asked for."""
+    """Remembers the ids of every piece (text or bytes) that `encode` was asked for."""
 
-    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], most: int = MOST_PIECES):
+    def __init__(self, encode: Callable[[list], list[np.ndarray]], most: int = MOST_PIECES):
         self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
-        self.places: dict[str, int] = {}
+        self.places = Places()
         self.flat, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def ids(self, texts: Iterable[list[str]]) -> list[np.ndarray]:
+    def ids(self, texts: Iterable[list]) -> list[np.ndarray]:
         """The ids of each text, given as its pieces."""
-        texts = list(texts)
         if len(self.places) > self.most:
             self.clear()
-        new = [p for p in dict.fromkeys(p for pieces in texts for p in pieces) if p not in self.places]
-        if new:
+        known = len(self.places)
+        places = [np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces)) for pieces in texts]
+        if new := list(islice(self.places, known, None)):
             found = self.encode(new)
             lengths = np.array([len(f) for f in found], np.int64)
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
-            self.flat = np.concatenate([self.flat, *(np.asarray(f, np.uint32) for f in found)])
-        out = []
-        for pieces in texts:
-            at = np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces))
-            out.append(gathered(self.flat, self.starts[at], self.lengths[at]))
-        return out
+            self.flat = np.concatenate([self.flat, *found]).astype(np.uint32)
+        return [gathered(self.flat, self.starts[at], self.lengths[at]) for at in places]
 
 
 def batches(texts: Iterable, most_chars: int = 4 << 20) -> Iterable[list]:
