@@ -67,36 +67,41 @@ class BytePairs:
             tree[:, level // 2 : level] = np.minimum(tree[:, level : 2 * level : 2], tree[:, level + 1 : 2 * level : 2])
             level //= 2
 
-        def update(rows: np.ndarray, at: np.ndarray, value: np.ndarray) -> None:
-            node = at + width
-            tree[rows, node] = value
+        ids, live, tree = ids.ravel(), live.ravel(), tree.ravel()
+        after, before = after.ravel(), before.ravel()
+
+        def update(rows: np.ndarray, at: np.ndarray, value: np.ndarray | int) -> None:
+            root, node = rows * (2 * width), at + width
+            tree[root + node] = value
             while node[0] > 1:
                 node = node >> 1
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+                pair = root + 2 * node
+                tree[root + node] = np.minimum(tree[pair], tree[pair + 1])
 
-        def pair_at(rows: np.ndarray, at: np.ndarray) -> None:
-            rank = self.pair_ranks(ids[rows, at], ids[rows, after[rows, at]])
-            update(rows, at, np.where(rank == NO_PAIR >> SHIFT, NO_PAIR, (rank << SHIFT) + at))
+        def ranked(rows: np.ndarray, at: np.ndarray, exists: np.ndarray) -> np.ndarray:
+            """The leaf value of the pair that begins at each position, if there is one."""
+            left = rows * width + at
+            rank = self.pair_ranks(ids[left], ids[np.where(exists, rows * width + after[left], left)])
+            return np.where(exists & (rank != NO_PAIR >> SHIFT), (rank << SHIFT) + at, NO_PAIR)
 
         rows = np.arange(count)
-        while len(rows := rows[tree[rows, 1] != NO_PAIR]):
-            least = tree[rows, 1]
+        while len(rows := rows[tree[rows * (2 * width) + 1] != NO_PAIR]):
+            least, start = tree[rows * (2 * width) + 1], rows * width
             at = least & ((1 << SHIFT) - 1)
-            gone = after[rows, at]
-            ids[rows, at] = least >> SHIFT
-            live[rows, gone] = False
-            after[rows, at] = following = after[rows, gone]
-            update(rows, gone, NO_PAIR)
+            gone = after[start + at]
+            following = after[start + gone]
+            ids[start + at] = least >> SHIFT
+            live[start + gone] = False
+            after[start + at] = following
             has_next = following < size[rows]
-            before[rows[has_next], following[has_next]] = at[has_next]
-            if has_next.any():
-                pair_at(rows[has_next], at[has_next])
-            if not has_next.all():
-                update(rows[~has_next], at[~has_next], NO_PAIR)
-            has_last = before[rows, at] >= 0
+            before[(start + following)[has_next]] = at[has_next]
+            update(rows, gone, NO_PAIR)
+            update(rows, at, ranked(rows, at, has_next))
+            has_last = before[start + at] >= 0
             if has_last.any():
-                pair_at(rows[has_last], before[rows, at][has_last])
-        return np.split(ids[live], np.cumsum(size)[:-1] - np.cumsum(size - live.sum(axis=1))[:-1])
+                left, last = rows[has_last], before[start + at][has_last]
+                update(left, last, ranked(left, last, np.full(len(left), True)))
+        return np.split(ids[live], np.cumsum(size)[:-1] - np.cumsum(size - live.reshape(count, width).sum(axis=1))[:-1])
 
     def encode(self, pieces: list[str]) -> list[np.ndarray]:
         """The ids of each piece: its own rank if the whole piece is a token, else its merges."""

@@ -29,7 +29,7 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _pack(digest: Column, position: Column) -> Column:
-    return F.shiftleft(F.shiftrightunsigned(digest, 64 - 35), POSITION_BITS).bitwiseOR(position.cast("long"))
+    return digest.bitwiseAND(F.lit((1 << 63) - 1 - POSITIONS)).bitwiseOR(position.cast("long"))
 
 
 def _hash_of(packed: Column) -> Column:
@@ -53,11 +53,12 @@ def _first_with_hash(ordered: Column, digest: Column) -> Column:
 
 
 def _numbered(ordered: Column) -> Column:
-    """Hash each k-mer of a sorted array together with the number of equal ones before it."""
+    """Hash each repeated k-mer of a sorted array anew, with the number of equal ones before it."""
     def number(packed: Column, i: Column) -> Column:
-        repeats = (i > 0) & (_hash_of(F.get(ordered, i - 1)) == _hash_of(packed))
-        occurrence = F.when(repeats, i - _first_with_hash(ordered, _hash_of(packed))).otherwise(0)
-        return _pack(F.xxhash64(_hash_of(packed), occurrence), packed.bitwiseAND(F.lit(POSITIONS)))
+        second = F.coalesce(packed.bitwiseXOR(F.get(ordered, i - 2)) > POSITIONS, F.lit(True))
+        occurrence = F.when(second, 1).otherwise(i - _first_with_hash(ordered, _hash_of(packed)))
+        repeats = packed.bitwiseXOR(F.get(ordered, i - 1)) <= POSITIONS  # NULL for the first
+        return F.when(repeats, _pack(F.xxhash64(_hash_of(packed), occurrence), packed.bitwiseAND(F.lit(POSITIONS)))).otherwise(packed)
 
     return F.transform(ordered, number)
 
@@ -77,9 +78,9 @@ def _tuples(least: Column) -> Column:
 def signature(text: Column) -> Column:
     """Order MinHash signature of a text, an array of at most 2**BIN_BITS numbers; NULL counts as empty.
 
-    A text of fewer than KMER words, also of none, is one k-mer.
+    Words are what stands between blanks. A text of fewer than KMER words, also of none, is one k-mer.
     """
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.xxhash64(w))
+    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
     kmers = _with(words, lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - KMER, F.lit(0))), lambda i: _pack(F.xxhash64(F.slice(w, i + 1, KMER)), i)))
     numbered = F.sort_array(_with(F.sort_array(kmers), _numbered))
