@@ -14,6 +14,14 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+MOST_BROADCAST = 200_000  # rows of ids and digests, some 20 MB
+
+
+def few_or_all(df: DataFrame) -> DataFrame:
+    """A kept table of ids to join with whole documents: broadcast if it is small, so that the texts stay where they are."""
+    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b); root is the least node it can reach.
 

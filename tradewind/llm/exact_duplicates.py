@@ -14,11 +14,14 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import kept
+from tradewind.llm.components import few_or_all, kept
 from tradewind.session import scratch_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Each shuffle partition has a store of its own; without this each reserves megabytes of disk.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def folded(text: Column) -> Column:
@@ -39,26 +42,22 @@ def _remember(log: DataFrame, store: str) -> None:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store}/entries/batch={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         (entries.writeStream.outputMode("update").option("checkpointLocation", f"{store}/state")
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def mark_copies(docs: DataFrame, store: str | None = None, doc_id: str = "doc_id", text: str = "text", digest=sha256) -> DataFrame:
-    """Add `docs` to the store and decide about every row it has seen.
-
-    Of rows whose texts are equal but for the case of A-Z, the one with the largest id stays
-    (of equal ids, one; NULL ids are the smallest). Returns per row: document (the input row as
-    a struct), doc_id, keep_id (of the row that stays), group_size, kept and digest. `store` is
-    a lasting folder that later calls extend; without it the call stands alone.
-    """
+def _decide(docs: DataFrame, store: str | None, doc_id: str, text: str, digest) -> tuple[DataFrame, DataFrame]:
+    """Add `docs` to the store; returns its log, and for each place in it keep_id, group_size and kept."""
     spark = docs.sparkSession
     store = store or scratch_path(spark, "copies")
-    place = F.concat(F.lit(uuid.uuid4().hex), F.lit("-"), F.monotonically_increasing_id())
+    place = F.concat(F.lit(uuid.uuid4().hex[:12]), F.lit("-"), F.monotonically_increasing_id())
     (docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
      .select("document", "doc_id", digest(folded(F.col("text"))).alias("digest"), place.alias("place"))
      .write.mode("append").parquet(f"{store}/log"))
@@ -71,8 +70,9 @@ def mark_copies(docs: DataFrame, store: str | None = None, doc_id: str = "doc_id
     decided = rows.join(entries, "digest")
 
     texts = log.select("place", folded(F.col("document").getField(text)).alias("text"))
-    hits = decided.where("place != stays.place").select("digest", "place", F.col("stays.place").alias("first"))
-    compared = hits.join(texts, "place").join(texts.toDF("first", "first_text"), "first")
+    hits = kept(decided.where("place != stays.place").select("digest", "place", F.col("stays.place").alias("first")))
+    firsts = texts.join(few_or_all(kept(hits.select(F.col("first").alias("place")).distinct())), "place")
+    compared = texts.join(few_or_all(hits), "place").join(firsts.toDF("first", "first_text"), "first")
     mistaken = kept(compared.where("text != first_text").select("digest").distinct())
     if not mistaken.isEmpty():
         doubtful = kept(log.join(mistaken, "digest", "left_semi").select("place", "doc_id", folded(F.col("document").getField(text)).alias("text")))
@@ -80,9 +80,23 @@ def mark_copies(docs: DataFrame, store: str | None = None, doc_id: str = "doc_id
         told_apart = doubtful.join(kept(by_text), "text").select("place", "group_size", "stays")
         decided = decided.join(mistaken, "digest", "left_anti").unionByName(rows.join(told_apart, "place"))
     decided = decided.select("place", F.col("stays.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("stays.place")).alias("kept"))
+    return log, kept(decided)
+
+
+def mark_copies(docs: DataFrame, store: str | None = None, doc_id: str = "doc_id", text: str = "text", digest=sha256) -> DataFrame:
+    """Add `docs` to the store and decide about every row it has seen.
+
+    Of rows whose texts are equal but for the case of A-Z, the one with the largest id stays
+    (of equal ids, one; NULL ids are the smallest). Returns per row: document (the input row as
+    a struct), doc_id, keep_id (of the row that stays), group_size, kept and digest. `store` is
+    a lasting folder that later calls extend; without it the call stands alone.
+    """
+    log, decided = _decide(docs, store, doc_id, text, digest)
     return log.join(decided, "place").drop("place")
 
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows that stay, one of each group of equal texts, with their columns as they were."""
-    return mark_copies(docs, doc_id=doc_id, text=text).where("kept").select("document.*")
+    log, decided = _decide(docs, None, doc_id, text, sha256)
+    dropped = few_or_all(kept(decided.where("not kept").select("place")))
+    return log.join(dropped, "place", "left_anti").select("document.*")
