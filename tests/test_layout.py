@@ -1,6 +1,7 @@
 """Range partitions, pruning, clustered copies, compaction and snapshot publishing."""
 
 import datetime as dt
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,16 @@ def test_nightly_tasks_fail_independently(spark, sf0001):
                           "refresh_customer_segments"]
     assert rows["compact_orders"] == jobs.load_orders(spark, sf0001).count()
     assert rows["compact_order_items"] is None and rows["refresh_customer_segments"] is None
+
+
+def test_files_of_a_clustered_copy_are_sorted(spark, sf001):
+    docs = catalog.ram_gb_integral(catalog.one_per_id(read_raw(spark, sf001, "catalog_docs")))
+    path = scratch_path(spark, "clustered-order")
+    layout.clustered_write(docs, path, "category", ["ram_gb", "created_at"], partitions=3)
+    files = defaultdict(list)
+    for r in spark.read.parquet(path).select(F.input_file_name().alias("file"), "_metadata.row_index", "ram_gb", "created_at").collect():
+        files[r.file].append((r.row_index, (r.ram_gb is not None, r.ram_gb or 0, r.created_at)))
+    assert any(len(rows) > 5 for rows in files.values())
+    for rows in files.values():
+        keys = [key for _, key in sorted(rows)]
+        assert keys == sorted(keys)

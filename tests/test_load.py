@@ -136,3 +136,18 @@ def test_warehouse_load_is_repeatable(spark, sf0001):
         assert lazy[name].exceptAll(first[name]).isEmpty(), name
     quarantine = spark.read.parquet(f"{path}/v=2/_quarantine")
     assert quarantine.where(F.col("reason").isNull()).isEmpty()
+
+
+def test_quarantine_holds_every_row_the_report_counts(spark, sf0001):
+    from tradewind.plans import jobs
+
+    raw, path = RawTables(spark, sf0001), scratch_path(spark, "wh-quarantine")
+    write_warehouse(spark, raw, path)
+    reported = {r[0]: r[1] for r in jobs.load_rejects_report(spark, sf0001).groupBy("table_name").agg(F.sum("rows")).collect() if r[1]}
+    quarantine = spark.read.parquet(f"{path}/v=1/_quarantine")
+    assert {r[0]: r[1] for r in quarantine.groupBy(quarantine.columns[0]).count().collect()} == reported
+    for job, source in ((jobs.load_geolocations, "geolocation"), (jobs.load_orders, "shop_orders"), (jobs.load_reviews, "order_reviews"),
+                        (jobs.load_order_items, "order_items")):
+        one = scratch_path(spark, "one-table")
+        assert job(spark, sf0001, path=one).count() > 0
+        assert spark.read.parquet(f"{one}/v=1/_quarantine").count() == reported[source]

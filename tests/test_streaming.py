@@ -9,6 +9,7 @@ import pytest
 
 from tradewind.operators import analytics
 from tradewind.operators.documents import product_review_stats, recommendation_levels
+from tradewind.plans import jobs
 from tradewind.plans.warehouse import Warehouse
 from tradewind.sources.raw import RawTables, read_raw
 from tradewind.streaming import orders as orders_stream
@@ -136,3 +137,41 @@ def test_review_stats_stream_equals_batch(spark, root):
     got = reviews_stream.read_stats_table(spark, f"{work}/table")
     want = recommendation_levels(product_review_stats(docs, read_raw(spark, root, "review_docs"))).select(*got.columns)
     assert same(got, want)
+
+
+def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
+    src = tempfile.mkdtemp(prefix="tw-new-")
+    parts = split_export(os.path.join(root, "shop_orders.parquet"), 2, 5)
+    work = tempfile.mkdtemp(prefix="tw-kept-")
+    customers = read_raw(spark, root, "customers")
+
+    def run(folder, checkpoint):
+        orders_stream.orders_stream_ingest(
+            spark, folder, customers, f"{work}/table", f"{work}/quarantine-{checkpoint}", f"{work}/{checkpoint}").awaitTermination()
+        return orders_stream.read_orders_table(spark, f"{work}/table")
+
+    second = tempfile.mkdtemp(prefix="tw-new-")
+    reveal(parts[:1], src)
+    reveal(parts[1:], second)
+    run(src, "first")
+    got = run(second, "second")
+    assert same(got, jobs.orders_stream_ingest(spark, root))
+
+
+def test_state_of_another_stream_is_refused(spark, root):
+    work = tempfile.mkdtemp(prefix="tw-state-")
+    docs, source = read_raw(spark, root, "catalog_docs"), os.path.join(root, "review_docs.parquet")
+
+    def run(checkpoint):
+        reviews_stream.streaming_product_review_stats(spark, source, docs, f"{work}/table", f"{work}/{checkpoint}").awaitTermination()
+
+    run("first")
+    with pytest.raises(Exception, match="another stream"):
+        run("second")
+
+
+def test_jobs_with_a_path_resume(spark, root):
+    for job in (jobs.orders_stream_ingest, jobs.streaming_product_review_stats, jobs.streaming_sales_by_category_monthly):
+        path = tempfile.mkdtemp(prefix="tw-resume-")
+        first = job(spark, root, path=path).collect()
+        assert first and sorted(map(str, job(spark, root, path=path).collect())) == sorted(map(str, first))

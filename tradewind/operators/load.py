@@ -41,13 +41,11 @@ def as_of_literal(as_of) -> F.Column:
 def first_rows(df: DataFrame, keys: list[str], order: str = "src_line") -> DataFrame:
     """The whole row with the least ``order`` for every key; ``order`` is unique per row.
 
-    Two hash-based steps and no sort: the least ``order`` per key (a ``min`` combined
-    map-side), then a semi join of the rows on that value. The join key is the row
-    position itself, which is unique, so a key holding a third of all rows spreads
-    evenly over the join's partitions.
+    One aggregate, combined before the shuffle: a key holding a third of all rows reaches
+    its reducer as one row per task. The result stays partitioned by the keys.
     """
-    firsts = df.groupBy(*keys).agg(F.min(order).alias(order)).select(order)
-    return df.join(firsts, order, "left_semi").select(*df.columns)
+    first = df.groupBy(*(df[k].alias(f"_key_{i}") for i, k in enumerate(keys))).agg(F.min_by(F.struct(*df.columns), order).alias("_first"))
+    return first.select("_first.*")
 
 
 def _flag(keys: DataFrame, key: str, flag: str) -> DataFrame:

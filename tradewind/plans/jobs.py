@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
+import logging
+import uuid
 
 from pyspark.sql import functions as F
 
 from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search
-from tradewind.plans.warehouse import TABLES, Warehouse
+from tradewind.plans.warehouse import TABLES, Warehouse, write_table
 from tradewind.session import scratch_path, utc_job
 from tradewind.sources import layout, relational, snapshots
 from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_raw
@@ -30,64 +32,69 @@ def _wh(spark: SparkSession, root: str) -> Warehouse:
 # ---------------------------------------------------------------- loads
 
 
+def _load(spark: SparkSession, root: str, table: str, path: str | None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """Write one warehouse table and its quarantine under ``path``, check its key and publish both."""
+    return write_table(spark, RawTables(spark, root), table, path or scratch_path(spark, table), as_of)
+
+
 @utc_job
-def load_geolocations(spark: SparkSession, root: str) -> DataFrame:
+def load_geolocations(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """One geolocation per zero-padded zip prefix: coordinates and city/state from their first non-null rows."""
-    return _wh(spark, root).geolocations
+    return _load(spark, root, "geolocations", path)
 
 
 @utc_job
-def load_categories(spark: SparkSession, root: str) -> DataFrame:
+def load_categories(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Every distinct local, English and product category name as a category, spelling kept."""
-    return _wh(spark, root).categories
+    return _load(spark, root, "categories", path)
 
 
 @utc_job
-def load_customers(spark: SparkSession, root: str) -> DataFrame:
+def load_customers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """One row per customer account with display name and its zip's geolocation when known."""
-    return _wh(spark, root).customers
+    return _load(spark, root, "customers", path)
 
 
 @utc_job
-def load_sellers(spark: SparkSession, root: str) -> DataFrame:
+def load_sellers(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """One row per seller with display name and its zip's geolocation when known."""
-    return _wh(spark, root).sellers
+    return _load(spark, root, "sellers", path)
 
 
 @utc_job
-def load_products(spark: SparkSession, root: str) -> DataFrame:
+def load_products(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """One row per product with display name and category link; image lists start empty."""
-    return _wh(spark, root).products
+    return _load(spark, root, "products", path)
 
 
 @utc_job
-def load_product_details(spark: SparkSession, root: str) -> DataFrame:
+def load_product_details(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Each product's measures packed as a JSON attributes document."""
-    return _wh(spark, root).product_details
+    return _load(spark, root, "product_details", path)
 
 
 @utc_job
-def load_orders(spark: SparkSession, root: str) -> DataFrame:
+def load_orders(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """First version of each order with a known customer and a valid purchase time."""
-    return _wh(spark, root).orders
+    return _load(spark, root, "orders", path)
 
 
 @utc_job
-def load_order_items(spark: SparkSession, root: str) -> DataFrame:
+def load_order_items(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """First row of each order line whose order, product and seller were loaded and price is known."""
-    return _wh(spark, root).order_items
+    return _load(spark, root, "order_items", path)
 
 
 @utc_job
-def load_order_payments(spark: SparkSession, root: str) -> DataFrame:
+def load_order_payments(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     """First row of each payment of a loaded order, stamped with the load time."""
-    return _wh(spark, root).order_payments
+    return _load(spark, root, "order_payments", path, as_of)
 
 
 @utc_job
-def load_reviews(spark: SparkSession, root: str) -> DataFrame:
+def load_reviews(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     """Reviews of loaded orders: first copy per id, valid scores only, missing dates defaulted."""
-    return _wh(spark, root).reviews
+    return _load(spark, root, "reviews", path, as_of)
 
 
 # ---------------------------------------------------------------- analytics
@@ -243,9 +250,9 @@ def product_ratings(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def streaming_product_review_stats(spark: SparkSession, root: str) -> DataFrame:
+def streaming_product_review_stats(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Review statistics kept current from a stream of review documents."""
-    base = scratch_path(spark, "review_stats")
+    base = path or scratch_path(spark, "review_stats")  # a lasting path resumes where the last call stopped
     query = reviews_stream.streaming_product_review_stats(
         spark, f"{root.rstrip('/')}/review_docs.parquet", read_raw(spark, root, "catalog_docs"),
         f"{base}/table", f"{base}/checkpoint",
@@ -322,10 +329,10 @@ def _sample_image(docs: DataFrame) -> str | None:
 
 
 @utc_job
-def products_with_image(spark: SparkSession, root: str) -> DataFrame:
+def products_with_image(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
     """Products whose image list holds a given URL (by default the first image of the least id)."""
     docs = _docs(spark, root, "name", "images")
-    return catalog.products_with_image(docs, _sample_image(docs))
+    return catalog.products_with_image(docs, url or _sample_image(docs))
 
 
 @utc_job
@@ -582,14 +589,16 @@ def compact_and_analyze(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
+def nightly_maintenance(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Compact orders and lines, then refresh both aggregates; report each task's row count.
 
+    ``path`` is where the aggregates are published for readers, run after run.
+
     The refreshes read the tables this run compacted; when a compaction fails they read
     freshly loaded tables instead. A failed task does not stop the others.
     """
     wh = _wh(spark, root)
-    base = scratch_path(spark, "nightly")
+    base, run_id = path or scratch_path(spark, "nightly"), uuid.uuid4().hex[:12]
     compacted: dict[str, DataFrame] = {}
     rows = []
 
@@ -597,10 +606,11 @@ def nightly_maintenance(spark: SparkSession, root: str) -> DataFrame:
         try:
             rows.append((name, task().count()))
         except Exception:  # the task's previous version stays published
+            logging.getLogger(__name__).exception("nightly task %s failed", name)
             rows.append((name, None))
 
     def compact(table: str):
-        compacted[table] = _compact_table(spark, wh[table], f"{base}/{table}")
+        compacted[table] = _compact_table(spark, wh[table], f"{base}/{table}-{run_id}")
         return compacted[table]
 
     run("compact_orders", lambda: compact("orders"))
@@ -630,10 +640,15 @@ UTC = dt.timezone.utc
 @utc_job
 def partition_pruned_year_count(spark: SparkSession, root: str,
                                 lo: dt.datetime = dt.datetime(2017, 1, 1, tzinfo=UTC),
-                                hi: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
-    """Orders per year in 2017, reading only the partitions that can hold them."""
-    path = scratch_path(spark, "orders_by_range")
-    layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
+                                hi: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC),
+                                path: str | None = None) -> DataFrame:
+    """Orders per year in 2017, reading only the partitions that can hold them.
+
+    ``path`` is a table that ``partition_orders_by_range`` wrote; without it one is written first.
+    """
+    if path is None:
+        path = scratch_path(spark, "orders_by_range")
+        layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
     table = spark.read.parquet(path)
     return (
         table.where(layout.window_filter("purchase_timestamp", lo, hi))
@@ -732,9 +747,9 @@ def delete_restrict_check(spark: SparkSession, root: str, entity: str = "seller"
 
 
 @utc_job
-def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+def orders_stream_ingest(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Stream the order export into an orders table keyed by id, latest version winning."""
-    base = scratch_path(spark, "orders_stream")
+    base = path or scratch_path(spark, "orders_stream")  # a lasting path resumes where the last call stopped
     query = orders_stream.orders_stream_ingest(
         spark, f"{root.rstrip('/')}/shop_orders.parquet", read_raw(spark, root, "customers"),
         f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint",
@@ -744,9 +759,9 @@ def orders_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def streaming_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+def streaming_sales_by_category_monthly(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Maintain monthly sales by category from streams of orders and lines."""
-    base = scratch_path(spark, "sales_stream")
+    base = path or scratch_path(spark, "sales_stream")  # a lasting path resumes where the last call stopped
     r = root.rstrip("/")
     query = sales_stream.streaming_sales_by_category_monthly(
         spark, f"{r}/shop_orders.parquet", f"{r}/order_items.parquet", read_raw(spark, root, "customers"),

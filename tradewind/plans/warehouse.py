@@ -8,7 +8,7 @@ job asks for a table, and every analytics job composes these plans into one Spar
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -142,6 +142,59 @@ def _rejected(table: str, rows: DataFrame, reason) -> DataFrame:
     )
 
 
+def rejected_rows(raw: RawTables, source: str, checked: DataFrame | None = None, orphans: DataFrame | None = None) -> DataFrame:
+    """(table, reason, src_line) of every row of one export that the load leaves out.
+
+    ``checked`` holds the considered row of each key, with a reject reason where the loader has
+    one; without it the first row of each key is taken. ``orphans`` were set aside before that.
+    """
+    from pyspark.sql import functions as F
+
+    from tradewind.functions import pad_zip
+
+    rows, parts = raw[source], []
+    if source == "geolocation":
+        usable = F.coalesce(~(F.isnan("geolocation_lat") | F.isnan("geolocation_lng")), F.lit(False))
+        parts.append(_rejected(source, rows.where(~usable), "invalid"))
+        rows = rows.where(usable).select(pad_zip("geolocation_zip_code_prefix").alias("zip"), "src_line")
+        checked = load.first_rows(rows, ["zip"])
+    elif checked is None:
+        key = {"customers": "customer_id", "sellers": "seller_id", "products": "product_id"}[source]
+        checked = load.first_rows(rows.select(key, "src_line"), [key])
+    if orphans is not None:
+        parts.append(_rejected(source, orphans, "orphan"))
+        rows = rows.join(orphans.select("src_line"), "src_line", "left_anti")
+    parts.append(_rejected(source, rows.select("src_line").join(checked.select("src_line"), "src_line", "left_anti"), "duplicate"))
+    if "reject_reason" in checked.columns:
+        parts.append(_rejected(source, checked.where(F.col("reject_reason").isNotNull()), F.col("reject_reason")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def write_table(spark: SparkSession, raw: RawTables, table: str, path: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """Load one warehouse table into a new version under ``path``, next to its ``_quarantine``, and publish both.
+
+    The key is checked on the written rows; the category table is built from names and rejects none.
+    """
+    from tradewind.sources import snapshots
+
+    warehouse = Warehouse(raw, as_of)
+    orders = warehouse.orders
+    rejects = {
+        "geolocations": lambda: rejected_rows(raw, "geolocation"),
+        "customers": lambda: rejected_rows(raw, "customers"),
+        "sellers": lambda: rejected_rows(raw, "sellers"),
+        "products": lambda: rejected_rows(raw, "products"),
+        "product_details": lambda: rejected_rows(raw, "products"),
+        "orders": lambda: rejected_rows(raw, "shop_orders", load.check_orders(raw["shop_orders"], raw["customers"])),
+        "order_items": lambda: rejected_rows(
+            raw, "order_items", load.check_order_items(raw["order_items"], orders, raw["products"], raw["sellers"])),
+        "order_payments": lambda: rejected_rows(raw, "order_payments", load.check_order_payments(raw["order_payments"], orders)),
+        "reviews": lambda: rejected_rows(raw, "order_reviews", *load.check_reviews(raw["order_reviews"], orders)),
+    }
+    tables = {table: warehouse[table], **({"_quarantine": rejects[table]()} if table in rejects else {})}
+    return snapshots.publish_tables(spark, tables, path, {table: KEYS[table]})[table]
+
+
 def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """Load all ten tables into one new warehouse version, parents first, and publish it.
 
@@ -202,35 +255,14 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
     written["product_details"] = out["product_details"]
     items, payments, firsts = out["_checked_order_items"], out["_checked_order_payments"], out["_checked_reviews"]
 
-    def duplicates(table: str, source: DataFrame, kept: DataFrame) -> DataFrame:
-        extra = source.select("src_line").join(kept.select("src_line"), "src_line", "left_anti")
-        return _rejected(table, extra, "duplicate")
-
-    def refused(table: str, df: DataFrame) -> DataFrame:
-        return _rejected(table, df.where(F.col("reject_reason").isNotNull()), F.col("reject_reason"))
-
     def quarantine() -> DataFrame:
-        bad_geo = (
-            F.col("geolocation_lat").isNull() | F.col("geolocation_lng").isNull()
-            | F.isnan("geolocation_lat") | F.isnan("geolocation_lng")
-        )
-        kept_reviews = raw["order_reviews"].join(orders.select("order_id"), "order_id", "left_semi")
-        parts = [
-            _rejected("geolocation", geo.where(bad_geo), "invalid"),
-            duplicates("shop_orders", raw["shop_orders"], checked_orders),
-            refused("shop_orders", checked_orders),
-            duplicates("order_items", raw["order_items"], items),
-            refused("order_items", items),
-            duplicates("order_payments", raw["order_payments"], payments),
-            refused("order_payments", payments),
-            _rejected("order_reviews", review_orphans, "orphan"),
-            duplicates("order_reviews", kept_reviews, firsts),
-            refused("order_reviews", firsts),
-        ]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return reduce(DataFrame.unionByName, [
+            *(rejected_rows(raw, source) for source in ("geolocation", "customers", "sellers", "products")),
+            rejected_rows(raw, "shop_orders", checked_orders),
+            rejected_rows(raw, "order_items", items),
+            rejected_rows(raw, "order_payments", payments),
+            rejected_rows(raw, "order_reviews", firsts, review_orphans),
+        ])
 
     out = level({
         "order_items": lambda: load.order_items_shape(accepted(items)),

@@ -101,8 +101,9 @@ def clustered_write(df: DataFrame, path: str, group: str, sort: list[str], parti
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (
         df.withColumn(key, F.col(group))
-        .repartitionByRange(n, F.col(group).asc_nulls_first(), *[F.col(s).asc_nulls_first() for s in sort])
-        .sortWithinPartitions(group, *sort)
+        .repartitionByRange(n, F.col(key).asc_nulls_first(), *[F.col(s).asc_nulls_first() for s in sort])
+        # The writer wants rows ordered by the folder column; any other leading column makes it sort anew.
+        .sortWithinPartitions(key, *sort)
         .write.partitionBy(key)
         .parquet(path)
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def batch_version(batch_id: int) -> int:
-    """Table version written by micro-batch ``batch_id``; a replayed batch finds it published."""
-    return batch_id + 1
-
-
 def current_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The published version of a streamed table, or an empty one before the first batch."""
     version = snapshots.published_version(spark, path)
@@ -43,16 +39,42 @@ def current_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(snapshots.version_path(path, version))
 
 
-def publish_batch(spark: SparkSession, df: DataFrame, path: str, batch_id: int) -> bool:
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it began its checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _batches(spark: SparkSession, path: str, stream: str) -> list[tuple[int, int]]:
+    """(batch, table version) of every micro-batch of a stream that was written, published or not."""
+    fs, p = snapshots._fs(spark, f"{path}/_batches/{stream}")
+    names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+    return [tuple(map(int, n.split("-"))) for n in names]
+
+
+def require_own_table(spark: SparkSession, path: str, checkpoint: str) -> None:
+    """Refuse to add a new stream's results to a table that another stream filled.
+
+    For aggregates kept in stream state: a new checkpoint starts without the rows that the
+    stored results stand for.
+    """
+    if snapshots.published_version(spark, path) is not None and not _batches(spark, path, _stream_id(spark, checkpoint)):
+        raise ValueError(f"{path} holds the results of another stream; resume with its checkpoint or use a new table")
+
+
+def publish_batch(spark: SparkSession, df: DataFrame, path: str, checkpoint: str, batch_id: int) -> bool:
     """Write and publish the table version of one micro-batch, once.
 
-    Returns False (and writes nothing) when a replay of an already published batch arrives.
+    A batch is known by its stream and number, so a replay is skipped (returns False) while
+    another stream's batch of the same number is not. The note of the batch is written before
+    the version is published: after a stop in between, the replay finds it unpublished and
+    writes the batch again.
     """
-    version = batch_version(batch_id)
-    published = snapshots.published_version(spark, path)
-    if published is not None and published >= version:
+    stream, published = _stream_id(spark, checkpoint), snapshots._versions(spark, path, "_published")
+    if any(batch == batch_id and version in published for batch, version in _batches(spark, path, stream)):
         return False
-    out = snapshots.version_path(path, version)
-    df.write.mode("overwrite").parquet(out)
+    version = snapshots.next_version(spark, path)
+    df.write.parquet(snapshots.version_path(path, version))
+    fs, note = snapshots._fs(spark, f"{path}/_batches/{stream}/{batch_id}-{version}")
+    fs.create(note, True).close()
     snapshots.publish(spark, path, version)
     return True

@@ -3,7 +3,7 @@
 The merge is "keep the row with the greatest (exported_at, src_line)" per order: an
 idempotent, order-insensitive operation, so the table after all rows have arrived does
 not depend on micro-batch boundaries, arrival order or restarts. Each micro-batch
-publishes one table version named after the batch; a replayed batch is skipped. Rows
+publishes one table version; a replayed batch is skipped. Rows
 with an unknown customer or an unparseable purchase time are quarantined per batch.
 """
 
@@ -53,7 +53,7 @@ def orders_stream_ingest(spark: SparkSession, source: str, customers: DataFrame,
         )
         current = current_or_empty(bs, table_path, TABLE_SCHEMA)
         fresh = batch.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        publish_batch(bs, _latest(current.unionByName(fresh)), table_path, batch_id)
+        publish_batch(bs, _latest(current.unionByName(fresh)), table_path, checkpoint, batch_id)
 
     return (
         checked.writeStream.foreachBatch(merge)

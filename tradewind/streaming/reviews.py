@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradewind.operators.catalog import one_per_id
 from tradewind.operators.documents import recommendation_levels
-from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream
+from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream, require_own_table
 
 STATS_SCHEMA = (
     "product_id string, product_name string, category string, avg_score double, total_reviews bigint, "
@@ -50,6 +50,7 @@ def streaming_product_review_stats(spark: SparkSession, source: str, docs: DataF
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         bs = changed.sparkSession
+        require_own_table(bs, table_path, checkpoint)
         stats = changed.join(side, "product_id").select(
             "product_id", "product_name", "category",
             F.when(F.col("scored") > 0, F.col("score_sum") / F.col("scored")).alias("avg_score"),
@@ -58,7 +59,7 @@ def streaming_product_review_stats(spark: SparkSession, source: str, docs: DataF
         fresh = recommendation_levels(stats).select(*[c.split(" ")[0] for c in STATS_SCHEMA.split(", ")])
         current = current_or_empty(bs, table_path, STATS_SCHEMA)
         kept = current.join(fresh.select("product_id"), "product_id", "left_anti")
-        publish_batch(bs, kept.unionByName(fresh), table_path, batch_id)
+        publish_batch(bs, kept.unionByName(fresh), table_path, checkpoint, batch_id)
 
     return (
         counts.writeStream.outputMode("update")

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradewind.functions import parse_utc_timestamp
 from tradewind.operators.load import first_rows
-from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream
+from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream, require_own_table
 
 DELTA_SCHEMA = "category_name string, month string, d_orders long, d_revenue decimal(20,2), d_freight decimal(20,2)"
 STATE_SCHEMA = "state string"
@@ -142,6 +142,7 @@ def streaming_sales_by_category_monthly(spark: SparkSession, orders_source: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
+        require_own_table(bs, table_path, checkpoint)
         change = batch.groupBy("category_name", "month").agg(
             F.sum("d_orders").alias("d_orders"),
             F.sum("d_revenue").alias("d_revenue"),
@@ -165,7 +166,7 @@ def streaming_sales_by_category_monthly(spark: SparkSession, orders_source: str,
                 "total_freight"
             ),
         ).where(F.col("total_orders") > 0)
-        publish_batch(bs, merged, table_path, batch_id)
+        publish_batch(bs, merged, table_path, checkpoint, batch_id)
 
     return (
         deltas.writeStream.foreachBatch(merge)
