@@ -12,7 +12,8 @@ import duckdb
 
 TABLES = [
     "geolocation", "category_translation", "customers", "sellers", "products", "shop_orders",
-    "order_items", "order_payments", "order_reviews", "catalog_docs", "review_docs",
+    "order_items", "order_payments", "order_reviews", "catalog_docs", "review_docs", "products_next",
+    "synced_review_docs",
 ]
 
 

@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.functions import round_half_away
-from tradewind.operators.load import as_of_literal
+from tradewind.functions import parse_utc_timestamp, round_half_away
+from tradewind.operators.load import VALID_SCORES, as_of_literal, first_rows
+from tradewind.operators.profile import values_at_ranks
+from tradewind.session import checkpoint_root
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -293,3 +295,65 @@ def orders_by_status_monthly(orders: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy("month", "status")
     )
+
+
+def review_lag_by_score(order_reviews: DataFrame, orders: DataFrame) -> DataFrame:
+    """Mean days from delivery to review per score, over reviews that carry a date of their own."""
+    delivered = orders.select("order_id", "delivered_customer_date")
+    first = first_rows(order_reviews.join(delivered, "order_id"), ["review_id"])
+    lag = F.unix_seconds(parse_utc_timestamp("review_creation_date")) - F.unix_seconds("delivered_customer_date")
+    return (
+        first.where(F.trim("review_score").isin(VALID_SCORES))
+        .select(F.trim("review_score").cast("int").alias("score"), lag.alias("lag"))
+        .where(F.col("lag").isNotNull())
+        .groupBy("score")
+        .agg(F.count(F.lit(1)).alias("reviews"), (F.sum("lag") / F.count(F.lit(1)) / 86400).alias("avg_lag_days"))
+    )
+
+
+def repeat_customers_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Persons (who may hold several accounts) and the share with two or more orders, per state."""
+    accounts = first_rows(customers.select("customer_id", "customer_unique_id", "customer_state", "src_line"), ["customer_id"])
+    per_account = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    persons = accounts.join(per_account, "customer_id", "left").groupBy("customer_unique_id").agg(
+        F.sum(F.coalesce("n", F.lit(0))).alias("n"),
+        F.min(F.when(F.col("customer_state").isNotNull(), F.struct("src_line", "customer_state")))["customer_state"].alias("state"),
+    )
+    repeat = F.count_if(F.col("n") >= 2)
+    return persons.groupBy("state").agg(F.count(F.lit(1)).alias("persons"), repeat.alias("repeat_persons"),
+                                        (repeat / F.count(F.lit(1))).alias("repeat_share"))
+
+
+def reconcile_order_payments(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose payments do not add up to the price and freight of their lines."""
+    price, freight = F.col("price"), F.coalesce("freight_value", F.lit(0))
+    due = items.groupBy("order_id").agg(F.sum(price + freight).alias("due"))
+    paid = payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    total_due, total_paid = (F.coalesce(c, F.lit(0)).cast("decimal(20,2)") for c in ("due", "paid"))
+    return (
+        orders.select("order_id").join(due, "order_id", "left").join(paid, "order_id", "left")
+        .select("order_id", total_due.alias("total_due"), total_paid.alias("total_paid"))
+        .where("total_due != total_paid")
+        .withColumn("difference", (F.col("total_paid") - F.col("total_due")).cast("decimal(20,2)"))
+    )
+
+
+def customer_rfm_scores(segments: DataFrame) -> DataFrame:
+    """Recency, frequency and monetary scores of every customer: 1 + floor(5 * share of customers that are worse).
+
+    A customer scores above s when its value exceeds the one at rank ceil(s * n / 5), so four
+    order statistics per measure are all that the scores need; equal values score alike.
+    """
+    values = {"recency_score": F.unix_seconds("last_purchase"), "frequency_score": F.col("order_count"),
+              "monetary_score": F.col("lifetime_value")}
+    measures = segments.select("customer_id", *[v.cast("double").alias(name) for name, v in values.items()])
+    checkpoint_root(segments.sparkSession)
+    measures = measures.checkpoint()
+    found = values_at_ranks(measures, list(values), lambda n: [-(-s * n // 5) - 1 for s in range(1, 5)])
+    scores = []
+    for name in values:
+        score = F.lit(1)
+        for cut in found[name][1]:
+            score = score + (F.col(name) > F.lit(cut)).cast("int")
+        scores.append(score.alias(name))
+    return measures.select("customer_id", *scores)

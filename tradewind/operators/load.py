@@ -48,7 +48,7 @@ def first_rows(df: DataFrame, keys: list[str], order: str = "src_line") -> DataF
     return first.select("_first.*")
 
 
-def _flag(keys: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_keys(keys: DataFrame, key: str, flag: str) -> DataFrame:
     return keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
 
 
@@ -174,7 +174,7 @@ def load_product_details(products: DataFrame) -> DataFrame:
 def check_orders(shop_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """First version of every order with its parsed times and a reject reason (NULL when kept)."""
     first = first_rows(shop_orders.drop("exported_at"), ["order_id"])
-    known = _flag(customers, "customer_id", "_known_customer")
+    known = flag_keys(customers, "customer_id", "_known_customer")
     checked = first.join(known, "customer_id", "left")
     parsed = [parse_utc_timestamp(raw).alias(name) for name, raw in ORDER_TIME_COLUMNS.items()]
     checked = checked.select("src_line", "order_id", "customer_id", "order_status", "_known_customer", *parsed)
@@ -224,9 +224,9 @@ def check_order_items(order_items: DataFrame, orders: DataFrame, products: DataF
     """First row per order line with a reject reason: missing order, product or seller, or NULL price."""
     first = first_rows(order_items, ["order_id", "order_item_id"])
     checked = (
-        first.join(_flag(orders, "order_id", "_o"), "order_id", "left")
-        .join(_flag(products, "product_id", "_p"), "product_id", "left")
-        .join(_flag(sellers, "seller_id", "_s"), "seller_id", "left")
+        first.join(flag_keys(orders, "order_id", "_o"), "order_id", "left")
+        .join(flag_keys(products, "product_id", "_p"), "product_id", "left")
+        .join(flag_keys(sellers, "seller_id", "_s"), "seller_id", "left")
     )
     reason = (
         F.when(F.col("_o").isNull(), F.lit("missing_order"))
@@ -283,7 +283,7 @@ def order_items_shape(checked: DataFrame) -> DataFrame:
 def check_order_payments(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
     """First row per (order, payment sequence) with a reject reason when its order was not loaded."""
     first = first_rows(order_payments, ["order_id", "payment_sequential"])
-    checked = first.join(_flag(orders, "order_id", "_o"), "order_id", "left")
+    checked = first.join(flag_keys(orders, "order_id", "_o"), "order_id", "left")
     reason = F.when(F.col("_o").isNull(), F.lit("missing_order"))
     return checked.withColumn("reject_reason", reason).drop("_o")
 
@@ -318,7 +318,7 @@ def check_reviews(order_reviews: DataFrame, orders: DataFrame) -> tuple[DataFram
     Orphans (order not loaded) drop before the first copy per review id is chosen, and the
     score is checked after, so a bad first copy loses the review.
     """
-    tagged = order_reviews.join(_flag(orders, "order_id", "_o"), "order_id", "left")
+    tagged = order_reviews.join(flag_keys(orders, "order_id", "_o"), "order_id", "left")
     orphans = tagged.where(F.col("_o").isNull()).drop("_o").withColumn("reject_reason", F.lit("orphan"))
     kept = tagged.where(F.col("_o").isNotNull()).drop("_o")
     first = first_rows(kept, ["review_id"])

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 import logging
 import uuid
+from functools import reduce
 
 from pyspark.sql import functions as F
 
-from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search
-from tradewind.plans.warehouse import TABLES, Warehouse, write_table
+from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search, sync
+from tradewind.plans.warehouse import TABLES, Warehouse, read_warehouse, write_table, write_warehouse
 from tradewind.session import scratch_path, utc_job
 from tradewind.sources import layout, relational, snapshots
 from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_raw
@@ -25,8 +26,9 @@ from tradewind.streaming import reviews as reviews_stream
 from tradewind.streaming import sales as sales_stream
 
 
-def _wh(spark: SparkSession, root: str) -> Warehouse:
-    return Warehouse.from_raw(spark, root)
+def _wh(spark: SparkSession, root: str, warehouse: str | None = None) -> Warehouse:
+    """The tables published under ``warehouse``, or without it those derived from the exports."""
+    return read_warehouse(spark, warehouse) if warehouse else Warehouse.from_raw(spark, root)
 
 
 # ---------------------------------------------------------------- loads
@@ -101,83 +103,88 @@ def load_reviews(spark: SparkSession, root: str, path: str | None = None, as_of=
 
 
 @utc_job
-def sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_category_monthly(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Distinct orders, revenue and freight per category and purchase month."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.sales_by_category_monthly(wh.orders, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
-def approx_sales_by_category_monthly(spark: SparkSession, root: str) -> DataFrame:
+def approx_sales_by_category_monthly(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Monthly category sales with a sketch-based distinct order count, for very large inputs."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.approx_sales_by_category_monthly(wh.orders, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
-def customer_orders_paid(spark: SparkSession, root: str) -> DataFrame:
+def customer_orders_paid(spark: SparkSession, root: str,
+                         customer_id: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Every paid order with its total, newest first per customer."""
-    wh = _wh(spark, root)
-    return analytics.customer_orders_paid(wh.orders, wh.order_payments_unmatched)
+    wh = _wh(spark, root, warehouse)
+    return analytics.customer_orders_paid(wh.orders, wh.order_payments_unmatched, customer_id)
 
 
 @utc_job
-def order_detail(spark: SparkSession, root: str) -> DataFrame:
+def order_detail(spark: SparkSession, root: str,
+                 order_id: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Order lines with product, category, seller and subtotal."""
-    wh = _wh(spark, root)
-    return analytics.order_detail(wh.order_items, wh.products, wh.sellers)
+    wh = _wh(spark, root, warehouse)
+    return analytics.order_detail(wh.order_items, wh.products, wh.sellers, order_id)
 
 
 @utc_job
-def delivery_days_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
+def delivery_days_by_seller_state(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Mean purchase-to-delivery days per seller state, weighted by order line."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.delivery_days_by_seller_state(wh.orders, wh.order_lines_unmatched, wh.sellers, wh.geolocations)
 
 
 @utc_job
-def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+def customer_segments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Per customer: orders, last purchase, lifetime value and VIP/Recurrente/Nuevo segment."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.customer_segments(wh.customers, wh.orders, wh.order_lines_unmatched)
 
 
 @utc_job
-def top_categories_recent(spark: SparkSession, root: str) -> DataFrame:
-    """The five categories with most revenue since the start of the previous quarter."""
-    return analytics.top_categories_recent(sales_by_category_monthly(spark, root))
+def top_categories_recent(spark: SparkSession, root: str,
+                          as_of="2018-10-17 00:00:00", k: int = 5, sales: str | None = None) -> DataFrame:
+    """The categories with most revenue since the start of the previous quarter; ``sales`` is a published aggregate."""
+    monthly = snapshots.read_published(spark, sales) if sales else sales_by_category_monthly(spark, root)
+    return analytics.top_categories_recent(monthly, as_of, k)
 
 
 @utc_job
-def segment_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Customers, mean lifetime value and mean orders per segment."""
-    return analytics.segment_distribution(customer_segments(spark, root))
+def segment_distribution(spark: SparkSession, root: str, segments: str | None = None) -> DataFrame:
+    """Customers, mean lifetime value and mean orders per segment; ``segments`` is a published aggregate."""
+    rows = snapshots.read_published(spark, segments) if segments else customer_segments(spark, root)
+    return analytics.segment_distribution(rows)
 
 
 @utc_job
-def review_score_by_category(spark: SparkSession, root: str) -> DataFrame:
+def review_score_by_category(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Mean review score and review count per category, at order-line grain."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.review_score_by_category(wh.reviews, wh.order_lines_unmatched, wh.products)
 
 
 @utc_job
-def seller_customer_distance(spark: SparkSession, root: str) -> DataFrame:
+def seller_customer_distance(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Great-circle kilometres from seller to customer for every order line."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.seller_customer_distance(wh.order_lines_unmatched, wh.orders, wh.customers, wh.sellers, wh.geolocations)
 
 
 @utc_job
-def sales_by_product(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_product(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Units and revenue per product."""
-    return analytics.sales_by_key(_wh(spark, root).order_items, "product_id")
+    return analytics.sales_by_key(_wh(spark, root, warehouse).order_items, "product_id")
 
 
 @utc_job
-def sales_by_seller(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_seller(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Units and revenue per seller."""
-    return analytics.sales_by_key(_wh(spark, root).order_items, "seller_id")
+    return analytics.sales_by_key(_wh(spark, root, warehouse).order_items, "seller_id")
 
 
 @utc_job
@@ -202,21 +209,22 @@ def _review_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def catalog_find_sorted(spark: SparkSession, root: str) -> DataFrame:
-    """House products with RAM above 8, newest first."""
-    return documents.catalog_find_sorted(read_raw(spark, root, "catalog_docs"))
+def catalog_find_sorted(spark: SparkSession, root: str, category: str = "house", ram_above: float = 8) -> DataFrame:
+    """Products of one category with RAM above a bound, newest first."""
+    return documents.catalog_find_sorted(read_raw(spark, root, "catalog_docs"), category, ram_above)
 
 
 @utc_job
-def catalog_find_equal(spark: SparkSession, root: str) -> DataFrame:
-    """House products with exactly 16 of RAM."""
-    return documents.catalog_find_equal(read_raw(spark, root, "catalog_docs"))
+def catalog_find_equal(spark: SparkSession, root: str, category: str = "house", ram: float = 16) -> DataFrame:
+    """Products of one category with exactly the given RAM."""
+    return documents.catalog_find_equal(read_raw(spark, root, "catalog_docs"), category, ram)
 
 
 @utc_job
-def catalog_match(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog documents outside cool_stuff created since 2025 (NULL categories kept)."""
-    return documents.catalog_match(read_raw(spark, root, "catalog_docs"))
+def catalog_match(spark: SparkSession, root: str,
+                  exclude: str = "cool_stuff", since=documents.DEFAULT_SINCE) -> DataFrame:
+    """Catalog documents outside one category created since a date (NULL categories kept)."""
+    return documents.catalog_match(read_raw(spark, root, "catalog_docs"), exclude, since)
 
 
 @utc_job
@@ -244,9 +252,10 @@ def recommendation_levels(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def product_ratings(spark: SparkSession, root: str) -> DataFrame:
+def product_ratings(spark: SparkSession, root: str,
+                    exclude: str = "cool_stuff", since=documents.DEFAULT_SINCE, k: int | None = None) -> DataFrame:
     """Recent catalog products rated from their reviews, best first."""
-    return documents.product_ratings(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root))
+    return documents.product_ratings(read_raw(spark, root, "catalog_docs"), _review_docs(spark, root), exclude, since, k)
 
 
 @utc_job
@@ -313,9 +322,9 @@ def product_thumbnails(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def products_by_image_count(spark: SparkSession, root: str) -> DataFrame:
-    """Products with more than two images."""
-    return catalog.products_by_image_count(_docs(spark, root, "name", "images"))
+def products_by_image_count(spark: SparkSession, root: str, more_than: int = 2) -> DataFrame:
+    """Products with more than a number of images."""
+    return catalog.products_by_image_count(_docs(spark, root, "name", "images"), more_than)
 
 
 def _sample_image(docs: DataFrame) -> str | None:
@@ -347,15 +356,15 @@ def append_product_image(spark: SparkSession, root: str, doc_id: str | None = No
 
 
 @utc_job
-def attributes_contain(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose attributes contain {"5g": true}, with color and storage."""
-    return catalog.attributes_contain(_docs(spark, root, "name", "attributes"))
+def attributes_contain(spark: SparkSession, root: str, pattern: str = '{"5g": true}') -> DataFrame:
+    """Products whose attributes contain a flat JSON pattern, with color and storage."""
+    return catalog.attributes_contain(_docs(spark, root, "name", "attributes"), pattern)
 
 
 @utc_job
-def attributes_at_least(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose integer ram_gb is at least 8, largest first."""
-    return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"))
+def attributes_at_least(spark: SparkSession, root: str, key: str = "ram_gb", minimum: int = 8) -> DataFrame:
+    """Products whose integer attribute is at least a minimum, largest first."""
+    return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"), key, minimum)
 
 
 @utc_job
@@ -365,15 +374,15 @@ def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def attributes_with_key(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose attributes have a sizes key, with its value as JSON."""
-    return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"))
+def attributes_with_key(spark: SparkSession, root: str, key: str = "sizes") -> DataFrame:
+    """Products whose attributes have a key, with its value as JSON."""
+    return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"), key)
 
 
 @utc_job
-def attributes_contain_number(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose photos_qty equals 4 by value, with their weight."""
-    return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"))
+def attributes_contain_number(spark: SparkSession, root: str, key: str = "photos_qty", value: float = 4) -> DataFrame:
+    """Products whose attribute equals a number by value, with their weight."""
+    return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"), key, value)
 
 
 @utc_job
@@ -386,21 +395,23 @@ def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def fuzzy_name_search(spark: SparkSession, root: str) -> DataFrame:
-    """Top five names most similar to 'wireles gadgt' by trigram similarity."""
-    return search.fuzzy_search(_raw_docs(spark, root), "wireles gadgt", 0.3, 5)
+def fuzzy_name_search(spark: SparkSession, root: str,
+                      term: str = "wireles gadgt", threshold: float = 0.3, k: int = 5) -> DataFrame:
+    """The names most similar to a misspelled term by trigram similarity."""
+    return search.fuzzy_search(_raw_docs(spark, root), term, threshold, k)
 
 
 @utc_job
-def fuzzy_search_threshold(spark: SparkSession, root: str) -> DataFrame:
-    """Top ten names with trigram similarity at least 0.3 to 'aurvik widgt lamp'."""
-    return search.fuzzy_search(_raw_docs(spark, root), "aurvik widgt lamp", 0.3, 10)
+def fuzzy_search_threshold(spark: SparkSession, root: str,
+                           term: str = "aurvik widgt lamp", threshold: float = 0.3, k: int = 10) -> DataFrame:
+    """The names whose trigram similarity to a term reaches a threshold, best first."""
+    return search.fuzzy_search(_raw_docs(spark, root), term, threshold, k)
 
 
 @utc_job
-def substring_search(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose name contains 'gizmo', ignoring case."""
-    return search.substring_search(_docs(spark, root, "name"), "name", "gizmo")
+def substring_search(spark: SparkSession, root: str, text: str = "gizmo") -> DataFrame:
+    """Products whose name contains a text, ignoring case."""
+    return search.substring_search(_docs(spark, root, "name"), "name", text)
 
 
 @utc_job
@@ -411,9 +422,9 @@ def trigram_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def text_search(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose name or description holds any token of 'diseño lamp'."""
-    return search.text_search(_raw_docs(spark, root), "diseño lamp")
+def text_search(spark: SparkSession, root: str, query: str = "diseño lamp") -> DataFrame:
+    """Products whose name or description holds any token of a query."""
+    return search.text_search(_raw_docs(spark, root), query)
 
 
 @utc_job
@@ -431,10 +442,10 @@ def batch_fuzzy_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def review_message_search(spark: SparkSession, root: str) -> DataFrame:
-    """Deduplicated reviews whose message contains 'atras', ignoring case."""
+def review_message_search(spark: SparkSession, root: str, text: str = "atras") -> DataFrame:
+    """Deduplicated reviews whose message contains a text, ignoring case."""
     reviews = load.first_rows(read_raw(spark, root, "order_reviews"), ["review_id"])
-    return search.substring_search(reviews, "review_comment_message", "atras").select(
+    return search.substring_search(reviews, "review_comment_message", text).select(
         "review_id", "order_id", "review_comment_message"
     )
 
@@ -547,28 +558,32 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame], label: str = "tab
 
 
 @utc_job
-def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF) -> DataFrame:
-    """Load and publish all ten warehouse tables as one version; report their row counts."""
-    from tradewind.plans.warehouse import write_warehouse
+def load_warehouse(spark: SparkSession, root: str, path: str | None = None, as_of=load.DEFAULT_AS_OF,
+                   file_format: str = "parquet") -> DataFrame:
+    """Load and publish all ten warehouse tables as one version; report their row counts.
 
-    written = write_warehouse(spark, RawTables(spark, root), path or scratch_path(spark, "warehouse"), as_of)
+    ``file_format`` is parquet or csv, the form of the exports.
+    """
+    written = write_warehouse(spark, RawTables(spark, root, file_format), path or scratch_path(spark, "warehouse"), as_of)
     return _counts(spark, {name: written[name] for name in TABLES})
 
 
 @utc_job
-def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def refresh_sales_by_category_monthly(spark: SparkSession, root: str, path: str | None = None,
+                                      warehouse: str | None = None) -> DataFrame:
     """Publish a fresh snapshot of monthly sales by category."""
     return snapshots.publish_table(
-        spark, sales_by_category_monthly(spark, root), path or scratch_path(spark, "sales_by_category_monthly"),
+        spark, sales_by_category_monthly(spark, root, warehouse), path or scratch_path(spark, "sales_by_category_monthly"),
         ["category_name", "month"],
     )
 
 
 @utc_job
-def refresh_customer_segments(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def refresh_customer_segments(spark: SparkSession, root: str, path: str | None = None,
+                              warehouse: str | None = None) -> DataFrame:
     """Publish a fresh snapshot of customer segments."""
     return snapshots.publish_table(
-        spark, customer_segments(spark, root), path or scratch_path(spark, "customer_segments"), ["customer_id"]
+        spark, customer_segments(spark, root, warehouse), path or scratch_path(spark, "customer_segments"), ["customer_id"]
     )
 
 
@@ -807,19 +822,130 @@ def export_to_relational_store(spark: SparkSession, root: str, url: str | None =
 
 
 @utc_job
-def seller_delivery_performance(spark: SparkSession, root: str) -> DataFrame:
+def seller_delivery_performance(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Delivered lines, late lines and late share per seller state."""
-    wh = _wh(spark, root)
+    wh = _wh(spark, root, warehouse)
     return analytics.seller_delivery_performance(wh.orders, wh.order_lines_unmatched, wh.sellers, wh.geolocations)
 
 
 @utc_job
-def payment_mix_by_type(spark: SparkSession, root: str) -> DataFrame:
+def payment_mix_by_type(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Payments, value and mean installments per payment type."""
-    return analytics.payment_mix_by_type(_wh(spark, root).order_payments)
+    return analytics.payment_mix_by_type(_wh(spark, root, warehouse).order_payments)
 
 
 @utc_job
-def orders_by_status_monthly(spark: SparkSession, root: str) -> DataFrame:
+def orders_by_status_monthly(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Loaded orders per purchase month and normalized status."""
-    return analytics.orders_by_status_monthly(_wh(spark, root).orders)
+    return analytics.orders_by_status_monthly(_wh(spark, root, warehouse).orders)
+
+
+@utc_job
+def published_reports(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Four reports answered from what is published under ``path``, which is loaded first when it is empty."""
+    base = path or scratch_path(spark, "published")
+    warehouse, sales, segments = (f"{base}/{name}" for name in ("warehouse", "sales_by_category_monthly", "customer_segments"))
+    if snapshots.published_version(spark, warehouse) is None:
+        load_warehouse(spark, root, warehouse)
+    if snapshots.published_version(spark, sales) is None:
+        refresh_sales_by_category_monthly(spark, root, sales, warehouse)
+    if snapshots.published_version(spark, segments) is None:
+        refresh_customer_segments(spark, root, segments, warehouse)
+    reports = {
+        "top_categories_recent": (top_categories_recent(spark, root, sales=sales), "category_name", "revenue"),
+        "segment_distribution": (segment_distribution(spark, root, segments), "segment", "avg_ltv"),
+        "review_score_by_category": (review_score_by_category(spark, root, warehouse), "category", "avg_score"),
+        "delivery_days_by_seller_state": (
+            delivery_days_by_seller_state(spark, root, warehouse), "seller_state", "avg_delivery_days"),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("report"), F.col(item).alias("item"), F.col(value).cast("double").alias("value"))
+        for name, (rows, item, value) in reports.items()])
+
+
+@utc_job
+def review_lag_by_score(spark: SparkSession, root: str) -> DataFrame:
+    """Mean days from delivery to review creation per score."""
+    return analytics.review_lag_by_score(read_raw(spark, root, "order_reviews"), _wh(spark, root).orders)
+
+
+@utc_job
+def repeat_customers_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Share of persons with two or more orders per customer state."""
+    return analytics.repeat_customers_by_state(read_raw(spark, root, "customers"), _wh(spark, root).orders)
+
+
+@utc_job
+def reconcile_order_payments(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Orders whose payments do not add up to price and freight of their lines."""
+    wh = _wh(spark, root, warehouse)
+    return analytics.reconcile_order_payments(wh.orders, wh.order_lines_unmatched, wh.order_payments_unmatched)
+
+
+@utc_job
+def customer_rfm_scores(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Recency, frequency and monetary score of every customer, from 1 to 5."""
+    return analytics.customer_rfm_scores(customer_segments(spark, root, warehouse))
+
+
+# ---------------------------------------------------------------- keeping stored copies in step
+
+
+@utc_job
+def catalog_document_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Products that the next export adds, removes or changes."""
+    return sync.catalog_document_diff(read_raw(spark, root, "products"), read_raw(spark, root, "products_next"))
+
+
+@utc_job
+def incremental_catalog_sync(spark: SparkSession, root: str, path: str | None = None,
+                             as_of: dt.datetime = dt.datetime(2018, 12, 1, tzinfo=UTC)) -> DataFrame:
+    """Bring the product documents under ``path`` up to date with the next export.
+
+    An empty ``path`` is first filled from the current export. Readers see the previous
+    collection until the new one is published.
+    """
+    path = path or scratch_path(spark, "catalog_documents")
+    if snapshots.published_version(spark, path) is None:
+        wh = _wh(spark, root)
+        snapshots.publish_table(spark, documents.build_catalog_documents(wh.products, wh.product_details, wh.as_of), path)
+    stored = snapshots.read_published(spark, path)
+    synced = sync.sync_catalog_documents(stored, read_raw(spark, root, "products_next"), as_of)
+    return snapshots.publish_table(spark, synced, path, ["product_id"])
+
+
+@utc_job
+def reconcile_review_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Stored review documents that are missing, unexpected, repeated or outdated."""
+    wh = _wh(spark, root)
+    expected = documents.build_review_documents(wh.reviews, wh.order_lines_unmatched, wh.as_of)
+    return sync.reconcile_review_documents(expected, read_raw(spark, root, "synced_review_docs"))
+
+
+@utc_job
+def insert_with_defaults(spark: SparkSession, root: str, path: str | None = None,
+                         as_of: dt.datetime = dt.datetime(2026, 1, 1, tzinfo=UTC)) -> DataFrame:
+    """Add the document store's reviews to the reviews table and quarantine those rejected."""
+    wh = _wh(spark, root)
+    reviews, rejected = sync.insert_document_reviews(wh.reviews, wh.orders, _review_docs(spark, root), as_of)
+    tables = {"reviews": reviews, "_quarantine": rejected}
+    return snapshots.publish_tables(spark, tables, path or scratch_path(spark, "reviews"), {"reviews": ["review_id"]})["reviews"]
+
+
+@utc_job
+def replay_quarantine(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC),
+                      path: str | None = None) -> DataFrame:
+    """Load lines, payments and reviews with the orders exported before ``cut``, then those that waited for later ones."""
+    raw, base = RawTables(spark, root), path or scratch_path(spark, "replay")
+    shop, exported = raw["shop_orders"], F.col("exported_at")
+    early = snapshots.publish_table(
+        spark, load.load_orders(shop.where(exported < F.lit(cut)), raw["customers"]), f"{base}/orders", ["order_id"])
+    before = snapshots.publish_tables(spark, sync.load_waiting(raw, early), f"{base}/tables")
+    late = mutations.orders_insert_ignore(early, shop.where(exported >= F.lit(cut)), raw["customers"])
+    orders = snapshots.publish_table(spark, late, f"{base}/orders", ["order_id"])
+    after = snapshots.publish_tables(spark, sync.replay_waiting(before, raw, orders), f"{base}/tables")
+    rows = []
+    for table in sync.WAITING:
+        final = after[table].count()
+        rows.append((table, before[f"{table}_quarantine"].count(), final - before[table].count(), final))
+    return spark.createDataFrame(rows, "table_name string, quarantined_rows bigint, recovered_rows bigint, final_rows bigint")

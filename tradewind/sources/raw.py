@@ -63,6 +63,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# The next product export, and the review documents as the document store holds them.
+RAW_SCHEMAS["products_next"] = RAW_SCHEMAS["products"]
+RAW_SCHEMAS["synced_review_docs"] = RAW_SCHEMAS["review_docs"]
+
 # The nine relational exports, in load order, and the two document collections.
 RELATIONAL_EXPORTS = [
     "geolocation", "category_translation", "customers", "sellers", "products",
@@ -76,18 +80,20 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_export(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
     """Read one headered CSV export as text, then cast each declared column by name.
 
     Every field is read as a string first so zip prefixes keep their leading zeros; only
-    empty fields become NULL (the text ``NA`` is kept). ``multiline`` handles quoted line
-    breaks (review comments) at the cost of an unsplittable file.
+    empty fields become NULL (the text ``NA`` is kept). ``multiline`` keeps line breaks inside
+    quotes (review comments) at the cost of unsplittable files; switch it off for large files
+    known to have none. Files of one export whose headers differ are an error.
     """
     raw = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", multiline)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("nullValue", "")
         .csv(path)
     )
@@ -107,14 +113,21 @@ def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to every export under one folder: ``raw["shop_orders"]``."""
+    """Lazy access to every export under one folder: ``raw["shop_orders"]``.
+
+    ``file_format`` is parquet (``<name>.parquet``) or csv (``<name>.csv``).
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
+        self.file_format = file_format
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.root, name)
+            if self.file_format == "csv":
+                self._cache[name] = read_csv_export(self.spark, f"{self.root.rstrip('/')}/{name}.csv", name)
+            else:
+                self._cache[name] = read_raw(self.spark, self.root, name)
         return self._cache[name]
