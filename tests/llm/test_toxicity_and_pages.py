@@ -68,6 +68,12 @@ def test_pages_without_an_article_element():
     assert main_text("Just text") == "Just text"
 
 
+def test_pages_that_leave_out_the_end_of_the_head():
+    start = "<!DOCTYPE html><html><head class=nav><meta charset=utf-8><title>T</title><style>p{}</style><script>var a = 1</script>"
+    assert main_text(f"{start}<body><article><p>{PROSE}</article>") == PROSE
+    assert main_text(f"{start}<p>{PROSE}") == PROSE
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<!-- open", "<script>never closed", "&nbsp;", "</div></p>", "<p>" * 2000 + "deep"]
     df = spark.createDataFrame([(p,) for p in pages], "html string")

@@ -23,7 +23,7 @@ STOP_WORDS = frozenset(
     "al como con del el ella es las lo los más no o para pero por se su una y".split()
 )
 # Elements whose content is never page text.
-UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|head|title|textarea|select|button"
+UNSEEN = "script|style|noscript|template|svg|math|iframe|object|canvas|title|textarea|select|button"
 # Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -108,7 +108,7 @@ def blocks(html: str) -> list[Block]:
         if out:
             depth += (name == out) * (-1 if ends else 1)
             out = out if depth > 0 else ""
-        elif not ends and name not in ("", "html", "body", "article", "main", "br", "img", "input", "hr", "meta", "link"):
+        elif not ends and name not in ("", "html", "head", "body", "article", "main", "br", "img", "input", "hr", "meta", "link"):
             named = " ".join(a or b or c for a, b, c in NAMES.findall(tag[4])) if tag[4] else ""
             if (name in OUTSIDE and not (name == "header" and inside)) or (named and OUTSIDE_NAMES.search(named)):
                 close()
