@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tradewind.llm.byte_pairs import SPLIT_PATTERN, codec, read_ranks
-from tradewind.llm.packing import SumOfSquares, pack_documents
+from tradewind.llm.packing import SumOfSquares, pack_documents, packed
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -74,3 +74,15 @@ def test_each_document_takes_the_level_of_least_squares():
         best = min(squares(h) for h in range(21 - size) if h == 0 or before[h])
         bins.add((0, 0, [0] * size, size))
         assert int((bins.counts**2).sum()) == best
+
+
+def test_sequences_open_at_the_end_keep_their_documents():
+    rng, bins = random.Random(3), SumOfSquares(1024)
+    docs = [(i, np.full(rng.randint(20, 600), i, np.uint32)) for i in range(500)]
+    for i, ids in docs:
+        bins.add((i, 0, ids, len(ids)))
+    left_open = [[p[0] for p in s] for level in bins.open for s in level]
+    assert len(left_open) > 20
+    sequences = [[p[0] for p in s if len(p[2]) == p[3]] for s in packed(iter(docs), 1024)]
+    stayed = [s for s in left_open if any(s == t[: len(s)] for t in sequences)]
+    assert len(stayed) >= 0.9 * len(left_open)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -50,25 +51,29 @@ class SumOfSquares:
         self.open[level + size].append(sequence)
         return None
 
-    def rest(self) -> Iterator[Piece]:
-        """The pieces of all sequences still open, the fullest first."""
-        for level in reversed(self.open):
-            for sequence in level:
-                yield from sequence
+    def rest(self) -> list[list[Piece]]:
+        """All sequences still open, the fullest first."""
+        return [sequence for level in reversed(self.open) for sequence in level]
 
 
-def laid_out(pieces: Iterator[Piece], total: int, capacity: int) -> Iterator[list[Piece]]:
-    """Pieces end to end, cut into full sequences and, for the remainder, ones whose length is a power of two."""
-    sizes = [capacity] * (total // capacity) + [1 << b for b in reversed(range(capacity.bit_length())) if total % capacity >> b & 1]
-    sequence, room = [], iter(sizes)
-    left = next(room, 0)
-    for doc, start, ids, tokens in pieces:
+def closed(sequences: list[list[Piece]], capacity: int) -> Iterator[list[Piece]]:
+    """The fullest sequences, filled up with the pieces of the others, cut to fit the gaps.
+
+    As many stay as the ids can fill, so only about the sum of their gaps is moved. What is
+    left over goes end to end into sequences whose length is a power of two.
+    """
+    held = [sum(len(p[2]) for p in sequence) for sequence in sequences]
+    full, over = divmod(sum(held), capacity)
+    gaps = [(sequence, capacity - n) for sequence, n in zip(sequences[:full], held, strict=False)]
+    room = iter(gaps + [([], 1 << b) for b in reversed(range(capacity.bit_length())) if over >> b & 1])
+    sequence, left = next(room, ([], 0))
+    for doc, start, ids, tokens in chain.from_iterable(sequences[full:]):
         while len(ids):
             sequence.append((doc, start, ids[:left], tokens))
             start, ids, left = start + len(sequence[-1][2]), ids[left:], left - len(sequence[-1][2])
             if not left:
                 yield sequence
-                sequence, left = [], next(room, 0)
+                sequence, left = next(room, ([], 0))
 
 
 def packed(documents: Iterator[tuple[int, np.ndarray]], capacity: int) -> Iterator[list[Piece]]:
@@ -78,8 +83,7 @@ def packed(documents: Iterator[tuple[int, np.ndarray]], capacity: int) -> Iterat
         for start in range(0, len(ids), capacity):
             if sequence := bins.add((doc, start, ids[start : start + capacity], len(ids))):
                 yield sequence
-    rest = list(bins.rest())
-    yield from laid_out(iter(rest), sum(len(p[2]) for p in rest), capacity)
+    yield from closed(bins.rest(), capacity)
 
 
 def _pieces(text: str) -> list[bytes]:
@@ -107,9 +111,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pack all rows into sequences of at most `capacity` token ids, each document closed by `end_id`.
 
-    Documents longer than a sequence fill whole ones first. What is still open at the end of a
-    partition is laid end to end, with a remainder in sequences whose length is a power of two,
-    so nothing needs padding. Returns per piece: doc_id, start (ids of its document before it),
+    Documents longer than a sequence fill whole ones first. Of the sequences still open at the
+    end of a partition the least filled are taken apart to fill up the others, with a remainder
+    in sequences whose length is a power of two, so nothing needs padding. Returns per piece: doc_id, start (ids of its document before it),
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in the
     sequence. A NULL text is empty and gives `end_id` alone; repeated rows are packed again.
 
