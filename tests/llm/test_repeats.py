@@ -79,6 +79,16 @@ def test_substrings_equal_brute_force(spark, rows):
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == substrings_by_brute_force(rows, length)
 
 
+def test_texts_whose_digests_agree_in_part_are_no_repeats(spark):
+    # Made-up texts: in each pair the leading two bytes and the upper 48 bits of the digests are equal.
+    pairs = ["abhqjbqfyoud abowhexhaysj", "abncickayfda abkcuubsnsvv", "abcmxmhglvsn abcwotrqyujk", "abngwkvubdew aboqsppwpyyj"]
+    texts = [t for pair in pairs for t in pair.split()]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    for block_bytes in (10, 1 << 20):
+        got = {r.doc_id: r.n_removed for r in drop_repeated_substrings(docs, 12, 1, block_bytes=block_bytes).collect()}
+        assert got == {i: 12 * (i in (0, 8)) for i in range(9)}
+
+
 def test_empty_tables_null_ids_repeated_rows_and_clashing_columns(spark):
     schema = "doc_id long, text string, block string, data string, row int"
     empty = spark.createDataFrame([], schema)

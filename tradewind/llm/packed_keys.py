@@ -66,17 +66,29 @@ def sent(block: int, level: int, keys: np.ndarray, held: np.ndarray, edges: np.n
     })
 
 
-def combined(packed: DataFrame, how: Callable) -> DataFrame:
-    """Answer every block with the combination (np.add, np.minimum) of all blocks' values for its keys."""
+def in_groups(keys: np.ndarray, rest: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts the keys, and where in it each distinct one begins; with `rest`, the pairs (key, rest)."""
+    order = np.argsort(keys, kind="stable")
+    new = np.diff(keys[order]) != 0
+    if rest is not None and (~new & (np.diff(rest[order]) != 0)).any():  # so rare that other keys need no second sort
+        order = np.lexsort((rest, keys))
+        new = (np.diff(keys[order]) != 0) | (np.diff(rest[order]) != 0)
+    return order, np.flatnonzero(np.concatenate([[True], new])[: len(keys)])
+
+
+def combined(packed: DataFrame, how: Callable, rest_bits: int = 0) -> DataFrame:
+    """Answer every block with the combination (np.add, np.minimum) of all blocks' values for its keys.
+
+    With `rest_bits`, so many low bits of each value sent belong to its key.
+    """
 
     def answer(table: pa.Table) -> pa.Table:
         keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"].to_pylist()]
         held = np.concatenate([unpack(v) for v in table["held"].to_pylist()])
         ends = np.cumsum([len(k) for k in keys])[:-1]
         keys = np.concatenate(keys)
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        order, first = in_groups(keys, held & ((1 << rest_bits) - 1) if rest_bits else None)
+        held >>= rest_bits
         total = how.reduceat(held[order], first)
         held[order] = np.repeat(total, np.diff(np.append(first, len(keys))))
         return pa.table({

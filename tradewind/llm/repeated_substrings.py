@@ -2,8 +2,8 @@
 
 The suffixes that can matter are sorted as in a suffix array: splitters sampled from the
 corpus range-partition them by their leading bytes, each bucket sorts its own by (leading
-bytes, digest of the first `length` bytes), and equal neighbours are repeats. Splitters are
-whole sort keys, so equal suffixes never lie on two sides of a boundary.
+bytes, 64-bit digest of the first `length` bytes), and equal neighbours are repeats. Splitters
+hold more than the leading bytes, and equal suffixes never lie on two sides of one.
 
 Most suffixes are settled before the sort. Each window of `length` bytes has an anchor, its
 least-hashed short gram; equal windows have equal anchors, so a window whose anchor occurs
@@ -19,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tradewind.llm.packed_keys import BLOCK_BYTES, PACKED, answers, combined, even_edges, in_blocks, sent
+from tradewind.llm.packed_keys import BLOCK_BYTES, PACKED, answers, combined, even_edges, in_blocks, in_groups, sent
 from tradewind.llm.windows import BYTE_VALUES, SEGMENT, covered, least_in_windows, window_hashes
 
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+REST_BITS = 16  # of a digest, which its sort key has no room for
 SAMPLED_DOCUMENTS = 1000
 SAMPLED_SUFFIXES = 100  # of each sampled document
 
@@ -34,11 +35,12 @@ def _parts(data: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield start, whole[start : start + SEGMENT + length - 1]
 
 
-def _sort_keys(part: np.ndarray, length: int) -> np.ndarray:
-    """For each suffix with `length` bytes: its two leading bytes, then 48 bits of those bytes' digest."""
+def _sort_keys(part: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each suffix with `length` bytes: its two leading bytes, then 48 bits of those bytes' digest; and the digest's other bits."""
     lead = part[: len(part) - length + 1].astype(np.uint64) << np.uint64(56)
     lead |= part[1 : len(part) - length + 2].astype(np.uint64) << np.uint64(48)
-    return lead | (window_hashes(BYTE_VALUES[part], length) >> np.uint64(16))
+    digest = window_hashes(BYTE_VALUES[part], length)
+    return lead | (digest >> np.uint64(REST_BITS)), digest.astype(np.uint16)
 
 
 def _anchors(part: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,7 @@ def _splitters(blocks: DataFrame, buckets: int, length: int) -> np.ndarray:
             keys = [np.empty(0, np.uint64)]
             for data in batch["data"].to_pylist():
                 for _, part in _parts(data, length):
-                    found = _sort_keys(part, length)
+                    found, _ = _sort_keys(part, length)
                     keys.append(found[:: len(found) // SAMPLED_SUFFIXES + 1])
             yield pa.record_batch({"key": np.concatenate(keys).view(np.int64)})
 
@@ -86,27 +88,33 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 200, gram: int = 64,
         found = [_anchors(part, length, gram)[0] for data in table["data"].to_pylist() for _, part in _parts(data, length)]
         return sent(key[0].as_py(), 0, *np.unique(np.concatenate([nothing, *found]), return_counts=True), even_edges(n))
 
-    def candidates(table: pa.Table, told: pa.Table) -> tuple[list[tuple[int, np.ndarray]], np.ndarray]:
-        """(row, starts) of the windows whose anchor repeats, and their sort keys."""
+    def candidates(table: pa.Table, told: pa.Table) -> tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]:
+        """(row, starts) of the windows whose anchor repeats, their sort keys and the other bits of their digests."""
         parts = [(i, at, part) for i, data in enumerate(table["data"].to_pylist()) for at, part in _parts(data, length)]
         anchors = [_anchors(part, length, gram) for _, _, part in parts]
         keys, repeats = np.unique(np.concatenate([nothing, *(a for a, _ in anchors)])), answers(told, 0) > 1
-        starts, found = [], [nothing]
+        starts, found, rest = [], [nothing], [np.empty(0, np.uint16)]
         for (i, at, part), (hashes, owner) in zip(parts, anchors, strict=True):
             again = repeats[np.searchsorted(keys, hashes)]
             if again.any():
                 inside = np.flatnonzero(again[owner])
                 starts.append((i, inside + at))
-                found.append(_sort_keys(part, length)[inside])
-        return starts, np.concatenate(found)
+                for kept, all_ in zip((found, rest), _sort_keys(part, length), strict=True):
+                    kept.append(all_[inside])
+        return starts, np.concatenate(found), np.concatenate(rest)
 
     def send_suffixes(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table) -> pa.Table:
-        return sent(key[0].as_py(), 1, *np.unique(candidates(table, told)[1], return_counts=True), edges)
+        _, found, rest = candidates(table, told)
+        order, first = in_groups(found, rest)
+        counts = np.diff(np.append(first, len(found)))
+        return sent(key[0].as_py(), 1, found[order[first]], counts << REST_BITS | rest[order[first]], edges)
 
     def cut(key: tuple[pa.Scalar, ...], table: pa.Table, told: pa.Table) -> pa.Table:
-        starts, found = candidates(table, told)
-        _, at = np.unique(found, return_inverse=True)
-        again = np.split((answers(told, 1) > 1)[at], np.cumsum([len(s) for _, s in starts])[:-1])
+        starts, found, rest = candidates(table, told)
+        order, first = in_groups(found, rest)
+        repeats = np.empty(len(found), bool)
+        repeats[order] = np.repeat(answers(told, 1) > 1, np.diff(np.append(first, len(found))))
+        again = np.split(repeats, np.cumsum([len(s) for _, s in starts])[:-1])
         repeated: dict[int, list[np.ndarray]] = {}
         for (i, s), flags in zip(starts, again, strict=False):
             repeated.setdefault(i, []).append(s[flags])
@@ -127,5 +135,5 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 200, gram: int = 64,
 
     told = combined(blocks.groupBy("block").applyInArrow(send_anchors, PACKED), np.add)
     suffixes = blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(send_suffixes, PACKED)
-    told = told.unionByName(combined(suffixes, np.add))
+    told = told.unionByName(combined(suffixes, np.add, REST_BITS))
     return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(cut, schema)
