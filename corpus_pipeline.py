@@ -33,9 +33,17 @@ def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each SimHash group, the one with the least id; rows without an id all stay."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each SimHash group, one with the least id; rows without an id come last.
+
+    Ids may be missing or repeat, so every row is written down with a place of its own.
+    """
+    log = f"{scratch_path(spark, 'near_copies')}/log"
+    docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("place")).write.parquet(log)
+    rows = spark.read.parquet(log)
+    doc_id = F.col("document.doc_id")
+    keyed = rows.select(F.struct(doc_id.isNull().alias("unset"), doc_id.alias("doc_id"), "place").alias("doc_id"), F.col("document.text").alias("text"))
+    others = near_duplicates(keyed).where("doc_id.place != component_id.place").select("doc_id.place")
+    return rows.join(others, "place", "left_anti").select("document.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -31,3 +31,14 @@ def test_each_stage_takes_effect_and_leaves_other_documents_alone(spark, tmp_pat
     assert all(r.n_chars == len(r.text or "") for r in left.values())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path))
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == ids[3]
+
+
+def test_near_copies_go_by_row_where_ids_repeat_or_are_missing(spark):
+    text = " ".join(f"w{i * i % 997}" for i in range(300))
+    other = " ".join(f"other{i}" for i in range(50))
+    last = " ".join(f"last{i}" for i in range(50))
+    rows = [(1, text), (1, text), (2, text), (2, other), (None, text), (None, last), (None, last)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert kept.dtypes == docs.dtypes
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, last), (1, text), (2, other)]
