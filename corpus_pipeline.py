@@ -51,9 +51,8 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Characters that a removed string cuts in two go as well. Every row stays, also one left empty.
     """
-    kept = drop_repeated_substrings(docs, carry=docs.columns)
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
-        F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("�"), F.lit("")))
+    kept = drop_repeated_substrings(docs, carry=docs.columns, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length(text))}
     return kept.select(*(changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 

@@ -42,3 +42,12 @@ def test_near_copies_go_by_row_where_ids_repeat_or_are_missing(spark):
     kept = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert kept.dtypes == docs.dtypes
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, last), (1, text), (2, other)]
+
+
+def test_only_characters_cut_by_a_removed_string_go_with_it(spark):
+    # Made-up damaged text: U+FFFD stands in the input. The repeat begins and ends inside a character in both texts.
+    shared = "".join(f"{i:03}" for i in range(100))
+    texts = [f"a\ufffdb \u00e9{shared}\u00e9 c\ufffd", f"x \u0129{shared}\u00e3 y"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    assert got == {0: ("a\ufffdb  c\ufffd", 7), 1: ("x  y", 4)}

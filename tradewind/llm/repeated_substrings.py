@@ -43,6 +43,13 @@ def _sort_keys(part: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return lead | (digest >> np.uint64(REST_BITS)), digest.astype(np.uint16)
 
 
+def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The marked bytes and all others of the same UTF-8 characters."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    starts = starts if len(starts) and starts[0] == 0 else np.append(0, starts)
+    return np.repeat(np.logical_or.reduceat(gone, starts), np.diff(np.append(starts, len(data))))
+
+
 def _anchors(part: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the anchors in text order, and for each window start the index of its anchor."""
     grams = window_hashes(BYTE_VALUES[part], gram)
@@ -70,13 +77,15 @@ def _splitters(blocks: DataFrame, buckets: int, length: int) -> np.ndarray:
 
 
 def drop_repeated_substrings(docs: DataFrame, length: int = 200, gram: int = 64, doc_id: str = "doc_id",
-                             text: str = "text", block_bytes: int = BLOCK_BYTES, carry: list[str] | None = None) -> DataFrame:
+                             text: str = "text", block_bytes: int = BLOCK_BYTES, carry: list[str] | None = None,
+                             whole_characters: bool = False) -> DataFrame:
     """Remove each UTF-8 byte covered by a `length`-byte string that also starts anywhere else.
 
     The other start may lie in the same document and may overlap; strings never cross
     documents and are judged on the input. Returns per input row: doc_id, n_bytes, n_removed,
     n_spans (maximal removed runs), kept_sha256 and kept (the bytes left, which may begin or
     end inside a character), and with `carry` these input columns as the struct `row`.
+    With `whole_characters`, kept also lacks the other bytes of characters cut in two.
     A NULL text counts as empty; repeated rows are copies of each other.
     """
     blocks, n = in_blocks(docs, doc_id, text, block_bytes, carry)
@@ -120,12 +129,13 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 200, gram: int = 64,
             repeated.setdefault(i, []).append(s[flags])
         rows = []
         for i, data in enumerate(table["data"].to_pylist()):
-            removed = spans = 0
+            size, removed, spans = len(data), 0, 0
             if i in repeated:
                 gone = covered(np.concatenate(repeated[i]), length, len(data))
                 removed, spans = int(gone.sum()), int(np.diff(gone, prepend=False).sum() + gone[-1]) // 2
-                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            rows.append((len(data) + removed, removed, spans, hashlib.sha256(data).hexdigest(), data))
+                values = np.frombuffer(data, np.uint8)
+                data = values[~(_whole_characters(gone, values) if whole_characters else gone)].tobytes()
+            rows.append((size, removed, spans, hashlib.sha256(data).hexdigest(), data))
         size, removed, spans, digest, kept = zip(*rows, strict=True) if rows else ((),) * 5
         return pa.table({
             "doc_id": table["doc_id"], "n_bytes": pa.array(size, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
