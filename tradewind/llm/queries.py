@@ -20,10 +20,12 @@ from tradewind.llm.packing import pack_documents
 from tradewind.llm.repeated_passages import drop_repeated_passages
 from tradewind.llm.repeated_substrings import drop_repeated_substrings
 from tradewind.llm.simhash import near_duplicates
+from tradewind.llm.token_counts import count_tokens
 from tradewind.llm.toxicity import score_documents
 
 BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -86,3 +88,9 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the 13-word passages that an earlier document has."""
     return drop_repeated_passages(_documents(spark, root)).drop("kept_text")
+
+
+def token_counts(spark: SparkSession, root: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a model's context of `limit` tokens."""
+    counted = count_tokens(spark, _documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY))
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
