@@ -56,7 +56,7 @@ def frequent_words(docs: DataFrame, text: str = "text", most: int = FREQUENT) ->
     words = docs.select(F.explode(F.split(text, " ")).alias("word")).where(F.length("word").between(1, LONGEST - 1))
     sketches = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(1024)).alias("group")).agg(
         F.expr(f"approx_top_k_accumulate(word, {TRACKED})").alias("sketch"))
-    merged = sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED}), {most})").alias("top"))
+    merged = sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED}), {most})").alias("top"))
     return [r["item"] for r in merged.select(F.inline("top")).collect() if BLANK not in r["item"]]
 
 
