@@ -1,7 +1,7 @@
 """Corpus operators applied to the tables of one folder; each takes (spark, root).
 
-The folder holds `documents` (doc_id, text, ...), `labels` (doc_id, quality, toxic) and `pages`
-(page_id, url, html). Vocabulary files are read from the folder in TOKENIZER_DIR.
+The folder holds `documents` (doc_id, text, ...), `labels` (doc_id, quality, toxic), `pages`
+(page_id, url, html) and `benchmark` (item_id, text). Vocabulary files are read from the folder in TOKENIZER_DIR.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from tradewind.llm.byte_pairs import codec
 from tradewind.llm.exact_duplicates import mark_copies
 from tradewind.llm.language_model import backoff_scores
 from tradewind.llm.main_text import extract_main_text
+from tradewind.llm.manifest import audit
 from tradewind.llm.order_minhash import edit_likeness
 from tradewind.llm.packing import pack_documents
+from tradewind.llm.ranked_search import rank_documents
 from tradewind.llm.repeated_passages import drop_repeated_passages
 from tradewind.llm.repeated_substrings import drop_repeated_substrings
 from tradewind.llm.simhash import near_duplicates
@@ -94,3 +96,13 @@ def token_counts(spark: SparkSession, root: str, limit: int = 4096) -> DataFrame
     """Bytes and tokens of every document, and whether it exceeds a model's context of `limit` tokens."""
     counted = count_tokens(spark, _documents(spark, root), os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def document_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's place in the corpus manifest, and whether a partly altered copy still agrees with it."""
+    return audit(_documents(spark, root))
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return rank_documents(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"), k=50)
