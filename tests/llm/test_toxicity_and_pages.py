@@ -5,8 +5,9 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tradewind.llm import toxicity
 from tradewind.llm.main_text import extract_main_text, main_text
-from tradewind.llm.toxicity import Chain, score_documents, vocabulary
+from tradewind.llm.toxicity import Chain, fit, fit_chain, score_documents, vocabulary
 
 
 def labelled(n: int, seed: int):
@@ -40,10 +41,42 @@ def test_without_labels_nothing_is_rejected(spark):
     assert [r.rejected for r in score_documents(docs, labels, ["toxic"]).collect()] == [False, False]
 
 
-def test_later_models_use_what_earlier_ones_say():
-    rows = list(labelled(2000, 2))
-    chain = Chain(["rude", "toxic"]).fit([vocabulary(r[1].encode()) for r in rows], np.array([r[2:] for r in rows], float))
-    assert len(chain.models[0].earlier) == 0 and len(chain.models[1].earlier) == 1
+def test_later_models_learn_from_predictions_about_unseen_documents(monkeypatch):
+    rows = list(labelled(1500, 2))
+    documents, labels, fold = [vocabulary(r[1].encode()) for r in rows], np.array([r[2:] for r in rows], float), np.arange(len(rows)) % 3
+    seen = []
+
+    def spy(rows, columns, n_words, earlier, labels, **options):
+        seen.append(earlier)
+        return fit(rows, columns, n_words, earlier, labels, **options)
+
+    monkeypatch.setattr(toxicity, "fit", spy)
+    Chain(["rude", "toxic"]).fit(documents, labels, fold)
+    before = seen[-1]
+    labels[fold == 0, 0] = 1 - labels[fold == 0, 0]
+    Chain(["rude", "toxic"]).fit(documents, labels, fold)
+    assert before.shape == (len(rows), 1)
+    assert (before[fold == 0] == seen[-1][fold == 0]).all()  # a document's own label doesn't reach what is said about it
+    assert (before[fold == 1] != seen[-1][fold == 1]).any()
+
+
+def test_only_telling_words_reach_the_driver(spark, monkeypatch):
+    rows = list(labelled(2000, 3))
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], *r[2:]) for r in rows], "doc_id long, rude int, toxic int")
+    received = []
+    monkeypatch.setattr(Chain, "fit", lambda self, documents, *rest: received.extend(documents) or self)
+    fit_chain(docs, labels, ["rude", "toxic"])
+    telling = {h for word in ("damn", "well", "badword1", "badword2", "badword3") for h in vocabulary(word.encode()).tolist()}
+    found = {h for d in received for h in d.tolist()}
+    assert len(received) == 2000 and telling <= found and len(found) < 20
+
+
+def test_clashing_column_names(spark):
+    docs = spark.createDataFrame([(1, "a", True, 2.0, "x")], "doc_id long, text string, rejected boolean, chances double, document string")
+    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    [row] = score_documents(docs, labels, ["toxic"]).collect()
+    assert row.document.rejected and row.document.chances == 2.0 and not row.rejected
 
 
 PROSE = "The cat sat on the mat and it was not for the dog to say that this is the end of a day."

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.session import checkpoint_root
+from tradewind.session import checkpoint_root, scratch_path
 
 
 def kept(df: DataFrame) -> DataFrame:
@@ -14,12 +14,11 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-MOST_BROADCAST = 200_000  # rows of ids and digests, some 20 MB
-
-
-def few_or_all(df: DataFrame) -> DataFrame:
-    """A kept table of ids to join with whole documents: broadcast if it is small, so that the texts stay where they are."""
-    return F.broadcast(df) if df.count() <= MOST_BROADCAST else df
+def measured(df: DataFrame) -> DataFrame:
+    """The rows, written as a table in the shared folder: Spark knows its size, and chooses by it how to join."""
+    path = scratch_path(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import few_or_all, kept
+from tradewind.llm.components import kept, measured
 
 KMER = 5  # words
 TUPLE = 2  # k-mers per bin
@@ -125,7 +125,7 @@ def edit_likeness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(doc_id), F.lit(-(2**63))).cast("long").alias("id"),
                         F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Where ids are dense the document before an id is id + 1; only the exceptions are looked up.
-    gaps = few_or_all(kept(followers(plain.select("id")).where("before <= id or before - 1 != id")))
+    gaps = measured(followers(plain.select("id")).where("before <= id or before - 1 != id"))
     following = plain.join(gaps, "id", "left").select(F.expr("coalesce(before, id + 1)").alias("id"),
                                                       F.struct(F.col("text"), signature(F.col("text")).alias("print")).alias("next"))
     if not plain.groupBy("id").count().where("count > 1").isEmpty():

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.llm.components import kept
 from tradewind.llm.windows import IS_SIGN, words
 
 SAMPLE_ROWS = 20_000  # labelled documents that a chain is fitted on at most
@@ -41,11 +42,17 @@ def log_odds(p: np.ndarray) -> np.ndarray:
     return np.log(p / (1 - p))
 
 
+def _is_telling(seen, hits, share):
+    """Whether words that `seen` documents have, `hits` of them labelled, differ from a label's share among all."""
+    off = hits - seen * share
+    return off * off > LEAST_DEVIATIONS**2 * share * (1 - share) * seen
+
+
 def telling(rows: np.ndarray, columns: np.ndarray, n_words: int, labels: np.ndarray) -> np.ndarray:
     """Words whose share of labelled documents is at least LEAST_DEVIATIONS from the share among all."""
     share = labels.mean() if len(labels) else 0.0
     seen, hits = np.bincount(columns, minlength=n_words), np.bincount(columns, labels[rows], minlength=n_words)
-    return np.flatnonzero(np.abs(hits - seen * share) > LEAST_DEVIATIONS * np.sqrt(seen * share * (1 - share)))
+    return np.flatnonzero(_is_telling(seen, hits, share))
 
 
 def fit(rows: np.ndarray, columns: np.ndarray, n_words: int, earlier: np.ndarray, labels: np.ndarray,
@@ -95,12 +102,12 @@ class Chain:
         score = np.bincount(rows, model.words[columns], minlength=len(earlier)) + earlier @ model.earlier + model.constant
         return 1 / (1 + np.exp(-score.clip(-30, 30)))
 
-    def fit(self, documents: list[np.ndarray], labels: np.ndarray) -> Chain:
-        """documents: their vocabularies; labels: 0 or 1 per document and category."""
+    def fit(self, documents: list[np.ndarray], labels: np.ndarray, fold: np.ndarray) -> Chain:
+        """documents: their vocabularies; labels: 0 or 1 per document and category; fold: each document's, from 0."""
         seen, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *documents]), return_counts=True)
         self.known = seen[counts >= LEAST_DOCUMENTS]
         rows, columns = self._columns(documents)
-        earlier, fold = np.empty((len(documents), 0)), np.arange(len(documents)) % self.folds
+        earlier = np.empty((len(documents), 0))
         for i in range(len(self.categories)):
             self.models.append(fit(rows, columns, len(self.known), earlier, labels[:, i]))
             if i + 1 == len(self.categories):
@@ -124,25 +131,58 @@ class Chain:
         return chances
 
 
+def _telling_words(sample: DataFrame, n_labels: int, folds: int) -> np.ndarray:
+    """Hashes of the words that tell a category in the whole sample, or in what is left of it without one fold.
+
+    These are all the words that any model of a chain gives a weight to. Spark counts them.
+    """
+    groups = [F.lit(True), *(F.col("fold") != f for f in range(folds))]
+    labels = [F.col("labels")[i] for i in range(n_labels)]
+
+    def sums() -> list:
+        return [F.sum(F.when(g, v).otherwise(0)).alias(f"{'seen' if i == 0 else 'hits'}_{j}_{i}")
+                for j, g in enumerate(groups) for i, v in enumerate([F.lit(1), *labels])]
+
+    totals = sample.agg(*sums()).first()
+    by_word = sample.select("fold", "labels", F.explode("words").alias("word")).groupBy("word").agg(*sums())
+    tells = F.lit(False)
+    for j in range(len(groups)):
+        for i in range(1, n_labels + 1):
+            share = (totals[f"hits_{j}_{i}"] or 0) / max(totals[f"seen_{j}_0"] or 0, 1)
+            tells |= _is_telling(F.col(f"seen_{j}_0"), F.col(f"hits_{j}_{i}"), share)
+    found = by_word.where((F.col("seen_0_0") >= LEAST_DOCUMENTS) & tells).select("word").toPandas()
+    return np.sort(found["word"].to_numpy(np.int64))
+
+
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_rows: int = SAMPLE_ROWS,
               doc_id: str = "doc_id", text: str = "text") -> Chain:
     """Fit a chain on at most `sample_rows` labelled documents, chosen by a hash of their id.
 
-    Rows with a NULL id or label are not used. Only the sample's word hashes reach the driver.
+    Rows with a NULL id or label are not used. Only the words that tell a category reach the driver.
     """
+    chain = Chain(categories)
     wanted = (labels.select(F.col(doc_id).alias("id"), *(F.col(c).cast("int").alias(f"label_{i}") for i, c in enumerate(categories)))
-              .dropna().orderBy(F.xxhash64("id"), "id").limit(sample_rows))
-    names = [f"label_{i}" for i in range(len(categories))]
+              .dropna().orderBy(F.xxhash64("id"), "id").limit(sample_rows)
+              .select("id", F.array(*(f"label_{i}" for i in range(len(categories)))).alias("labels")))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [vocabulary(t or b"").tobytes() for t in batch["data"].to_pylist()]
-            yield pa.record_batch([pa.array(found, pa.binary()), *(batch[n] for n in ["id", *names])], ["words", "id", *names])
+            found = [vocabulary(t or b"").view(np.int64) for t in batch["data"].to_pylist()]
+            yield pa.record_batch([batch["id"], batch["labels"], batch["fold"], pa.array(found, pa.list_(pa.int64()))], ["id", "labels", "fold", "words"])
+
+    sample = kept(docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("data")).join(F.broadcast(wanted), "id")
+                  .select("id", "labels", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(chain.folds)).alias("fold"), "data")
+                  .mapInArrow(read, "id long, labels array<int>, fold long, words array<long>"))
+    known = _telling_words(sample, len(categories), chain.folds)
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.intersect1d(w.values.to_numpy(), known).tobytes() for w in batch["words"]]
+            yield pa.record_batch([batch["id"], batch["labels"], batch["fold"], pa.array(found, pa.binary())], ["id", "labels", "fold", "words"])
 
-    sample = (docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("data")).join(F.broadcast(wanted), "id")
-              .select("id", "data", *names)
-              .mapInArrow(read, ", ".join(["words binary", "id long", *(f"{n} int" for n in names)])).toPandas().sort_values("id"))
-    return Chain(categories).fit([np.frombuffer(w, np.uint64) for w in sample["words"]], sample[names].to_numpy(float))
+    rows = sample.mapInArrow(reduce, "id long, labels array<int>, fold long, words binary").toPandas().sort_values(["id", "words"])
+    labels_of = np.array(rows["labels"].tolist(), float).reshape(len(rows), len(categories))
+    return chain.fit([np.sort(np.frombuffer(w, np.uint64)) for w in rows["words"]], labels_of, rows["fold"].to_numpy(np.int64))
 
 
 def probabilities(chain: Chain, text: Column) -> Column:
@@ -158,11 +198,11 @@ def probabilities(chain: Chain, text: Column) -> Column:
 
 def score_documents(docs: DataFrame, labels: DataFrame, categories: list[str], threshold: float = 0.5,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """All input rows and columns, with `chances` (per category) and `rejected`: the last category is likely.
+    """Per input row: document (the row as a struct), doc_id, chances (per category) and rejected.
 
     `rejected` holds where the probability of the last category of the chain reaches `threshold`.
     Without usable labels nothing is rejected.
     """
     chain = fit_chain(docs, labels, categories, doc_id=doc_id, text=text)
-    chances = probabilities(chain, F.col(text))
-    return docs.select("*", chances.alias("chances")).withColumn("rejected", F.element_at("chances", -1) >= threshold)
+    scored = docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("doc_id"), probabilities(chain, F.col(text)).alias("chances"))
+    return scored.withColumn("rejected", F.element_at("chances", -1) >= threshold)
