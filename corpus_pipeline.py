@@ -24,7 +24,7 @@ from tradewind.session import scratch_path
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the classifier chain, fitted on `labels`, does not reject as toxic."""
     labels = spark.read.parquet(f"{root}/labels.parquet")
-    return score_documents(docs, labels, ["quality", "toxic"]).where("not rejected").select(*docs.columns)
+    return score_documents(docs, labels, ["quality", "toxic"]).where("not rejected").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
