@@ -1,6 +1,7 @@
 """Held-out accuracy of the classifier chain, and page texts against what the pages were built from."""
 
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -107,6 +108,38 @@ def test_pages_that_leave_out_the_end_of_the_head():
     assert main_text(f"{start}<p>{PROSE}") == PROSE
 
 
+def test_graphics_without_content_end_where_they_begin():
+    assert main_text(page(f"<article><svg class='i'/><p>{PROSE}</p><math/><p>After.</p><svg><path d='M0'/><text>x</text></svg></article>")) == f"{PROSE}\nAfter."
+
+
+def test_wrappers_named_like_a_menu_keep_the_article():
+    article = f"<article><p>{PROSE}</p><div class='related'><p>{PROSE} x</p></div></article>"
+    rest = f"<div class='comments'><p>{PROSE} y</p></div>"
+    for wrapper in ("class='page with-sidebar nav'", "id='search-page'"):
+        assert main_text(page(f"<div {wrapper}><div class='menu'>Home</div>{article}{rest}</div>{rest}")) == PROSE
+        assert main_text(page(f"<div {wrapper}><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>{rest}")) == f"Title\n{PROSE}\n{PROSE}"
+
+
+def test_prose_in_other_languages():
+    prose = "Кот сидел на окне и долго смотрел, как во дворе медленно падает первый снег этой зимы."  # made up
+    links = "".join(f"<li><a href='/{i}'>Раздел сайта номер {i}</a></li>" for i in range(9))
+    assert main_text(page(f"<ul>{links}</ul><h1>Кот</h1><div>{prose}</div><div>{prose}</div><ul>{links}</ul>")) == f"Кот\n{prose}\n{prose}"
+
+
+def test_malformed_pages_take_linear_time():
+    start = time.process_time()
+    for unit in ("<a ", "<a b=\"", "<!", "<a b='>", "<div class=ad>", "<svg", "<p class=ad>x"):
+        main_text(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - start < 20
+    start = time.process_time()
+    assert main_text("<a " * 333_333).startswith("<a <a")
+    assert time.process_time() - start < 1
+
+
+def test_quotes_that_never_end():
+    assert main_text(page(f"<article><p title=\"x>{PROSE}</p><p>It's {PROSE}</p></article>")) == f"{PROSE}\nIt's {PROSE}"
+
+
 def test_odd_pages(spark):
     pages = [None, "", "<", "<p", "<!-- open", "<script>never closed", "&nbsp;", "</div></p>", "<p>" * 2000 + "deep"]
     df = spark.createDataFrame([(p,) for p in pages], "html string")
