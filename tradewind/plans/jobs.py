@@ -20,7 +20,7 @@ from tradewind.operators import analytics, catalog, documents, integrity, load,
 from tradewind.plans.warehouse import TABLES, Warehouse, read_warehouse, write_table, write_warehouse
 from tradewind.session import scratch_path, utc_job
 from tradewind.sources import layout, relational, snapshots
-from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_raw
+from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_csv_export, read_documents, read_raw
 from tradewind.streaming import orders as orders_stream
 from tradewind.streaming import reviews as reviews_stream
 from tradewind.streaming import sales as sales_stream
@@ -99,6 +99,24 @@ def load_reviews(spark: SparkSession, root: str, path: str | None = None, as_of=
     return _load(spark, root, "reviews", path, as_of)
 
 
+@utc_job
+def quarantine_unreadable_records(spark: SparkSession, root: str, path: str | None = None,
+                                  csv: tuple[str, ...] = ("order_items", "order_payments"),
+                                  json: tuple[str, ...] = ("catalog_docs",)) -> DataFrame:
+    """Load exports from CSV and JSON files; records that can't be read go to quarantine and are listed.
+
+    ``root`` holds ``<export>.csv`` and ``<collection>.json``. The readable rows of each and the
+    quarantine (with file, text and reason) are published together under ``path``.
+    """
+    read = {name: read_csv_export(spark, f"{root}/{name}.csv", name) for name in csv}
+    for name in json:
+        read[name] = read_documents(spark, f"{root}/{name}.json", name, ("attributes",) if name == "catalog_docs" else ())
+    tables = {name: good for name, (good, _) in read.items()}
+    tables["_quarantine"] = reduce(DataFrame.unionByName, [bad for _, bad in read.values()])
+    written = snapshots.publish_tables(spark, tables, path or scratch_path(spark, "records"))
+    return written["_quarantine"].select("source", "record_id", "reason")
+
+
 # ---------------------------------------------------------------- analytics
 
 

@@ -153,6 +153,8 @@ def rejected_rows(raw: RawTables, source: str, checked: DataFrame | None = None,
     from tradewind.functions import pad_zip
 
     rows, parts = raw[source], []
+    if (broken := getattr(raw, "unreadable", lambda _: None)(source)) is not None:
+        parts.append(_rejected(source, broken.select("reason", F.col("record_id").try_cast("long").alias("src_line")), F.col("reason")))
     if source == "geolocation":
         usable = F.coalesce(~(F.isnan("geolocation_lat") | F.isnan("geolocation_lng")), F.lit(False))
         parts.append(_rejected(source, rows.where(~usable), "invalid"))

@@ -8,9 +8,10 @@ readers are lazy; filters and projections of the jobs reach the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tradewind.sources.records import csv_records, json_records
+
 S, L, D, I = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType()
 MONEY = T.DecimalType(10, 2)
 TS = T.TimestampType()
@@ -80,54 +81,44 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_export(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
-    """Read one headered CSV export as text, then cast each declared column by name.
+# Exports whose texts hold line breaks. The files of all others can be split over many tasks.
+MULTILINE_EXPORTS = {"order_reviews"}
 
-    Every field is read as a string first so zip prefixes keep their leading zeros; only
-    empty fields become NULL (the text ``NA`` is kept). ``multiline`` keeps line breaks inside
-    quotes (review comments) at the cost of unsplittable files; switch it off for large files
-    known to have none. Files of one export whose headers differ are an error.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multiline)
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .option("nullValue", "")
-        .csv(path)
-    )
-    present = set(raw.columns)
-    cols = []
-    for field in RAW_SCHEMAS[name].fields:
-        if field.name in present:
-            cols.append(F.col(f"`{field.name}`").cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
-
-
-def read_documents(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Scan a document collection exported as JSON lines, with the collection's schema."""
-    return spark.read.schema(RAW_SCHEMAS[name]).json(path)
+
+def read_csv_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """(readable, unreadable) records of one export in headered CSV files, with its declared types."""
+    return csv_records(spark, path, RAW_SCHEMAS[name], name, name in MULTILINE_EXPORTS)
+
+
+def read_documents(spark: SparkSession, path: str, name: str, objects: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """(readable, unreadable) documents of a collection exported as JSON lines, with its declared types."""
+    return json_records(spark, path, RAW_SCHEMAS[name], name, "_id", objects)
 
 
 class RawTables:
     """Lazy access to every export under one folder: ``raw["shop_orders"]``.
 
-    ``file_format`` is parquet (``<name>.parquet``) or csv (``<name>.csv``).
+    ``file_format`` is parquet (``<name>.parquet``) or csv (``<name>.csv``). Of CSV files, only
+    the readable records are taken; ``unreadable`` has the others.
     """
 
     def __init__(self, spark: SparkSession, root: str, file_format: str = "parquet"):
         self.spark = spark
         self.root = root
         self.file_format = file_format
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, tuple[DataFrame, DataFrame | None]] = {}
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _read(self, name: str) -> tuple[DataFrame, DataFrame | None]:
         if name not in self._cache:
             if self.file_format == "csv":
                 self._cache[name] = read_csv_export(self.spark, f"{self.root.rstrip('/')}/{name}.csv", name)
             else:
-                self._cache[name] = read_raw(self.spark, self.root, name)
+                self._cache[name] = read_raw(self.spark, self.root, name), None
         return self._cache[name]
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._read(name)[0]
+
+    def unreadable(self, name: str) -> DataFrame | None:
+        """Records of the export that can't be read, or None for formats that have none."""
+        return self._read(name)[1]
