@@ -18,10 +18,13 @@ ORDER_COLUMNS = [
     "order_id", "customer_id", "order_status", "purchase_timestamp", "approved_at",
     "delivered_carrier_date", "delivered_customer_date", "estimated_delivery_date", "update_at",
 ]
+ORDER_VALUES = ["customer_id", "order_status", *ORDER_TIME_COLUMNS]
+ORDERS_SCHEMA = ", ".join(
+    f"{c} {'string' if c in ('order_id', 'customer_id', 'order_status') else 'timestamp'}" for c in ORDER_COLUMNS)
 
 
-def orders_insert_ignore(stored: DataFrame, batch: DataFrame, customers: DataFrame) -> DataFrame:
-    """Stored orders unchanged, plus each new order's first batch row that passes the load checks."""
+def new_orders(stored: DataFrame, batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """The orders of a batch that are not stored yet: each one's first row that passes the load checks."""
     known = customers.select("customer_id").distinct()
     parsed = [parse_utc_timestamp(raw).alias(name) for name, raw in ORDER_TIME_COLUMNS.items()]
     candidates = (
@@ -30,12 +33,16 @@ def orders_insert_ignore(stored: DataFrame, batch: DataFrame, customers: DataFra
         .where(F.col("purchase_timestamp").isNotNull())
     )
     first = load.first_rows(candidates, ["order_id"])
-    fresh = load.orders_shape(first.join(stored.select("order_id"), "order_id", "left_anti"))
-    return stored.select(*ORDER_COLUMNS).unionByName(fresh.select(*ORDER_COLUMNS))
+    return load.orders_shape(first.join(stored.select("order_id"), "order_id", "left_anti")).select(*ORDER_COLUMNS)
 
 
-def orders_status_upsert(target: DataFrame, shop_orders: DataFrame, as_of=load.DEFAULT_AS_OF) -> DataFrame:
-    """Apply each order's latest re-exported version (not its first row) and touch ``update_at``."""
+def orders_insert_ignore(stored: DataFrame, batch: DataFrame, customers: DataFrame) -> DataFrame:
+    """Stored orders unchanged, plus the new ones of a batch."""
+    return stored.select(*ORDER_COLUMNS).unionByName(new_orders(stored, batch, customers))
+
+
+def order_changes(shop_orders: DataFrame) -> DataFrame:
+    """(order_id, c): the latest version of every order that was exported again after its first row."""
     firsts = shop_orders.groupBy("order_id").agg(F.min("src_line").alias("_first"))
     parsed = [parse_utc_timestamp(raw).alias(name) for name, raw in ORDER_TIME_COLUMNS.items()]
     changes = (
@@ -44,20 +51,28 @@ def orders_status_upsert(target: DataFrame, shop_orders: DataFrame, as_of=load.D
         .select("order_id", "customer_id", "order_status", "exported_at", "src_line", *parsed)
         .where(F.col("purchase_timestamp").isNotNull())
     )
-    value_cols = ["customer_id", "order_status", *ORDER_TIME_COLUMNS.keys()]
-    latest = changes.groupBy("order_id").agg(
-        F.max_by(F.struct(*value_cols), F.struct("exported_at", "src_line")).alias("c")
+    return changes.groupBy("order_id").agg(
+        F.max_by(F.struct(*ORDER_VALUES), F.struct("exported_at", "src_line")).alias("c")
     )
+
+
+def apply_order_changes(target: DataFrame, latest: DataFrame, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """The orders with their latest versions' values, and ``update_at`` touched where there is one."""
     joined = target.join(latest, "order_id", "left")
     hit = F.col("c").isNotNull()
     cols = [F.col("order_id")]
-    for c in value_cols:
+    for c in ORDER_VALUES:
         new = F.substring("c.order_status", 1, 30) if c == "order_status" else F.col(f"c.{c}")
         cols.append(F.when(hit, new).otherwise(F.col(c)).alias(c))
     cols.append(F.when(hit, as_of_literal(as_of)).otherwise(F.col("update_at")).alias("update_at"))
     return joined.select(*cols)
 
 
+def orders_status_upsert(target: DataFrame, shop_orders: DataFrame, as_of=load.DEFAULT_AS_OF) -> DataFrame:
+    """Apply each order's latest re-exported version (not its first row) and touch ``update_at``."""
+    return apply_order_changes(target, order_changes(shop_orders), as_of)
+
+
 def delete_orders_cascade(tables: dict[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
     """Remove orders with their lines and payments; clear the order link of their reviews."""
     keys = doomed.select("order_id").distinct()

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import functions as F
 
 from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search, sync
 from tradewind.plans.warehouse import TABLES, Warehouse, read_warehouse, write_table, write_warehouse
-from tradewind.session import scratch_path, utc_job
-from tradewind.sources import layout, relational, snapshots
+from tradewind.session import checkpointed, scratch_path, utc_job
+from tradewind.sources import layout, parts, relational, snapshots
 from tradewind.sources.raw import COLLECTIONS, RELATIONAL_EXPORTS, RawTables, read_csv_export, read_documents, read_raw
 from tradewind.streaming import orders as orders_stream
 from tradewind.streaming import reviews as reviews_stream
@@ -694,27 +695,87 @@ def partition_pruned_year_count(spark: SparkSession, root: str,
 # ---------------------------------------------------------------- changes
 
 
+def _stored_orders(spark: SparkSession, path: str) -> DataFrame:
+    return parts.read_parts(spark, path, mutations.ORDERS_SCHEMA)
+
+
+def _change_orders(spark: SparkSession, path: str, changes: DataFrame, change: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change(stored, changes)`` to the buckets that hold a changed order, and return all orders."""
+    changes = checkpointed(changes)
+    buckets = parts.touched(changes, parts.bucket("order_id"))
+    if buckets:
+        stored = parts.read_parts(spark, path, mutations.ORDERS_SCHEMA, buckets)
+        parts.publish_parts(change(stored, changes), path, parts.bucket("order_id"))
+    return _stored_orders(spark, path)
+
+
 @utc_job
 def orders_insert_ignore(spark: SparkSession, root: str,
-                         cut: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC)) -> DataFrame:
-    """Append the orders exported from 2018 on to those stored before, skipping stored ids."""
-    raw = RawTables(spark, root)
+                         cut: dt.datetime = dt.datetime(2018, 1, 1, tzinfo=UTC), path: str | None = None) -> DataFrame:
+    """Append the orders exported from ``cut`` on to those stored before, skipping stored ids.
+
+    ``path`` is a lasting orders table in hash buckets, of which only those with new orders are
+    written; an empty one is first filled with the orders exported before.
+    """
+    raw, path = RawTables(spark, root), path or scratch_path(spark, "orders_insert_ignore")
     shop = raw["shop_orders"]
-    path = scratch_path(spark, "orders_insert_ignore")
-    early = shop.where(F.col("exported_at") < F.lit(cut))
-    stored = snapshots.publish_table(spark, load.load_orders(early, raw["customers"]), path, ["order_id"])
+    if snapshots.published_version(spark, path) is None:
+        early = load.load_orders(shop.where(F.col("exported_at") < F.lit(cut)), raw["customers"]).select(*mutations.ORDER_COLUMNS)
+        parts.publish_parts(early, path, parts.bucket("order_id"))
     batch = shop.where(F.col("exported_at") >= F.lit(cut))
-    result = mutations.orders_insert_ignore(stored, batch, raw["customers"])
-    return snapshots.publish_table(spark, result, path, ["order_id"])
+    fresh = mutations.new_orders(_stored_orders(spark, path), batch, raw["customers"])
+    return _change_orders(spark, path, fresh, DataFrame.unionByName)
 
 
 @utc_job
-def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
-    """Apply re-exported order versions to the loaded orders and touch update_at."""
-    raw = RawTables(spark, root)
-    target = _wh(spark, root).orders
-    result = mutations.orders_status_upsert(target, raw["shop_orders"], as_of)
-    return snapshots.publish_table(spark, result, scratch_path(spark, "orders_upsert"), ["order_id"])
+def orders_status_upsert(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF, path: str | None = None) -> DataFrame:
+    """Apply re-exported order versions to the loaded orders and touch update_at.
+
+    ``path`` is a lasting orders table in hash buckets, of which only those with changed orders
+    are written; an empty one is first loaded.
+    """
+    raw, path = RawTables(spark, root), path or scratch_path(spark, "orders_upsert")
+    if snapshots.published_version(spark, path) is None:
+        parts.publish_parts(_wh(spark, root).orders.select(*mutations.ORDER_COLUMNS), path, parts.bucket("order_id"))
+    latest = mutations.order_changes(raw["shop_orders"]).join(_stored_orders(spark, path), "order_id", "left_semi")
+    return _change_orders(spark, path, latest, lambda stored, changes: mutations.apply_order_changes(stored, changes, as_of))
+
+
+SALES_SCHEMA = "category_name string, month timestamp, total_orders bigint, total_revenue decimal(20,2), total_freight decimal(20,2)"
+
+
+@utc_job
+def refresh_changed_months(spark: SparkSession, root: str, cut: dt.datetime = dt.datetime(2018, 10, 1, tzinfo=UTC),
+                           path: str | None = None) -> DataFrame:
+    """Add the orders exported from ``cut`` on, and compute the monthly sales of their purchase months anew.
+
+    ``path`` holds the orders and the sales by category, which are first built from the orders
+    exported before. ``refreshed`` marks the months that were computed in this run; the files of
+    all others are those stored before. The orders are published last, so that a run that was
+    stopped finds the same months again.
+    """
+    raw, base = RawTables(spark, root), path or scratch_path(spark, "sales_by_month")
+    orders_path, sales_path, wh = f"{base}/orders", f"{base}/sales", _wh(spark, root)
+    shop, month = raw["shop_orders"], F.date_format("month", "yyyy-MM")
+
+    def publish_sales(orders: DataFrame) -> None:
+        parts.publish_parts(analytics.sales_by_category_monthly(orders, wh.order_lines_unmatched, wh.products), sales_path, month)
+
+    if snapshots.published_version(spark, orders_path) is None:
+        early = load.load_orders(shop.where(F.col("exported_at") < F.lit(cut)), raw["customers"]).select(*mutations.ORDER_COLUMNS)
+        parts.publish_parts(early, orders_path, parts.bucket("order_id"))
+    stored = _stored_orders(spark, orders_path)
+    if snapshots.published_version(spark, sales_path) is None:
+        publish_sales(stored)
+
+    fresh = checkpointed(mutations.new_orders(stored, shop.where(F.col("exported_at") >= F.lit(cut)), raw["customers"]))
+    purchased = F.date_trunc("month", "purchase_timestamp")
+    changed = checkpointed(fresh.select(purchased.alias("month")).distinct())
+    if not changed.isEmpty():
+        publish_sales(stored.unionByName(fresh).join(changed, purchased == F.col("month"), "left_semi"))
+        _change_orders(spark, orders_path, fresh, DataFrame.unionByName)
+    flagged = parts.read_parts(spark, sales_path, SALES_SCHEMA).join(changed.withColumn("refreshed", F.lit(True)), "month", "left")
+    return flagged.select("category_name", "month", "total_orders", "total_revenue", "total_freight", F.coalesce("refreshed", F.lit(False)).alias("refreshed"))
 
 
 @utc_job
@@ -722,12 +783,11 @@ def delete_orders_cascade(spark: SparkSession, root: str,
                           before: dt.datetime = dt.datetime(2016, 1, 1, tzinfo=UTC),
                           from_on: dt.datetime = dt.datetime(2019, 1, 1, tzinfo=UTC)) -> DataFrame:
     """Delete out-of-range orders with their lines and payments; clear their reviews' link."""
-    wh = _wh(spark, root)
-    old = {name: wh[name] for name in ["orders", "order_items", "order_payments", "reviews"]}
+    wh, path = _wh(spark, root), scratch_path(spark, "orders_cascade")
+    old = snapshots.publish_tables(spark, {name: wh[name] for name in ["orders", "order_items", "order_payments", "reviews"]}, path)
     ts = F.col("purchase_timestamp")
-    doomed = wh.orders.where((ts < F.lit(before)) | (ts >= F.lit(from_on))).select("order_id")
-    new = mutations.delete_orders_cascade(old, doomed)
-    written = snapshots.publish_tables(spark, new, scratch_path(spark, "orders_cascade"))
+    doomed = old["orders"].where((ts < F.lit(before)) | (ts >= F.lit(from_on))).select("order_id")
+    written = snapshots.publish_tables(spark, mutations.delete_orders_cascade(old, doomed), path)
     zero = F.lit(0).cast("bigint")
 
     def part(df: DataFrame, name: str, column: str) -> DataFrame:
@@ -735,11 +795,11 @@ def delete_orders_cascade(spark: SparkSession, root: str,
         counts[column] = F.count(F.lit(1))
         return df.agg(*[v.alias(k) for k, v in counts.items()]).select(F.lit(name).alias("table_name"), *counts)
 
-    parts = [part(old["reviews"].join(doomed, "order_id", "left_semi"), "reviews", "rows_nulled")]
+    counts = [part(old["reviews"].join(doomed, "order_id", "left_semi"), "reviews", "rows_nulled")]
     for name in old:
-        parts += [part(old[name], name, "rows_before"), part(written[name], name, "rows_after")]
-    out = parts[0]
-    for p in parts[1:]:
+        counts += [part(old[name], name, "rows_before"), part(written[name], name, "rows_after")]
+    out = counts[0]
+    for p in counts[1:]:
         out = out.unionByName(p)
     return out.groupBy("table_name").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ["rows_before", "rows_after", "rows_nulled"]]

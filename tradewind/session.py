@@ -11,7 +11,7 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LOCAL_CONF = {
     "spark.ui.enabled": "false",
@@ -59,6 +59,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows as written to the shared checkpoint folder, so that later steps don't compute them again."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 # Session settings every job relies on.
 JOB_CONF = {
     # Exports record instants in UTC, and month, quarter and year boundaries are UTC

@@ -12,6 +12,8 @@ disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,11 +60,19 @@ def version_path(path: str, version: int, table: str | None = None) -> str:
     return f"{base}/{table}" if table else base
 
 
-def publish(spark: SparkSession, path: str, version: int) -> None:
-    """Make ``version`` the one readers see by creating its marker."""
+def publish(spark: SparkSession, path: str, version: int, content: str = "") -> None:
+    """Make ``version`` the one readers see by creating its marker, which appears with all its ``content``."""
     fs, p = _fs(spark, f"{path}/_published/{version}")
     fs.mkdirs(p.getParent())
-    fs.create(p, False).close()
+    if not content:
+        fs.create(p, False).close()
+        return
+    written = _fs(spark, f"{path}/_published/_{version}-{uuid.uuid4().hex[:12]}")[1]
+    out = fs.create(written, False)
+    out.write(bytearray(content.encode()))
+    out.close()
+    if fs.exists(p) or not fs.rename(written, p):
+        raise FileExistsError(f"version {version} of {path} was published by another run")
 
 
 def read_published(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
