@@ -132,3 +132,34 @@ def test_files_of_a_clustered_copy_are_sorted(spark, sf001):
     for rows in files.values():
         keys = [key for _, key in sorted(rows)]
         assert keys == sorted(keys)
+
+
+def rows_read(df) -> int:
+    """Rows that the scan of a query without a shuffle hands on."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_looking_up_an_id_skips_row_groups(spark, orders):
+    ids = sorted(r.order_id for r in orders.select("order_id").collect())
+    read = {}
+    for name, options in (("with", layout.lookup_options(["order_id", "customer_id"])), ("without", {})):
+        path = scratch_path(spark, f"lookup-{name}")
+        # Small files have dictionaries of all their ids, which would tell as much as the filters.
+        orders.repartition(8).write.option("parquet.enable.dictionary", "false").options(**options).parquet(path)
+        found = spark.read.parquet(path).where(F.col("order_id") == ids[len(ids) // 2])
+        assert found.count() == 1
+        read[name] = rows_read(found)
+    assert read["without"] == len(ids) and read["with"] <= read["without"] / 4
+
+
+def test_readers_of_an_analyzed_table_see_its_row_count(spark, orders):
+    for number in range(2):
+        source = scratch_path(spark, "analyzed-src")
+        orders.limit(100 + number).write.parquet(source)
+        layout.compact_and_analyze(spark, source, scratch_path(spark, "analyzed"), table_name="orders_for_reports")
+        spark.conf.set("spark.sql.cbo.enabled", "true")
+        plan = spark.sql("EXPLAIN COST SELECT * FROM orders_for_reports").first()[0]
+        spark.conf.unset("spark.sql.cbo.enabled")
+        assert f"rowCount={100 + number}" in plan and spark.table("orders_for_reports").count() == 100 + number

@@ -3,6 +3,7 @@
 import pytest
 
 from tradewind.plans import jobs
+from tradewind.plans.warehouse import TABLES, Warehouse
 
 READ_ONLY = [
     "sales_by_category_monthly", "approx_sales_by_category_monthly", "customer_orders_paid", "order_detail",
@@ -16,9 +17,8 @@ READ_ONLY = [
     "fuzzy_search_threshold", "substring_search", "text_search", "review_message_search", "table_row_counts",
     "column_info", "null_counts", "approx_numeric_summary", "orders_by_month_of_year", "orders_by_year",
     "top_states", "join_cardinality", "check_unique_keys", "check_required_columns", "check_domains",
-    "check_foreign_keys", "load_rejects_report", "load_geolocations", "load_categories", "load_customers",
-    "load_sellers", "load_products", "load_product_details", "load_orders", "load_order_items",
-    "load_order_payments", "load_reviews",
+    "check_foreign_keys", "load_rejects_report", "customer_cohort_retention", "sellers_near_customers",
+    "products_bought_together",
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -30,6 +30,13 @@ def test_plan_shape(spark, sf0001, name):
         assert op not in plan, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("name", TABLES)
+def test_load_plan_shape(spark, sf0001, name):
+    plan = Warehouse.from_raw(spark, sf0001)[name]._jdf.queryExecution().executedPlan().toString()
+    assert not [op for op in FORBIDDEN if op in plan]
+    assert "Scan parquet" in plan and "Exchange" in plan
+
+
 def test_narrow_scans(spark, sf0001):
     plan = jobs.catalog_find_equal(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "description" not in plan and "images" not in plan

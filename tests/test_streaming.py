@@ -7,6 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from tradewind.functions import parse_utc_timestamp
 from tradewind.operators import analytics
 from tradewind.operators.documents import product_review_stats, recommendation_levels
 from tradewind.plans import jobs
@@ -139,6 +140,12 @@ def test_review_stats_stream_equals_batch(spark, root):
     assert same(got, want)
 
 
+def known_rows(spark, root) -> int:
+    """Exported order rows with a known customer and a valid purchase time."""
+    orders = read_raw(spark, root, "shop_orders").join(read_raw(spark, root, "customers").select("customer_id").distinct(), "customer_id")
+    return orders.where(parse_utc_timestamp("order_purchase_timestamp").isNotNull()).count()
+
+
 def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
     src = tempfile.mkdtemp(prefix="tw-new-")
     parts = split_export(os.path.join(root, "shop_orders.parquet"), 2, 5)
@@ -147,7 +154,7 @@ def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
 
     def run(folder, checkpoint):
         orders_stream.orders_stream_ingest(
-            spark, folder, customers, f"{work}/table", f"{work}/quarantine-{checkpoint}", f"{work}/{checkpoint}").awaitTermination()
+            spark, folder, customers, f"{work}/table", f"{work}/quarantine", f"{work}/{checkpoint}").awaitTermination()
         return orders_stream.read_orders_table(spark, f"{work}/table")
 
     second = tempfile.mkdtemp(prefix="tw-new-")
@@ -156,6 +163,8 @@ def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
     run(src, "first")
     got = run(second, "second")
     assert same(got, jobs.orders_stream_ingest(spark, root))
+    accepted = known_rows(spark, root)
+    assert spark.read.parquet(f"{work}/quarantine").count() == read_raw(spark, root, "shop_orders").count() - accepted > 0
 
 
 def test_state_of_another_stream_is_refused(spark, root):

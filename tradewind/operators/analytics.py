@@ -196,7 +196,7 @@ def review_score_by_category(reviews: DataFrame, items: DataFrame, products: Dat
     ).orderBy(F.col("avg_score").desc(), "category")
 
 
-def _haversine_km(lat1: str, lng1: str, lat2: str, lng2: str) -> F.Column:
+def haversine_km(lat1: str, lng1: str, lat2: str, lng2: str) -> F.Column:
     lat1, lng1, lat2, lng2 = F.col(lat1), F.col(lng1), F.col(lat2), F.col(lng2)
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = F.radians(lat2 - lat1)
@@ -226,7 +226,7 @@ def seller_customer_distance(
         .select(
             "order_id",
             "item_sequence",
-            _haversine_km("s_lat", "s_lng", "c_lat", "c_lng").alias("distance_km"),
+            haversine_km("s_lat", "s_lng", "c_lat", "c_lng").alias("distance_km"),
         )
     )
 

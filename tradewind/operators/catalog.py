@@ -30,7 +30,9 @@ def one_per_id(docs: DataFrame, *cols: str) -> DataFrame:
 
 
 def with_attributes(docs: DataFrame) -> DataFrame:
-    """Add ``_attrs``: the parsed attributes when they are a JSON object, else NULL."""
+    """Add ``_attrs``: the parsed attributes when they are a JSON object, else NULL; stored ones are used as they are."""
+    if "_attrs" in docs.columns:
+        return docs
     return docs.withColumn("_attrs", F.when(is_json_object("attributes"), parsed("attributes")))
 
 
@@ -113,7 +115,7 @@ def attributes_at_least(docs: DataFrame, key: str = "ram_gb", minimum: int = 8)
         F.when(kind == "STRING", F.try_variant_get("_attrs", json_path(key), "string"))
         .when(kind.rlike(INTEGER_TYPE), F.try_variant_get("_attrs", json_path(key), "string"))
     )
-    value = F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("int"))
+    value = F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast("int"))
     return (
         d.select("_id", "name", value.alias("ram_gb"))
         .where(F.col("ram_gb") >= minimum)
@@ -123,12 +125,36 @@ def attributes_at_least(docs: DataFrame, key: str = "ram_gb", minimum: int = 8)
 
 def attribute_keys(docs: DataFrame) -> DataFrame:
     """Distinct top-level keys over all attribute objects, in code-point order."""
-    return (
-        docs.where(is_json_object("attributes"))
-        .select(F.explode(F.json_object_keys("attributes")).alias("attribute_key"))
-        .distinct()
-        .orderBy("attribute_key")
-    )
+    if "_attrs" in docs.columns:
+        keys = _values_by_key(docs.select("_attrs")).select(F.col("key").alias("attribute_key"))
+    else:
+        keys = docs.where(is_json_object("attributes")).select(F.explode(F.json_object_keys("attributes")).alias("attribute_key"))
+    return keys.distinct().orderBy("attribute_key")
+
+
+def _values_by_key(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, once for every ``key`` of their parsed attributes, with its ``value``."""
+    return docs.lateralJoin(docs.sparkSession.tvf.variant_explode(F.col("_attrs").outer())).drop("pos")
+
+
+def attribute_values(docs: DataFrame) -> DataFrame:
+    """One typed row per document and top-level attribute key.
+
+    A number's JSON text is as written in the document; strings are without quotes in
+    ``text_value`` and with them in ``json_value``.
+    """
+    d = with_attributes(docs).where(F.col("_attrs").isNotNull())
+    written = F.from_json("attributes", "map<string,string>")
+    rows = _values_by_key(d.select("_id", "_attrs", written.alias("written")))
+    kind = F.schema_of_variant("value")
+    name = (F.when(kind == "VOID", "null").when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+            .when(kind == "BOOLEAN", "boolean").when(kind.rlike(NUMERIC_TYPE), "number").otherwise("string"))
+    typed = rows.select("_id", F.col("key").alias("attribute_key"), name.alias("value_type"), "value", F.try_element_at("written", "key").alias("as_written"))
+    scalar = F.col("value_type").isin("string", "boolean")
+    return typed.select(
+        "_id", "attribute_key", "value_type", F.when(scalar, F.try_variant_get("value", "$", "string")).alias("text_value"),
+        F.when(F.col("value_type") == "number", F.try_variant_get("value", "$", "double")).alias("number_value"),
+        F.when(F.col("value_type") == "number", F.col("as_written")).otherwise(F.to_json("value")).alias("json_value"))
 
 
 def attributes_with_key(docs: DataFrame, key: str = "sizes") -> DataFrame:
@@ -145,7 +171,7 @@ def attributes_contain_number(docs: DataFrame, key: str = "photos_qty", value: f
     return d.where(hit).select("_id", "name", attr_text("_attrs", "weight_g", "attributes").alias("weight_g"))
 
 
-NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 
 def attributes_top_k(docs: DataFrame, key: str = "weight_g", above: float = 1000, k: int = 20) -> DataFrame:

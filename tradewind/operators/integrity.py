@@ -112,35 +112,24 @@ def check_foreign_keys(tables: dict[str, DataFrame], relations=RELATIONS) -> Dat
     )
 
 
-def _violations(df: DataFrame, table: str, column: str, rule: str, bad: F.Column) -> DataFrame:
-    return df.where(bad).select(
-        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), "src_line"
-    )
-
-
 def _present(c: str) -> F.Column:
     return F.col(c).isNotNull() & (F.col(c) != F.lit(""))
 
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
-    """Rows breaking score range, timestamp form or length rules; NULL and empty values pass."""
+    """Rows breaking score range, timestamp form or length rules; NULL and empty values pass.
+
+    All rules of a table are checked in one scan.
+    """
+    in_range = F.trim("review_score").isin(["1", "2", "3", "4", "5"])
+    rules = [("order_reviews", "review_score", "score_range", ~in_range)]
+    for table, columns in (("shop_orders", ORDER_TIME_TEXT), ("order_reviews", ["review_creation_date"])):
+        rules += [(table, c, "bad_timestamp", parse_utc_timestamp(c).isNull()) for c in columns]
+    rules += [(table, c, "too_long", F.length(c) > limit) for table, c, limit in LENGTH_LIMITS]
     frames = []
-    reviews = tables["order_reviews"]
-    frames.append(
-        _violations(
-            reviews, "order_reviews", "review_score", "score_range",
-            _present("review_score") & ~F.trim("review_score").isin(["1", "2", "3", "4", "5"]),
-        )
-    )
-    for col in ORDER_TIME_TEXT:
-        frames.append(
-            _violations(tables["shop_orders"], "shop_orders", col, "bad_timestamp",
-                        _present(col) & parse_utc_timestamp(col).isNull())
-        )
-    frames.append(
-        _violations(reviews, "order_reviews", "review_creation_date", "bad_timestamp",
-                    _present("review_creation_date") & parse_utc_timestamp("review_creation_date").isNull())
-    )
-    for table, col, limit in LENGTH_LIMITS:
-        frames.append(_violations(tables[table], table, col, "too_long", _present(col) & (F.length(col) > limit)))
+    for table in dict.fromkeys(r[0] for r in rules):
+        broken = F.array(*(
+            F.when(_present(c) & bad, F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), F.lit(rule).alias("rule")))
+            for t, c, rule, bad in rules if t == table))
+        frames.append(tables[table].select("src_line", F.explode(F.array_compact(broken)).alias("b")).select("b.*", "src_line"))
     return _union(frames)

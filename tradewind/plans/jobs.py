@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 import datetime as dt
 import logging
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import functions as F
 
-from tradewind.operators import analytics, catalog, documents, integrity, load, mutations, profile, search, sync
+from tradewind.operators import analytics, catalog, documents, insight, integrity, load, mutations, profile, search, sync
 from tradewind.plans.warehouse import TABLES, Warehouse, read_warehouse, write_table, write_warehouse
 from tradewind.session import checkpointed, scratch_path, utc_job
 from tradewind.sources import layout, parts, relational, snapshots
@@ -303,18 +302,18 @@ def catalog_collection_reload(spark: SparkSession, root: str, target: str | None
 
 
 @utc_job
-def build_catalog_documents(spark: SparkSession, root: str) -> DataFrame:
+def build_catalog_documents(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     """Publish one nested catalog document per loaded product."""
     wh = _wh(spark, root)
-    docs = documents.build_catalog_documents(wh.products, wh.product_details, wh.as_of)
+    docs = documents.build_catalog_documents(wh.products, wh.product_details, as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "catalog_documents"), ["product_id"])
 
 
 @utc_job
-def build_review_documents(spark: SparkSession, root: str) -> DataFrame:
+def build_review_documents(spark: SparkSession, root: str, as_of=load.DEFAULT_AS_OF) -> DataFrame:
     """Publish one nested review document per review and distinct product of its order."""
     wh = _wh(spark, root)
-    docs = documents.build_review_documents(wh.reviews, wh.order_items, wh.as_of)
+    docs = documents.build_review_documents(wh.reviews, wh.order_items, as_of)
     return snapshots.publish_table(spark, docs, scratch_path(spark, "review_documents"), ["review_id", "product_id"])
 
 
@@ -326,7 +325,7 @@ def clustered_catalog_copy(spark: SparkSession, root: str, where: str | None = N
         docs = docs.where(where)
     copy = catalog.ram_gb_integral(docs)
     path = scratch_path(spark, "catalog_clustered")
-    layout.clustered_write(copy, path, "category", ["ram_gb", "created_at"])
+    layout.clustered_write(copy, path, "category", ["ram_gb", "created_at"], lookup=["_id", "product_id"])
     cols = list(copy.columns)
     return spark.read.parquet(path).select(*cols)
 
@@ -374,40 +373,61 @@ def append_product_image(spark: SparkSession, root: str, doc_id: str | None = No
     return snapshots.publish_table(spark, updated, scratch_path(spark, "catalog_images"), ["_id"])
 
 
+def _attributes(spark: SparkSession, root: str, stored: str | None) -> DataFrame:
+    """The catalog's attributes: those parsed when they were published under ``stored``, else the export's text."""
+    return snapshots.read_published(spark, stored, "documents") if stored else _docs(spark, root, "name", "attributes")
+
+
+@utc_job
+def catalog_attribute_values(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Parse the catalog's attributes once, and publish them whole and as typed values under ``path``.
+
+    The attribute queries read the parsed attributes when they are given that path as ``stored``.
+    """
+    path = path or scratch_path(spark, "catalog_attributes")
+    version = snapshots.next_version(spark, path)
+    parsed = catalog.with_attributes(_docs(spark, root, "name", "attributes"))
+    stored = spark.read.parquet(snapshots.write_version(parsed, path, version, "documents"))
+    values = spark.read.parquet(snapshots.write_version(catalog.attribute_values(stored), path, version, "values"))
+    snapshots.assert_unique(values, ["_id", "attribute_key"])
+    snapshots.publish(spark, path, version)
+    return values
+
+
 @utc_job
-def attributes_contain(spark: SparkSession, root: str, pattern: str = '{"5g": true}') -> DataFrame:
+def attributes_contain(spark: SparkSession, root: str, pattern: str = '{"5g": true}', stored: str | None = None) -> DataFrame:
     """Products whose attributes contain a flat JSON pattern, with color and storage."""
-    return catalog.attributes_contain(_docs(spark, root, "name", "attributes"), pattern)
+    return catalog.attributes_contain(_attributes(spark, root, stored), pattern)
 
 
 @utc_job
-def attributes_at_least(spark: SparkSession, root: str, key: str = "ram_gb", minimum: int = 8) -> DataFrame:
+def attributes_at_least(spark: SparkSession, root: str, key: str = "ram_gb", minimum: int = 8, stored: str | None = None) -> DataFrame:
     """Products whose integer attribute is at least a minimum, largest first."""
-    return catalog.attributes_at_least(_docs(spark, root, "name", "attributes"), key, minimum)
+    return catalog.attributes_at_least(_attributes(spark, root, stored), key, minimum)
 
 
 @utc_job
-def attribute_keys(spark: SparkSession, root: str) -> DataFrame:
+def attribute_keys(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """The distinct top-level keys used in attribute documents."""
-    return catalog.attribute_keys(read_raw(spark, root, "catalog_docs"))
+    return catalog.attribute_keys(_attributes(spark, root, stored))
 
 
 @utc_job
-def attributes_with_key(spark: SparkSession, root: str, key: str = "sizes") -> DataFrame:
+def attributes_with_key(spark: SparkSession, root: str, key: str = "sizes", stored: str | None = None) -> DataFrame:
     """Products whose attributes have a key, with its value as JSON."""
-    return catalog.attributes_with_key(_docs(spark, root, "name", "attributes"), key)
+    return catalog.attributes_with_key(_attributes(spark, root, stored), key)
 
 
 @utc_job
-def attributes_contain_number(spark: SparkSession, root: str, key: str = "photos_qty", value: float = 4) -> DataFrame:
+def attributes_contain_number(spark: SparkSession, root: str, key: str = "photos_qty", value: float = 4, stored: str | None = None) -> DataFrame:
     """Products whose attribute equals a number by value, with their weight."""
-    return catalog.attributes_contain_number(_docs(spark, root, "name", "attributes"), key, value)
+    return catalog.attributes_contain_number(_attributes(spark, root, stored), key, value)
 
 
 @utc_job
-def attributes_top_k(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 heaviest products above 1000 g."""
-    return catalog.attributes_top_k(_docs(spark, root, "name", "attributes"))
+def attributes_top_k(spark: SparkSession, root: str, key: str = "weight_g", above: float = 1000, k: int = 20, stored: str | None = None) -> DataFrame:
+    """The products with the largest values of a numeric attribute (by default the 20 heaviest above 1000 g)."""
+    return catalog.attributes_top_k(_attributes(spark, root, stored), key, above, k)
 
 
 # ---------------------------------------------------------------- search
@@ -519,9 +539,9 @@ def orders_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 @utc_job
-def top_states(spark: SparkSession, root: str) -> DataFrame:
-    """The ten most frequent states among customers and among sellers."""
-    return profile.top_states(read_raw(spark, root, "customers"), read_raw(spark, root, "sellers"))
+def top_states(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent states among customers and among sellers."""
+    return profile.top_states(read_raw(spark, root, "customers"), read_raw(spark, root, "sellers"), k)
 
 
 @utc_job
@@ -606,33 +626,36 @@ def refresh_customer_segments(spark: SparkSession, root: str, path: str | None =
     )
 
 
-def _compact_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Publish ``df`` as it lands from its plan, then publish a compacted, analyzed version."""
-    snapshots.publish_table(spark, df, path)
-    source = snapshots.version_path(path, snapshots.published_version(spark, path))
+def _compact_table(spark: SparkSession, df: DataFrame, path: str, name: str | None = None) -> DataFrame:
+    """Write ``df`` as it lands from its plan, then publish a compacted, analyzed version of it."""
+    source = snapshots.write_version(df, path, snapshots.next_version(spark, path))
     version = snapshots.next_version(spark, path)
-    compacted = layout.compact_and_analyze(spark, source, snapshots.version_path(path, version))
+    compacted = layout.compact_and_analyze(spark, source, snapshots.version_path(path, version), table_name=name)
     snapshots.publish(spark, path, version)
     return compacted
 
 
 @utc_job
-def compact_and_analyze(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the loaded orders into fewer files and record planner statistics."""
-    return _compact_table(spark, _wh(spark, root).orders, scratch_path(spark, "orders_compacted"))
+def compact_and_analyze(spark: SparkSession, root: str, table: str = "orders", path: str | None = None,
+                        name: str | None = None) -> DataFrame:
+    """Rewrite a loaded table into fewer files and record planner statistics.
+
+    ``name`` is the catalog table that readers use; each run points it to the newest version.
+    """
+    return _compact_table(spark, _wh(spark, root)[table], path or scratch_path(spark, f"{table}_compacted"), name)
 
 
 @utc_job
 def nightly_maintenance(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Compact orders and lines, then refresh both aggregates; report each task's row count.
 
-    ``path`` is where the aggregates are published for readers, run after run.
+    ``path`` is where tables and aggregates are published for readers, run after run.
 
     The refreshes read the tables this run compacted; when a compaction fails they read
     freshly loaded tables instead. A failed task does not stop the others.
     """
     wh = _wh(spark, root)
-    base, run_id = path or scratch_path(spark, "nightly"), uuid.uuid4().hex[:12]
+    base = path or scratch_path(spark, "nightly")
     compacted: dict[str, DataFrame] = {}
     rows = []
 
@@ -644,7 +667,7 @@ def nightly_maintenance(spark: SparkSession, root: str, path: str | None = None)
             rows.append((name, None))
 
     def compact(table: str):
-        compacted[table] = _compact_table(spark, wh[table], f"{base}/{table}-{run_id}")
+        compacted[table] = _compact_table(spark, wh[table], f"{base}/{table}")
         return compacted[table]
 
     run("compact_orders", lambda: compact("orders"))
@@ -663,7 +686,7 @@ def nightly_maintenance(spark: SparkSession, root: str, path: str | None = None)
 def partition_orders_by_range(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Write loaded orders into purchase-time range partitions and count each."""
     path = path or scratch_path(spark, "orders_by_range")
-    written = layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path)
+    written = layout.range_partition_write(_wh(spark, root).orders, "purchase_timestamp", path, lookup=["order_id", "customer_id"])
     snapshots.assert_unique(written, ["order_id"])
     return layout.partition_counts(spark, written)
 
@@ -966,6 +989,32 @@ def customer_rfm_scores(spark: SparkSession, root: str, warehouse: str | None =
     return analytics.customer_rfm_scores(customer_segments(spark, root, warehouse))
 
 
+@utc_job
+def order_version_history(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Publish every exported state of each order with the period in which it was current."""
+    history = insight.order_version_history(read_raw(spark, root, "shop_orders"), read_raw(spark, root, "customers"))
+    return snapshots.publish_table(spark, history, path or scratch_path(spark, "order_history"), ["order_id", "version"])
+
+
+@utc_job
+def products_bought_together(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Pairs of products bought in the same order, with their lift."""
+    return insight.products_bought_together(_wh(spark, root, warehouse).order_items)
+
+
+@utc_job
+def customer_cohort_retention(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Persons who buy again, per month of first purchase and months since."""
+    return insight.customer_cohort_retention(read_raw(spark, root, "customers"), _wh(spark, root, warehouse).orders)
+
+
+@utc_job
+def sellers_near_customers(spark: SparkSession, root: str, radius_km: float = 100, warehouse: str | None = None) -> DataFrame:
+    """Sellers within a distance of each zip code where customers live."""
+    wh = _wh(spark, root, warehouse)
+    return insight.sellers_near_customers(wh.customers, wh.sellers, wh.geolocations, radius_km)
+
+
 # ---------------------------------------------------------------- keeping stored copies in step
 
 
@@ -1007,7 +1056,7 @@ def insert_with_defaults(spark: SparkSession, root: str, path: str | None = None
     wh = _wh(spark, root)
     reviews, rejected = sync.insert_document_reviews(wh.reviews, wh.orders, _review_docs(spark, root), as_of)
     tables = {"reviews": reviews, "_quarantine": rejected}
-    return snapshots.publish_tables(spark, tables, path or scratch_path(spark, "reviews"), {"reviews": ["review_id"]})["reviews"]
+    return snapshots.publish_tables(spark, tables, path or scratch_path(spark, "reviews"), {"reviews": [["review_id"]]})["reviews"]
 
 
 @utc_job

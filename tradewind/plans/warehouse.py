@@ -132,6 +132,11 @@ KEYS = {
 }
 
 
+def keys_of(table: str) -> list[list[str]]:
+    """The natural key of a table, and its generated id where it has one."""
+    return [KEYS[table], *([] if table in ("product_details", "order_items") else [["id"]])]
+
+
 def _rejected(table: str, rows: DataFrame, reason) -> DataFrame:
     from pyspark.sql import functions as F
 
@@ -194,7 +199,7 @@ def write_table(spark: SparkSession, raw: RawTables, table: str, path: str, as_o
         "reviews": lambda: rejected_rows(raw, "order_reviews", *load.check_reviews(raw["order_reviews"], orders)),
     }
     tables = {table: warehouse[table], **({"_quarantine": rejects[table]()} if table in rejects else {})}
-    return snapshots.publish_tables(spark, tables, path, {table: KEYS[table]})[table]
+    return snapshots.publish_tables(spark, tables, path, {table: keys_of(table)})[table]
 
 
 def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -275,11 +280,7 @@ def write_warehouse(spark: SparkSession, raw: RawTables, path: str, as_of=load.D
     written.update({k: v for k, v in out.items() if not k.startswith("_")})
 
     # Every declared key and id, checked on the written files in one job before publishing.
-    checks = {name: [key] for name, key in KEYS.items()}
-    for name in ["geolocations", "categories", "customers", "sellers", "products", "orders", "order_payments",
-                 "reviews"]:
-        checks[name].append(["id"])
-    snapshots.assert_unique_all(written, checks)
+    snapshots.assert_unique_all(written, {name: keys_of(name) for name in TABLES})
     snapshots.publish(spark, path, version)
     return {name: written[name] for name in TABLES}
 

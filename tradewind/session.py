@@ -72,6 +72,8 @@ JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Written tables store timestamps as INT64 micros, so timestamp filters reach the scan.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Of a key that a JSON object repeats, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -45,13 +45,25 @@ def range_name(col: str, ranges: list[TimeRange], default: str) -> F.Column:
     return expr.otherwise(F.lit(default)) if expr is not None else F.lit(default)
 
 
-def range_partition_write(df: DataFrame, col: str, path: str, ranges=ORDER_RANGES,
-                          default=DEFAULT_PARTITION, column: str = "partition_name") -> DataFrame:
-    """Write ``df`` into one folder per range; return the table as written (partition readable)."""
+def lookup_options(columns: list[str]) -> dict[str, str]:
+    """Write options that add a Bloom filter of these columns to every Parquet row group.
+
+    Ids that are spread over all files defeat minimum and maximum statistics; with the filters, a
+    lookup of one id reads the row groups that hold it and very few others.
+    """
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
+def range_partition_write(df: DataFrame, col: str, path: str, ranges=ORDER_RANGES, default=DEFAULT_PARTITION,
+                          column: str = "partition_name", lookup: list[str] | None = None) -> DataFrame:
+    """Write ``df`` into one folder per range; return the table as written (partition readable).
+
+    The columns in ``lookup`` get Bloom filters.
+    """
     routed = df.withColumn(column, range_name(col, ranges, default))
     # No shuffle: each task writes one file per range it holds, so a range holding most
     # rows is still written by every task in parallel.
-    routed.write.partitionBy(column).parquet(path)
+    routed.write.options(**lookup_options(lookup or [])).partitionBy(column).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -88,12 +100,13 @@ def window_filter(col: str, lo: dt.datetime, hi: dt.datetime, ranges=ORDER_RANGE
     return (c >= F.lit(lo)) & (c < F.lit(hi)) & F.col(column).isin(parts)
 
 
-def clustered_write(df: DataFrame, path: str, group: str, sort: list[str], partitions: int | None = None) -> None:
+def clustered_write(df: DataFrame, path: str, group: str, sort: list[str], partitions: int | None = None,
+                    lookup: list[str] | None = None) -> None:
     """Write a copy grouped into one folder per ``group`` value and sorted by ``sort`` inside it.
 
     Range partitioning on (group, *sort) splits a large group over many tasks, and each
     written file covers a narrow sorted range, so min/max statistics skip files for
-    equality-then-range filters. The group value is kept as a data column as well, so
+    equality-then-range filters. The columns in ``lookup`` get Bloom filters, for equality. The group value is kept as a data column as well, so
     NULL and empty values survive the round trip.
     """
     key = f"{group}_dir"
@@ -104,7 +117,7 @@ def clustered_write(df: DataFrame, path: str, group: str, sort: list[str], parti
         .repartitionByRange(n, F.col(key).asc_nulls_first(), *[F.col(s).asc_nulls_first() for s in sort])
         # The writer wants rows ordered by the folder column; any other leading column makes it sort anew.
         .sortWithinPartitions(key, *sort)
-        .write.partitionBy(key)
+        .write.options(**lookup_options(lookup or [])).partitionBy(key)
         .parquet(path)
     )
 
@@ -128,7 +141,8 @@ def compact_and_analyze(spark: SparkSession, source: str, target: str, target_fi
     """Rewrite a table into files of about ``target_file_bytes`` and record planner statistics.
 
     The rows are carried over unchanged. Statistics (row count, per-column min/max,
-    distinct and null counts) are stored in the session catalog by ``ANALYZE TABLE``.
+    distinct and null counts) are stored in the catalog by ``ANALYZE TABLE``, where the
+    cost-based optimiser finds them. A ``table_name`` that exists is pointed to the new files.
     """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(source)
@@ -137,6 +151,10 @@ def compact_and_analyze(spark: SparkSession, source: str, target: str, target_fi
     files = max(1, -(-size // target_file_bytes))
     spark.read.parquet(source).coalesce(int(files)).write.parquet(target)
     name = table_name or f"compacted_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{target}'")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{target}'")
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR ALL COLUMNS")
     return spark.table(name)

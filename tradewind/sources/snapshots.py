@@ -136,17 +136,17 @@ def publish_table(spark: SparkSession, df: DataFrame, path: str, key: list[str]
 
 
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], path: str,
-                   keys: dict[str, list[str]] | None = None, base_version: int | None = None) -> dict[str, DataFrame]:
+                   keys: dict[str, list[list[str]]] | None = None, base_version: int | None = None) -> dict[str, DataFrame]:
     """Write several tables into one new version and publish them together (all or nothing).
 
-    Tables missing from ``tables`` are carried over from ``base_version`` unchanged.
+    ``keys`` lists the keys of each table, which are checked on the written rows. Tables missing
+    from ``tables`` are carried over from ``base_version`` unchanged.
     """
     version = next_version(spark, path)
     written = {}
     for name, df in tables.items():
         written[name] = spark.read.parquet(write_version(df, path, version, name))
-        if keys and name in keys:
-            assert_unique(written[name], keys[name])
+    assert_unique_all(written, keys or {})
     if base_version is not None:
         fs, base = _fs(spark, version_path(path, base_version))
         for status in fs.listStatus(base):

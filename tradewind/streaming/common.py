@@ -5,9 +5,10 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tradewind.sources import snapshots
+from tradewind.sources.parts import write_parts
 from tradewind.sources.raw import RAW_SCHEMAS
 
 
@@ -39,7 +40,7 @@ def current_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(snapshots.version_path(path, version))
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that Spark gave the stream when it began its checkpoint."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
@@ -57,24 +58,27 @@ def require_own_table(spark: SparkSession, path: str, checkpoint: str) -> None:
     For aggregates kept in stream state: a new checkpoint starts without the rows that the
     stored results stand for.
     """
-    if snapshots.published_version(spark, path) is not None and not _batches(spark, path, _stream_id(spark, checkpoint)):
+    if snapshots.published_version(spark, path) is not None and not _batches(spark, path, stream_id(spark, checkpoint)):
         raise ValueError(f"{path} holds the results of another stream; resume with its checkpoint or use a new table")
 
 
-def publish_batch(spark: SparkSession, df: DataFrame, path: str, checkpoint: str, batch_id: int) -> bool:
-    """Write and publish the table version of one micro-batch, once.
+def publish_batch(spark: SparkSession, df: DataFrame, path: str, checkpoint: str, batch_id: int, part: Column | None = None) -> bool:
+    """Write and publish the table version of one micro-batch, once; with ``part``, only the parts in ``df`` change.
 
     A batch is known by its stream and number, so a replay is skipped (returns False) while
     another stream's batch of the same number is not. The note of the batch is written before
     the version is published: after a stop in between, the replay finds it unpublished and
     writes the batch again.
     """
-    stream, published = _stream_id(spark, checkpoint), snapshots._versions(spark, path, "_published")
+    stream, published = stream_id(spark, checkpoint), snapshots._versions(spark, path, "_published")
     if any(batch == batch_id and version in published for batch, version in _batches(spark, path, stream)):
         return False
-    version = snapshots.next_version(spark, path)
-    df.write.parquet(snapshots.version_path(path, version))
+    if part is None:
+        version, content = snapshots.next_version(spark, path), ""
+        df.write.parquet(snapshots.version_path(path, version))
+    else:
+        version, content = write_parts(df, path, part)
     fs, note = snapshots._fs(spark, f"{path}/_batches/{stream}/{batch_id}-{version}")
     fs.create(note, True).close()
-    snapshots.publish(spark, path, version)
+    snapshots.publish(spark, path, version, content)
     return True

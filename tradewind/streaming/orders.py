@@ -2,9 +2,10 @@
 
 The merge is "keep the row with the greatest (exported_at, src_line)" per order: an
 idempotent, order-insensitive operation, so the table after all rows have arrived does
-not depend on micro-batch boundaries, arrival order or restarts. Each micro-batch
-publishes one table version; a replayed batch is skipped. Rows
-with an unknown customer or an unparseable purchase time are quarantined per batch.
+not depend on micro-batch boundaries, arrival order or restarts. The table lies in hash
+buckets; each micro-batch publishes one version, which rewrites the buckets of its orders. A
+replayed batch is skipped. Rows with an unknown customer or an unparseable purchase time are
+quarantined per stream and batch.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tradewind.functions import parse_utc_timestamp
 from tradewind.operators.load import ORDER_TIME_COLUMNS
-from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream
+from tradewind.sources import parts
+from tradewind.streaming.common import publish_batch, read_export_stream, stream_id
 
 VALUE_COLUMNS = ["customer_id", "order_status", *ORDER_TIME_COLUMNS.keys(), "update_at"]
 TABLE_SCHEMA = (
@@ -48,12 +50,15 @@ def orders_stream_ingest(spark: SparkSession, source: str, customers: DataFrame,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
+        batch.persist()
+        # Batch numbers start anew with every checkpoint, so the stream is part of the folder's name.
         batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch={batch_id}"
+            f"{quarantine_path}/stream={stream_id(bs, checkpoint)}/batch={batch_id}"
         )
-        current = current_or_empty(bs, table_path, TABLE_SCHEMA)
         fresh = batch.where(F.col("reject_reason").isNull()).drop("reject_reason")
-        publish_batch(bs, _latest(current.unionByName(fresh)), table_path, checkpoint, batch_id)
+        current = parts.read_parts(bs, table_path, TABLE_SCHEMA, parts.touched(fresh, parts.bucket("order_id")))
+        publish_batch(bs, _latest(current.unionByName(fresh)), table_path, checkpoint, batch_id, parts.bucket("order_id"))
+        batch.unpersist()
 
     return (
         checked.writeStream.foreachBatch(merge)
@@ -65,4 +70,4 @@ def orders_stream_ingest(spark: SparkSession, source: str, customers: DataFrame,
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The ingested orders without bookkeeping columns."""
-    return current_or_empty(spark, table_path, TABLE_SCHEMA).select("order_id", *VALUE_COLUMNS)
+    return parts.read_parts(spark, table_path, TABLE_SCHEMA).select("order_id", *VALUE_COLUMNS)
