@@ -6,7 +6,7 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import components
+from tradewind.llm.components import among, components, without
 from tradewind.llm.exact_duplicates import mark_copies, without_copies
 from tradewind.llm.simhash import links, near_duplicates
 
@@ -101,3 +101,18 @@ def test_later_arrivals_meet_what_the_store_remembers(spark, tmp_path):
     got = mark_copies(spark.createDataFrame([(3, "X"), (0, "y")], "doc_id long, text string"), str(tmp_path / "store"))
     assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in got.collect()} == {
         1: (3, 2, False), 2: (2, 2, True), 3: (3, 2, True), 0: (2, 2, False)}
+
+
+def test_rows_are_told_apart_whatever_join_spark_chooses(spark):
+    df = spark.range(5000).select("id", F.concat(F.lit("k"), F.col("id") % 1000).alias("key"))
+    keys = df.where("id % 7 = 0 and id < 1000").select("key")
+    wanted = {r.key for r in keys.collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for value in ("-1", threshold):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", value)
+        possible = among(df, keys, "key").collect()
+        assert wanted <= {r.key for r in possible} and len(possible) < 5 * len(wanted) + 20
+        assert sorted(without(df, keys, "key").collect()) == sorted(r for r in df.collect() if r.key not in wanted)
+        assert without(df, keys.limit(0), "key").count() == 5000
+        docs = spark.createDataFrame([(i, f"Text {i % 40}") for i in range(200)] + [(None, None), (None, "")], "doc_id long, text string")
+        assert sorted(r.doc_id or -1 for r in without_copies(docs).collect()) == [-1, *range(160, 200)]

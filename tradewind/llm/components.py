@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.session import checkpoint_root, scratch_path
@@ -21,6 +21,30 @@ def measured(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+MAPS = 2048  # bitmaps of 4 KB each in a filter of keys, so at most 8 MB
+
+
+def _marked(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add `_marked`: false only for rows whose key is certainly not among `keys`; a filter of fixed size tells."""
+    place = F.pmod(F.xxhash64(key), F.lit(MAPS * 32768))
+    of_map, bit = F.shiftright(place, 15).alias("_map"), place.bitwiseAND(F.lit(32767))
+    maps = keys.select(of_map, bit.alias("bit")).groupBy("_map").agg(F.bitmap_construct_agg("bit").alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return df.select("*", of_map).join(F.broadcast(maps), "_map", "left").select(*df.columns, F.coalesce(is_set, F.lit(False)).alias("_marked"))
+
+
+def among(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that may have one of the keys: all that do, and few others. They stay where they are."""
+    return _marked(df, keys, key).where("_marked").drop("_marked")
+
+
+def without(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that have none of the keys; only those that may have one are moved to find out."""
+    marked = _marked(df, keys, key)
+    return marked.where("not _marked").drop("_marked").unionByName(marked.where("_marked").drop("_marked").join(keys, key, "left_anti"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of the links (a, b); root is the least node it can reach.
 

@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import kept, measured
+from tradewind.llm.components import among, kept, measured, without
 from tradewind.session import scratch_path
 
 STATE_STORE = {
@@ -69,10 +69,13 @@ def _decide(docs: DataFrame, store: str | None, doc_id: str, text: str, digest)
     rows = kept(log.select("doc_id", "digest", "place"))
     decided = rows.join(entries, "digest")
 
-    texts = log.select("place", folded(F.col("document").getField(text)).alias("text"))
     hits = kept(decided.where("place != stays.place").select("digest", "place", F.col("stays.place").alias("first")))
-    firsts = texts.join(measured(hits.select(F.col("first").alias("place")).distinct()), "place")
-    compared = texts.join(measured(hits), "place").join(firsts.toDF("first", "first_text"), "first")
+    firsts = measured(hits.select(F.col("first").alias("place")).distinct())
+    wanted = measured(hits.select("place", "digest", "first"))
+    # Texts are moved only where they are compared.
+    texts = log.select("place", folded(F.col("document").getField(text)).alias("text"))
+    first_texts = among(texts, firsts, "place").join(firsts, "place").toDF("first", "first_text")
+    compared = among(texts, wanted, "place").join(wanted, "place").join(first_texts, "first")
     mistaken = kept(compared.where("text != first_text").select("digest").distinct())
     if not mistaken.isEmpty():
         doubtful = kept(log.join(mistaken, "digest", "left_semi").select("place", "doc_id", folded(F.col("document").getField(text)).alias("text")))
@@ -98,5 +101,4 @@ def mark_copies(docs: DataFrame, store: str | None = None, doc_id: str = "doc_id
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The input rows that stay, one of each group of equal texts, with their columns as they were."""
     log, decided = _decide(docs, None, doc_id, text, sha256)
-    dropped = measured(decided.where("not kept").select("place"))
-    return log.join(dropped, "place", "left_anti").select("document.*")
+    return without(log, measured(decided.where("not kept").select("place")), "place").select("document.*")
