@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradewind.llm.components import measured, without
 from tradewind.llm.exact_duplicates import without_copies
 from tradewind.llm.packing import pack_documents
 from tradewind.llm.queries import WORD_VOCABULARY
@@ -43,7 +44,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     doc_id = F.col("document.doc_id")
     keyed = rows.select(F.struct(doc_id.isNull().alias("unset"), doc_id.alias("doc_id"), "place").alias("doc_id"), F.col("document.text").alias("text"))
     others = near_duplicates(keyed).where("doc_id.place != component_id.place").select("doc_id.place")
-    return rows.join(others, "place", "left_anti").select("document.*")
+    return without(rows, measured(others), "place").select("document.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
