@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import kept
+from tradewind.llm.pieces import batches
 from tradewind.llm.windows import IS_SIGN, words
 
 SAMPLE_ROWS = 20_000  # labelled documents that a chain is fitted on at most
@@ -167,7 +168,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str], sample_
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [vocabulary(t or b"").view(np.int64) for t in batch["data"].to_pylist()]
+            found = [vocabulary(t.as_py() or b"").view(np.int64) for t in batch["data"]]
             yield pa.record_batch([batch["id"], batch["labels"], batch["fold"], pa.array(found, pa.list_(pa.int64()))], ["id", "labels", "fold", "words"])
 
     sample = kept(docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("data")).join(F.broadcast(wanted), "id")
@@ -190,8 +191,9 @@ def probabilities(chain: Chain, text: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def predict(texts: pa.Array) -> pa.Array:
-        found = chain.predict([vocabulary(t.as_py() or b"") for t in texts])
-        return pa.array(found.tolist(), pa.list_(pa.float64()))
+        parts = batches((t.as_py() or b"" for t in texts), most_chars=1 << 20)
+        found = [row for part in parts for row in chain.predict([vocabulary(t) for t in part]).tolist()]
+        return pa.array(found, pa.list_(pa.float64()))
 
     return predict(text.cast("binary"))
 
