@@ -52,10 +52,12 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Characters that a removed string cuts in two go as well. Every row stays, also one left empty.
     """
-    kept = drop_repeated_substrings(docs, carry=docs.columns, whole_characters=True)
-    text = F.when(F.col("n_removed") == 0, F.col("row.text")).otherwise(F.col("kept").cast("string"))
+    # The operator hands back each text's bytes, so the text itself needn't travel along.
+    flagged = docs.withColumn("_has_text", F.when(F.col("text").isNotNull(), True))
+    kept = drop_repeated_substrings(flagged, carry=[c for c in flagged.columns if c != "text"], whole_characters=True)
+    text = F.when(F.col("row._has_text"), F.col("kept").cast("string"))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") == 0, F.col("row.n_chars")).otherwise(F.length(text))}
-    return kept.select(*(changed.get(c, F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
+    return kept.select(*((changed[c] if c in changed else F.col("row")[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
