@@ -140,12 +140,6 @@ def test_review_stats_stream_equals_batch(spark, root):
     assert same(got, want)
 
 
-def known_rows(spark, root) -> int:
-    """Exported order rows with a known customer and a valid purchase time."""
-    orders = read_raw(spark, root, "shop_orders").join(read_raw(spark, root, "customers").select("customer_id").distinct(), "customer_id")
-    return orders.where(parse_utc_timestamp("order_purchase_timestamp").isNotNull()).count()
-
-
 def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
     src = tempfile.mkdtemp(prefix="tw-new-")
     parts = split_export(os.path.join(root, "shop_orders.parquet"), 2, 5)
@@ -163,8 +157,20 @@ def test_a_new_checkpoint_adds_to_a_kept_orders_table(spark, root):
     run(src, "first")
     got = run(second, "second")
     assert same(got, jobs.orders_stream_ingest(spark, root))
-    accepted = known_rows(spark, root)
-    assert spark.read.parquet(f"{work}/quarantine").count() == read_raw(spark, root, "shop_orders").count() - accepted > 0
+
+
+def test_streams_keep_each_others_quarantined_rows(spark, root):
+    work = tempfile.mkdtemp(prefix="tw-rejects-")
+    customers, orders = read_raw(spark, root, "customers").where("src_line % 2 = 0"), read_raw(spark, root, "shop_orders")
+    for number, part in enumerate(split_export(os.path.join(root, "shop_orders.parquet"), 2, 6)):
+        folder = tempfile.mkdtemp(prefix="tw-rejects-")
+        reveal([part], folder)
+        orders_stream.orders_stream_ingest(
+            spark, folder, customers, f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint-{number}").awaitTermination()
+    known = orders.join(customers, "customer_id", "left_semi").where(parse_utc_timestamp("order_purchase_timestamp").isNotNull())
+    rejected = orders.join(known.select("src_line"), "src_line", "left_anti")
+    quarantined = spark.read.parquet(f"{work}/quarantine")
+    assert sorted(r[0] for r in quarantined.select("_src_line").collect()) == sorted(r[0] for r in rejected.select("src_line").collect()) != []
 
 
 def test_state_of_another_stream_is_refused(spark, root):
