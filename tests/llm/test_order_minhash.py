@@ -39,3 +39,20 @@ def test_likeness_falls_with_edits_and_with_moved_text(spark):
     df = spark.createDataFrame([(" ".join(words), " ".join(edited), " ".join(moved), "other " * 900)], "a string, b string, c string, d string")
     same, near, shuffled, other = df.select(*(likeness(signature(F.col("a")), signature(F.col(c))) for c in "abcd")).first()
     assert same == pytest.approx(1) and 0.4 < near < 1 and shuffled < near and other < 0.1
+
+
+def test_short_texts_tell_moved_words_and_texts_without_blanks_their_edits(spark):
+    rng = random.Random(3)
+    rows = []
+    for n in [30, 60, 100] * 8:
+        words = [f"w{rng.randrange(4000)}" for _ in range(n)]
+        moved = [w for i in reversed(range(0, n, 10)) for w in words[i : i + 10]]
+        rows.append((n, " ".join(words), " ".join(moved)))
+    near = likeness(signature(F.col("a")), signature(F.col("b")))
+    got = spark.createDataFrame(rows, "n int, a string, b string").groupBy("n").agg(F.avg(near)).collect()
+    assert len(got) == 3 and all(share < 0.2 for _, share in got)
+
+    signs = "".join(chr(0x3042 + rng.randrange(80)) for _ in range(400))
+    pairs = [(signs, signs[:200] + "x" + signs[200:]), ("one two", "one two"), ("", None), ("a", "b")]
+    edited, same, empty, other = (r[0] for r in spark.createDataFrame(pairs, "a string, b string").select(near).collect())
+    assert 0.7 < edited < 1 and same == empty == 1 and other == 0

@@ -2,7 +2,8 @@
 
 A text's k-mers of words are numbered by occurrence, so repeats count. Numbered k-mers are
 dealt by hash into bins; in each bin the few least-hashed ones are taken, put back into text
-order and hashed as a tuple. Two texts agree in a bin if they have the same k-mers there in the
+order and hashed as a tuple. A bin with too few k-mers borrows the next ones in hash order, so
+short texts tell order too. Two texts agree in a bin if they have the same k-mers there in the
 same order. Everything is Spark's own array functions.
 """
 
@@ -18,6 +19,7 @@ from tradewind.llm.components import kept, measured
 KMER = 5  # words
 TUPLE = 2  # k-mers per bin
 BIN_BITS = 6
+LONGEST_WORDS = 20  # mean characters between blanks; beyond that a text's script sets none between words
 POSITION_BITS = 28  # of a packed k-mer; the 35 bits above hold its hash
 POSITIONS = (1 << POSITION_BITS) - 1
 
@@ -63,9 +65,14 @@ def _numbered(ordered: Column) -> Column:
 
 
 def _tuples(least: Column) -> Column:
-    """One number per filled bin: the bin, then a hash of its k-mers in text order."""
+    """One number per filled bin: the bin, then a hash of its k-mers in text order.
+
+    A bin that holds fewer than TUPLE k-mers takes the next ones in hash order; after the last comes the first.
+    """
+    round_ = F.concat(least, F.slice(least, 1, TUPLE - 1))
+
     def of(packed: Column, i: Column) -> Column:
-        members = F.filter(F.slice(least, i + 1, TUPLE), lambda m: _bin_of(m) == _bin_of(packed))
+        members = F.slice(round_, i + 1, TUPLE)
         in_order = F.array_sort(F.transform(members, lambda m: F.struct(m.bitwiseAND(F.lit(POSITIONS)).alias("at"), _hash_of(m).alias("hash"))))
         digest = F.xxhash64(F.transform(in_order, lambda m: m["hash"]))
         number = F.shiftleft(_bin_of(packed), 32 - BIN_BITS).bitwiseOR(F.shiftrightunsigned(digest, 32 + BIN_BITS))
@@ -77,9 +84,15 @@ def _tuples(least: Column) -> Column:
 def signature(text: Column) -> Column:
     """Order MinHash signature of a text, an array of at most 2**BIN_BITS numbers; NULL counts as empty.
 
-    Words are what stands between blanks. A text of fewer than KMER words, also of none, is one k-mer.
+    Words are what stands between blanks. Characters take their place in a text of fewer than KMER
+    words and in one whose script has no blanks; fewer than KMER characters, also none, are one k-mer.
     """
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), " "), lambda w: F.xxhash64(w))
+    def parts(whole: Column) -> Column:
+        by_blank = F.size(F.split(whole, " "))
+        spaced = (by_blank >= KMER) & (F.length(whole) <= by_blank * LONGEST_WORDS)
+        return F.split(whole, F.when(spaced, " ").otherwise(""))
+
+    words = F.transform(_with(F.coalesce(text, F.lit("")), parts), lambda w: F.xxhash64(w))
     kmers = _with(words, lambda w: F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - KMER, F.lit(0))), lambda i: _pack(F.xxhash64(F.slice(w, i + 1, KMER)), i)))
     numbered = F.sort_array(_with(F.sort_array(kmers), _numbered))
@@ -127,16 +140,19 @@ def edit_likeness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     # Where ids are dense the document before an id is id + 1; only the exceptions are looked up.
     gaps = measured(followers(plain.select("id")).where("before <= id or before - 1 != id"))
     following = plain.join(gaps, "id", "left").select(F.expr("coalesce(before, id + 1)").alias("id"),
-                                                      F.struct(F.col("text"), signature(F.col("text")).alias("print")).alias("next"))
+                                                      F.struct("text", F.col("id").alias("of")).alias("next"))
     if not plain.groupBy("id").count().where("count > 1").isEmpty():
         following = following.groupBy("id").agg(F.max("next").alias("next"))
     half = F.expr("cast(floor(length(text) / 2) as int)")
-    own = plain.select("doc_id", "id", F.length("text").cast("long").alias("n_chars"), half.alias("half"),
-                       F.substring(F.col("text"), F.lit(1), F.length("text") - half).alias("start"), signature(F.col("text")).alias("print"))
-    edited = own.join(following, "id").select(
-        "doc_id", "n_chars", "print", F.col("next.print").alias("next_print"),
-        F.concat("start", F.substring(F.col("next.text"), F.lit(1), F.col("half"))).alias("edited"))
-    compared = edited.select("*", signature(F.col("edited")).alias("edited_print"))
-    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("print")).alias("fingerprint"),
+    edited = plain.join(following, "id").select(
+        "doc_id", "id", "text", F.col("next.of").alias("next_id"), F.xxhash64("next.text").alias("next_digest"),
+        F.concat(F.substring(F.col("text"), F.lit(1), F.length("text") - half), F.substring(F.col("next.text"), F.lit(1), half)).alias("edited"))
+    # Each text is fingerprinted once; what the next document's row found is looked up without any text.
+    found = kept(edited.select("doc_id", "id", "next_id", "next_digest", F.xxhash64("text").alias("digest"), F.length("text").cast("long").alias("n_chars"),
+                               F.sha2("edited", 256).alias("edited_sha256"), signature(F.col("text")).alias("print"),
+                               signature(F.col("edited")).alias("edited_print")))
+    prints = found.select(F.col("id").alias("next_id"), F.col("digest").alias("next_digest"), F.col("print").alias("next_print"))
+    compared = found.join(prints.dropDuplicates(["next_id", "next_digest"]), ["next_id", "next_digest"])
+    return compared.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("print")).alias("fingerprint"),
                            as_text(F.col("edited_print")).alias("edited_fingerprint"), likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
                            likeness(F.col("print"), F.col("next_print")).alias("near_next"))
