@@ -51,11 +51,11 @@ def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 
 def _anchors(part: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the anchors in text order, and for each window start the index of its anchor."""
+    """Hashes of the anchors in text order, and how many consecutive window starts share each."""
     grams = window_hashes(BYTE_VALUES[part], gram)
     least = least_in_windows(grams, length - gram + 1)
-    new = np.concatenate([[True], least[1:] != least[:-1]])
-    return grams[least[new]], np.cumsum(new) - 1
+    first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
+    return grams[least[first]], np.diff(np.append(first, len(least)))
 
 
 def _splitters(blocks: DataFrame, buckets: int, length: int) -> np.ndarray:
@@ -103,10 +103,10 @@ def drop_repeated_substrings(docs: DataFrame, length: int = 200, gram: int = 64,
         anchors = [_anchors(part, length, gram) for _, _, part in parts]
         keys, repeats = np.unique(np.concatenate([nothing, *(a for a, _ in anchors)])), answers(told, 0) > 1
         starts, found, rest = [], [nothing], [np.empty(0, np.uint16)]
-        for (i, at, part), (hashes, owner) in zip(parts, anchors, strict=True):
+        for (i, at, part), (hashes, shared_by) in zip(parts, anchors, strict=True):
             again = repeats[np.searchsorted(keys, hashes)]
             if again.any():
-                inside = np.flatnonzero(again[owner])
+                inside = np.flatnonzero(np.repeat(again, shared_by))
                 starts.append((i, inside + at))
                 for kept, all_ in zip((found, rest), _sort_keys(part, length), strict=True):
                     kept.append(all_[inside])

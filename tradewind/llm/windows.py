@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-SEGMENT = 1 << 20  # symbols hashed at once, which bounds memory for very long texts
+SEGMENT = 1 << 18  # symbols hashed at once, which bounds memory for very long texts
 
 _random = np.random.Generator(np.random.PCG64(20240229))
 BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
