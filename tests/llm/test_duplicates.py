@@ -6,7 +6,7 @@ from collections import defaultdict
 import xxhash
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import among, components, without
+from tradewind.llm.components import among, components, small_batches, without
 from tradewind.llm.exact_duplicates import mark_copies, without_copies
 from tradewind.llm.simhash import links, near_duplicates
 
@@ -116,3 +116,15 @@ def test_rows_are_told_apart_whatever_join_spark_chooses(spark):
         assert without(df, keys.limit(0), "key").count() == 5000
         docs = spark.createDataFrame([(i, f"Text {i % 40}") for i in range(200)] + [(None, None), (None, "")], "doc_id long, text string")
         assert sorted(r.doc_id or -1 for r in without_copies(docs).collect()) == [-1, *range(160, 200)]
+
+
+def test_texts_reach_python_in_small_batches_and_a_lower_setting_stays(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    try:
+        for given, kept_at in [("10000", "1000"), ("0", "1000"), ("50", "50")]:
+            spark.conf.set(key, given)
+            small_batches(spark)
+            assert spark.conf.get(key) == kept_at
+    finally:
+        spark.conf.set(key, before)

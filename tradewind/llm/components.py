@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradewind.session import checkpoint_root, scratch_path
@@ -14,6 +14,19 @@ def kept(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python workers at most BATCH_ROWS at a time; a lower setting of the session stays.
+
+    Spark's default of 10,000 suits numbers; as many whole texts fill tens of MB outside the heap in every task.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= BATCH_ROWS:
+        spark.conf.set(key, BATCH_ROWS)
+
+
 def measured(df: DataFrame) -> DataFrame:
     """The rows, written as a table in the shared folder: Spark knows its size, and chooses by it how to join."""
     path = scratch_path(df.sparkSession, "rows")

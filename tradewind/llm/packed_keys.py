@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.llm.components import small_batches
+
 BLOCK_BYTES = 8 << 20
 PACKED = "block long, bucket long, level int, keys binary, held binary"
 ANSWER = "block long, bucket long, level int, answer binary"
@@ -40,6 +42,7 @@ def in_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = BLOCK_
     Blocks hold about `block_bytes` of text. A document's block follows from its id and text,
     so a recomputed task deals it out as before, and copies of one text are spread.
     """
+    small_batches(docs.sparkSession)
     plain = docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                         F.coalesce(F.col(text).cast("binary"), F.lit(b"")).alias("data"),
                         *([F.struct(*carry).alias("row")] if carry else []))

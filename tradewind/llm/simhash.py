@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import components, kept
+from tradewind.llm.components import components, kept, small_batches
 
 SEGMENTS = range(0, 64, 4)
 
@@ -84,6 +84,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, doc_id
     count only where there is no other). A NULL text has no words; texts without words share
     the zero fingerprint and are linked like any others.
     """
+    small_batches(docs.sparkSession)
     rows = kept(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text), shingle).alias("print")))
     prints = kept(rows.groupBy("print").agg(F.min("doc_id").alias("least_id")))
     roots = components(links(prints, max_bits))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradewind.llm.components import kept
+from tradewind.llm.components import kept, small_batches
 from tradewind.llm.pieces import batches
 from tradewind.llm.windows import IS_SIGN, words
 
@@ -205,6 +205,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, categories: list[str], t
     `rejected` holds where the probability of the last category of the chain reaches `threshold`.
     Without usable labels nothing is rejected.
     """
+    small_batches(docs.sparkSession)
     chain = fit_chain(docs, labels, categories, doc_id=doc_id, text=text)
     scored = docs.select(F.struct("*").alias("document"), F.col(doc_id).alias("doc_id"), probabilities(chain, F.col(text)).alias("chances"))
     return scored.withColumn("rejected", F.element_at("chances", -1) >= threshold)
