@@ -1,5 +1,6 @@
 """Search semantics, postings laws and the many-term search against a brute-force version."""
 
+import os
 import re
 import unicodedata
 
@@ -81,6 +82,29 @@ def test_batch_fuzzy_on_odd_names(spark):
     assert ("alpha gizmo stan", "d1") in rows and all(t == "alpha gizmo stan" for t, _ in rows)
 
 
+def test_batch_fuzzy_stores_little_for_many_similar_names(spark):
+    names = [(f"d{i:04d}", f"alpha gizmo stand {i:04d}") for i in range(1500)]
+    docs = spark.createDataFrame(names, "_id string, name string")
+    terms = docs.select(F.concat("name", F.lit("x")).alias("term"))
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(d, f)) for top in folders for d, _, files in os.walk(str(top)) for f in files)
+
+    before = stored()
+    rows = search.batch_fuzzy_search(terms, docs, 0.3, 2).collect()
+    assert stored() - before < 2_000_000  # 2.25 million pairs are similar
+    assert len(rows) == 3000 and {r["_id"] for r in rows if r["term"] == "alpha gizmo stand 0042x"} >= {"d0042"}
+
+
+def test_batch_fuzzy_over_several_blocks(spark, sf001, monkeypatch):
+    docs = read_raw(spark, sf001, "catalog_docs")
+    whole = search.batch_fuzzy_search(search.name_terms(docs), docs).collect()
+    monkeypatch.setattr(search, "DOCS_PER_BLOCK", 100)
+    monkeypatch.setattr(search, "TERMS_PER_BLOCK", 70)
+    assert sorted(search.batch_fuzzy_search(search.name_terms(docs), docs).collect()) == sorted(whole) != []
+
+
 def fold(text):
     nfd = unicodedata.normalize("NFD", text.lower())
     return "".join(c for c in nfd if not unicodedata.combining(c))

@@ -3,17 +3,19 @@
 Single-term searches compare each row with the term's trigram set as a column
 expression: a scan with no shuffle, finished by a top-k that keeps only k rows per task.
 
-Many-term search joins term and document trigram postings. To keep that join from
-pairing every document with every term through common trigrams, it uses prefix
-filtering: trigrams are ranked rarest first, and for a Jaccard threshold t each set
-only posts its first |s| - ceil(t*|s|) + 1 trigrams. Any pair at or above t shares one
-of those, so the candidate set is complete; each candidate is then scored exactly.
-Documents with equal names are scored once, and a length filter drops pairs whose set
-sizes alone rule out t.
+Many-term search deals terms and documents into blocks and lets every pair of blocks meet
+in one task. The task counts the trigrams that each term shares with each document and
+returns only the term's best documents, so what is moved and stored grows with the inputs
+and not with the similar pairs.
 """
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,15 +121,76 @@ def name_terms(docs: DataFrame) -> DataFrame:
     )
 
 
-def _prefix_postings(sets: DataFrame, key: str, ranks: DataFrame, threshold: float) -> DataFrame:
-    """Post each set's rarest ``|s| - ceil(t*|s|) + 1`` trigrams with their 1-based position."""
-    exploded = sets.select(key, "n", F.explode("g").alias("trigram")).join(ranks, "trigram")
-    w = Window.partitionBy(key).orderBy("freq", "trigram")
-    # The slack keeps float error from shortening a prefix; a longer prefix is always safe.
-    keep = F.col("n") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-9)) + 1
-    return exploded.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= keep).select(
-        key, "trigram", "pos", "n"
-    )
+# Documents and terms that one task compares: its tables fit in memory at any input size.
+DOCS_PER_BLOCK = 65536
+TERMS_PER_BLOCK = 8192
+
+
+def make_matcher(threshold: float, k: int):
+    """Build the function that finds each term's ``k`` best documents within one pair of blocks.
+
+    It is created here so that it is shipped to Python workers by value: they need numpy and
+    PyArrow, not this package.
+    """
+
+    def codes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """Every trigram as one number, row after row, and the trigrams of each row."""
+        sizes = pc.utf8_length(column).to_numpy() // 3
+        points = np.frombuffer("".join(column.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64).reshape(-1, 3)
+        return (points[:, 0] << 42) | (points[:, 1] << 21) | points[:, 2], sizes
+
+    def match(terms: pa.Table, docs: pa.Table) -> pa.Table:
+        docs = docs.sort_by("_id")
+        (asked, term_sizes), (held, sizes) = codes(terms["grams"]), codes(docs["grams"])
+        n = len(sizes)
+        # Per trigram the documents that hold it: their positions, or one flag per document if they are many.
+        order = np.argsort(held, kind="stable")
+        rows = np.repeat(np.arange(n), sizes)[order]
+        known, starts = np.unique(held[order], return_index=True)
+        small = np.min_scalar_type(int(sizes.max(initial=0)))
+        holders = []
+        for part in np.split(rows, starts[1:]):
+            if len(part) * 32 > n:
+                flags = np.zeros(n, small)
+                flags[part] = 1
+                part = flags
+            holders.append(part)
+        found = np.searchsorted(known, asked)
+        found[known[np.minimum(found, len(known) - 1)] != asked] = -1
+        hits, places, scores, at = [], [], [], 0
+        for i, size in enumerate(term_sizes.tolist()):
+            shared = np.zeros(n, small)
+            for g in found[at:at + size].tolist():
+                if g >= 0 and len(holders[g]) == n and holders[g].dtype == small:
+                    shared += holders[g]
+                elif g >= 0:
+                    shared[holders[g]] += 1
+            at += size
+            # A document that reaches a score shares at least that part of the term's trigrams. Mostly
+            # enough documents reach a high score, and then the many others need not be scored.
+            for least in (max(threshold, 0.6), threshold):
+                place = np.flatnonzero(shared >= max(1, math.ceil(least * size - 1e-9)))
+                both = shared[place].astype(np.int64)
+                score = both / (size + sizes[place] - both)
+                place, score = place[score >= least], score[score >= least]
+                if len(place) >= k:
+                    break
+            best = np.lexsort((place, -score))[:k]
+            hits.append(np.full(len(best), i))
+            places.append(place[best])
+            scores.append(score[best])
+        return pa.table({
+            "term": terms["term"].take(pa.array(np.concatenate(hits))),
+            "_id": docs["_id"].take(pa.array(np.concatenate(places))),
+            "score": np.concatenate(scores),
+        })
+
+    def matcher(terms: pa.Table, docs: pa.Table) -> pa.Table:
+        if terms.num_rows and docs.num_rows:
+            return match(terms, docs)
+        return pa.table({"term": pa.array([], pa.string()), "_id": pa.array([], pa.string()), "score": pa.array([], pa.float64())})
+
+    return matcher
 
 
 def batch_fuzzy_search(
@@ -135,68 +198,49 @@ def batch_fuzzy_search(
 ) -> DataFrame:
     """For each term, its top ``k`` documents by name trigram similarity at least ``threshold``.
 
-    Exact: prefix filtering finds every pair that can reach the threshold; pairs are then
-    pruned by set sizes and by an overlap bound from their matched prefix trigrams (any
-    other shared trigram lies after the last matched one in both sets), and the rest are
-    scored on full sets before the per-term top-k.
+    Exact: every block of terms meets every block of documents in one task, which counts shared
+    trigrams and returns only each term's ``k`` best; the best of all blocks are the result. Of
+    documents with equal names, only the ``k`` least ids can be among them.
     """
     if threshold <= 0:
-        raise ValueError("prefix filtering needs a positive threshold")
-    t = F.lit(threshold)
-    eps = F.lit(1e-9)
-    d = one_per_id(docs, "name")
-    names = d.select("name").distinct().select("name", trigrams("name").alias("g")).withColumn("n", F.size("g"))
-    names = names.where(F.col("n") > 0)
-    tset = terms.select("term", trigrams("term").alias("g")).withColumn("n", F.size("g")).where(F.col("n") > 0)
-    # Global trigram frequency over both sides orders every set rarest first.
-    ranks = (
-        names.select(F.explode("g").alias("trigram"))
-        .unionByName(tset.select(F.explode("g").alias("trigram")))
-        .groupBy("trigram")
-        .agg(F.count(F.lit(1)).alias("freq"))
-    )
-    name_prefix = _prefix_postings(names, "name", ranks, threshold).select(
-        "trigram", "name", F.col("pos").alias("pn"), F.col("n").alias("nn")
-    )
-    term_prefix = _prefix_postings(tset, "term", ranks, threshold).select(
-        "trigram", "term", F.col("pos").alias("pt"), F.col("n").alias("tn")
-    )
-    sizes_ok = (F.col("nn") >= F.col("tn") * t - eps) & (F.col("tn") >= F.col("nn") * t - eps)
-    needed = F.ceil((F.col("tn") + F.col("nn")) * t / (t + 1) - eps)
-    # Shared trigrams that are not matched inside both prefixes all come after the last
-    # matched one in both sets, so overlap <= matched + min(trigrams after it in each set).
-    reachable = F.col("c") + F.least(F.col("tn") - F.col("pt"), F.col("nn") - F.col("pn")) >= needed
-    # The trigram join and the scoring emit far more rows than they read, so size-based
-    # coalescing of their small inputs would leave them in a few tasks; an explicit
-    # partition count keeps them spread over the cluster.
-    parts = int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = (
-        term_prefix.repartition(parts, "term")
-        .join(name_prefix, "trigram")
-        .where(sizes_ok)
-        .groupBy("term", "name", "tn", "nn")
-        .agg(F.count(F.lit(1)).alias("c"), F.max("pt").alias("pt"), F.max("pn").alias("pn"))
-        .where(reachable)
-        .select("term", "name")
+        raise ValueError("the similarity search needs a positive threshold")
+    spark = terms.sparkSession
+    same_name = Window.partitionBy("name").orderBy("_id")
+    named = (
+        one_per_id(docs, "name")
+        .withColumn("_rank", F.row_number().over(same_name))
+        .where(F.col("_rank") <= k)
+        # Every trigram has three characters, so the joined text still tells them apart.
+        .select("_id", F.array_join(trigrams("name"), "").alias("grams"))
+        .where(F.col("grams") != "")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    scored = (
-        candidates.repartition(parts, "term")
-        .join(tset.select("term", F.col("g").alias("tg"), F.col("n").alias("tn")), "term")
-        .join(names.select("name", F.col("g").alias("ng"), F.col("n").alias("nn")), "name")
-        .withColumn("shared", F.size(F.array_intersect("tg", "ng")))
-        .select("term", "name", (F.col("shared") / (F.col("tn") + F.col("nn") - F.col("shared"))).alias("score"))
-        .where(F.col("score") >= threshold)
+    asked = (
+        terms.select("term").distinct()
+        .select("term", F.array_join(trigrams("term"), "").alias("grams"))
+        .where(F.col("grams") != "")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    per_doc = scored.join(d, "name").select("term", "_id", "score")
-    w = Window.partitionBy("term").orderBy(F.col("score").desc(), "_id")
-    result = per_doc.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
-    # The term and name sets feed several branches; keep them for this run, write the
-    # result to the checkpoint folder, then release them.
-    checkpoint_root(result.sparkSession)
-    kept = [names.persist(StorageLevel.MEMORY_AND_DISK), tset.persist(StorageLevel.MEMORY_AND_DISK),
-            ranks.persist(StorageLevel.MEMORY_AND_DISK)]
+    # The comparison takes far longer than its small inputs suggest; an explicit partition
+    # count keeps adaptive execution from putting them into a few tasks.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
     try:
+        n_docs, n_terms = -(-named.count() // DOCS_PER_BLOCK) or 1, -(-asked.count() // TERMS_PER_BLOCK) or 1
+
+        def dealt(df: DataFrame, key: str, own: int, other: int, cell) -> DataFrame:
+            """Each row once for every block of the other side, under the number of the pair of blocks."""
+            block = F.pmod(F.xxhash64(key), F.lit(own))
+            others = F.explode(F.sequence(F.lit(0), F.lit(other - 1))).alias("_other")
+            return df.select("*", block.alias("_own"), others).select(
+                cell(F.col("_own"), F.col("_other")).cast("long").alias("cell"), key, "grams").repartition(parts, "cell")
+
+        pairs = dealt(asked, "term", n_terms, n_docs, lambda own, other: own * n_docs + other).groupBy("cell").cogroup(
+            dealt(named, "_id", n_docs, n_terms, lambda own, other: other * n_docs + own).groupBy("cell"))
+        best = pairs.applyInArrow(make_matcher(threshold, k), "term string, _id string, score double")
+        w = Window.partitionBy("term").orderBy(F.col("score").desc(), "_id")
+        result = best.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k).drop("_rank")
         return result.checkpoint(eager=True)
     finally:
-        for df in kept:
-            df.unpersist()
+        named.unpersist()
+        asked.unpersist()
