@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from tradewind.operators import analytics
 from tradewind.operators.documents import product_review_stats, recommendation_levels
 from tradewind.plans import jobs
 from tradewind.plans.warehouse import Warehouse
-from tradewind.sources.raw import RawTables, read_raw
+from tradewind.sources.raw import RAW_SCHEMAS, RawTables, read_raw
 from tradewind.streaming import orders as orders_stream
 from tradewind.streaming import reviews as reviews_stream
 from tradewind.streaming import sales as sales_stream
@@ -74,6 +75,42 @@ def test_sales_stream_equals_batch_with_restart(spark, root):
     assert same(got, want)
 
 
+def test_sales_stream_replaces_rows_by_earlier_ones_with_built_in_state(spark):
+    def folder(name, rows, at=None):
+        at = at or tempfile.mkdtemp(prefix=f"tw-{name}-")
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[name] if f.name in rows[0])
+        spark.createDataFrame([tuple(r[c.split()[0]] for c in schema.split(", ")) for r in rows], schema).write.mode("append").parquet(at)
+        return at
+
+    def order(line, month):
+        return {"src_line": line, "order_id": "o1", "customer_id": "c1", "order_purchase_timestamp": f"2020-{month}-05 10:00:00"}
+
+    def item(line, number, product, price):
+        return {"src_line": line, "order_id": "o1", "order_item_id": number, "product_id": product, "seller_id": "s1",
+                "price": Decimal(price), "freight_value": Decimal("1.50")}
+
+    customers = spark.createDataFrame([("c1",)], "customer_id string")
+    sellers = spark.createDataFrame([("s1",)], "seller_id string")
+    products = spark.createDataFrame([(1, "p1", "toys"), (2, "p2", "art")], "src_line long, product_id string, product_category_name string")
+    work = tempfile.mkdtemp(prefix="tw-sales-")
+
+    def run():
+        query = sales_stream.streaming_sales_by_category_monthly(
+            spark, orders, items, customers, products, sellers, f"{work}/table", f"{work}/checkpoint")
+        query.awaitTermination()
+        rows = sales_stream.read_sales_table(spark, f"{work}/table").collect()
+        return query, sorted((r[0], r[1].month, r[2], str(r[3]), str(r[4])) for r in rows)
+
+    orders, items = folder("shop_orders", [order(5, "03")]), folder("order_items", [item(5, 1, "p1", "10.00"), item(6, 2, "p1", "7.00")])
+    query, found = run()
+    assert found == [("toys", 3, 1, "17.00", "3.00")]
+    assert query.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"  # no Python call per order
+    folder("order_items", [item(2, 1, "p2", "4.00"), item(9, 2, "p2", "99.00")], items)
+    assert run()[1] == [("art", 3, 1, "4.00", "1.50"), ("toys", 3, 1, "7.00", "1.50")]
+    folder("shop_orders", [order(1, "02")], orders)
+    assert run()[1] == [("art", 2, 1, "4.00", "1.50"), ("toys", 2, 1, "7.00", "1.50")]
+
+
 def test_orders_ingest_keeps_latest_valid_version(spark, root):
     raw = RawTables(spark, root)
     src = tempfile.mkdtemp(prefix="tw-so-")

@@ -15,16 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradewind.llm.components import among, kept, measured, without
-from tradewind.session import scratch_path
-
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    # Each shuffle partition has a store of its own; without this each reserves megabytes of disk.
-    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
-    # All stores of an executor share this much memory outside the heap; the rest stays on disk.
-    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "64",
-}
+from tradewind.session import scratch_path, state_on_disk
 
 
 def folded(text: Column) -> Column:
@@ -45,15 +36,9 @@ def _remember(log: DataFrame, store: str) -> None:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store}/entries/batch={number}")
 
-    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
-    for key, value in STATE_STORE.items():
-        spark.conf.set(key, value)
-    try:
+    with state_on_disk(spark):
         (entries.writeStream.outputMode("update").option("checkpointLocation", f"{store}/state")
          .trigger(availableNow=True).foreachBatch(write).start().awaitTermination())
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def _decide(docs: DataFrame, store: str | None, doc_id: str, text: str, digest) -> tuple[DataFrame, DataFrame]:

@@ -1,11 +1,12 @@
 """Maintain monthly sales by category while orders and order lines stream in, late rows included.
 
-Both exports are unioned into one stream of events keyed by ``order_id``. A stateful
-step per order (``applyInPandasWithState``) keeps the order's first version and the first
-row of each of its lines (least ``src_line``, whatever the arrival order) and emits the
-change of that order's contribution to its (category, month) groups: the old
-contribution retracted, the new one added. The micro-batch sink sums those deltas and
-folds them into the published aggregate, which is small (categories x months).
+Both exports are unioned into one stream of events keyed by ``order_id``. A streaming
+aggregation keeps every order's events, each with the time of the micro-batch that brought
+it. For the orders that a batch touches, the sink takes the first version of the order and
+the first row of each line (least ``src_line``, whatever the arrival order) twice: among all
+events, and among those of earlier batches. The difference is the change of the order's
+(category, month) groups; the changes are summed and folded into the published aggregate,
+which is small (categories x months).
 
 No month is ever closed: state is kept per order without a watermark, so a line that
 arrives a year after its order still updates the order's month. The work per batch is
@@ -15,88 +16,65 @@ version named after the batch id, so a replayed batch is not applied twice.
 
 from __future__ import annotations
 
-import json
-from decimal import Decimal
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tradewind.functions import parse_utc_timestamp
 from tradewind.operators.load import first_rows
+from tradewind.session import state_on_disk
 from tradewind.streaming.common import current_or_empty, publish_batch, read_export_stream, require_own_table
 
-DELTA_SCHEMA = "category_name string, month string, d_orders long, d_revenue decimal(20,2), d_freight decimal(20,2)"
-STATE_SCHEMA = "state string"
 TABLE_SCHEMA = (
     "category_name string, month timestamp, total_orders bigint, total_revenue decimal(20,2), "
     "total_freight decimal(20,2)"
 )
 
 
-def make_step():
-    """Build the per-order stateful step.
+def monthly_changes(touched: DataFrame) -> DataFrame:
+    """What a micro-batch changes in each (category, month).
 
-    The step and its helper are created inside this factory so that they are shipped
-    to Python workers by value: workers need only the standard library and pandas,
-    not this package.
+    ``touched`` has per order its ``events`` so far and the time of the batch, ``now``.
     """
-    cent = Decimal("0.01")
-
-    def contribution(st: dict) -> dict:
-        order = st.get("o")
-        if not order or not order[1] or order[2] is None:
-            return {}
-        out: dict = {}
-        for _, ok, category, price, freight in st["i"].values():
-            if not ok or category is None:
-                continue
-            key = (category, order[2])
-            rev, fr = out.get(key, (Decimal(0), Decimal(0)))
-            out[key] = (rev + Decimal(price), fr + (Decimal(freight) if freight is not None else Decimal(0)))
-        return out
-
-    def step(key, batches, state):
-        """Fold one order's new events into its state and emit the change of its contribution."""
-        st = json.loads(state.get[0]) if state.exists else {"o": None, "i": {}}
-        before = contribution(st)
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                line = int(row.src_line)
-                if row.kind == "o":
-                    if st["o"] is None or line < st["o"][0]:
-                        st["o"] = [line, bool(row.ok), row.month if isinstance(row.month, str) else None]
-                else:
-                    item = str(int(row.item_id))
-                    current = st["i"].get(item)
-                    if current is None or line < current[0]:
-                        st["i"][item] = [
-                            line,
-                            bool(row.ok),
-                            row.category if isinstance(row.category, str) else None,
-                            None if row.price is None or pd.isna(row.price) else str(row.price),
-                            None if row.freight is None or pd.isna(row.freight) else str(row.freight),
-                        ]
-        after = contribution(st)
-        state.update((json.dumps(st),))
-        rows = []
-        for group in set(before) | set(after):
-            d_orders = int(group in after) - int(group in before)
-            rev_a, fr_a = after.get(group, (Decimal(0), Decimal(0)))
-            rev_b, fr_b = before.get(group, (Decimal(0), Decimal(0)))
-            d_rev, d_fr = (rev_a - rev_b).quantize(cent), (fr_a - fr_b).quantize(cent)
-            if d_orders or d_rev or d_fr:
-                rows.append((group[0], group[1], d_orders, d_rev, d_fr))
-        if rows:
-            yield pd.DataFrame(rows, columns=["category_name", "month", "d_orders", "d_revenue", "d_freight"])
-
-    return step
+    events = touched.repartition("order_id").select("order_id", "now", F.explode("events").alias("e"))
+    row = F.struct("e.src_line", "e.ok", "e.label", "e.price", "e.freight")
+    firsts = events.groupBy("order_id", F.col("e.is_line").alias("is_line"), F.col("e.item_id").alias("item_id")).agg(
+        F.min(row).alias("after"), F.min(F.when(F.col("e.arrived") != F.col("now"), row)).alias("before")
+    )
+    order = Window.partitionBy("order_id")
+    sides = [
+        F.struct(
+            F.lit(sign).alias("sign"), F.col(side).alias("line"),
+            F.max(F.when(~F.col("is_line"), F.col(side))).over(order).alias("order"),
+        )
+        for side, sign in (("after", 1), ("before", -1))
+    ]
+    per_order = (
+        firsts.select("order_id", "is_line", F.array(*sides).alias("sides"))
+        .where("is_line")
+        .select("order_id", F.explode("sides").alias("s"))
+        .where("s.line.ok and s.order.ok and s.line.label is not null and s.order.label is not null")
+        .groupBy("order_id", F.col("s.line.label").alias("category_name"), F.col("s.order.label").alias("month"))
+        .agg(
+            (F.max(F.greatest("s.sign", F.lit(0))) + F.min(F.least("s.sign", F.lit(0)))).alias("d_orders"),
+            F.sum(F.col("s.sign") * F.col("s.line.price")).alias("d_revenue"),
+            F.sum(F.col("s.sign") * F.coalesce("s.line.freight", F.lit(0))).alias("d_freight"),
+        )
+    )
+    return per_order.groupBy("category_name", "month").agg(
+        F.sum("d_orders").alias("d_orders"), F.sum("d_revenue").alias("d_revenue"), F.sum("d_freight").alias("d_freight")
+    ).select(
+        "category_name",
+        parse_utc_timestamp(F.concat("month", F.lit("-01 00:00:00"))).alias("month"),
+        "d_orders", "d_revenue", "d_freight",
+    )
 
 
 def order_events(spark: SparkSession, orders_source: str, items_source: str, customers: DataFrame,
                  products: DataFrame, sellers: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """One stream of order and line events, each already checked against the static tables."""
+    """One stream of order and line events, each already checked against the static tables.
+
+    ``label`` is the month of an order and the category of a line.
+    """
     known_c = customers.select("customer_id").distinct().withColumn("_kc", F.lit(True))
     prods = first_rows(products.select("product_id", "product_category_name", "src_line"), ["product_id"]).select(
         "product_id", F.col("product_category_name").alias("category"), F.lit(True).alias("_kp")
@@ -106,11 +84,10 @@ def order_events(spark: SparkSession, orders_source: str, items_source: str, cus
     orders = read_export_stream(spark, orders_source, "shop_orders", max_files_per_trigger).join(
         known_c, "customer_id", "left"
     ).select(
-        F.lit("o").alias("kind"), "order_id", "src_line",
+        "order_id", F.lit(False).alias("is_line"), "src_line",
         (F.col("_kc").isNotNull() & purchase.isNotNull()).alias("ok"),
-        F.date_format(purchase, "yyyy-MM").alias("month"),
+        F.date_format(purchase, "yyyy-MM").alias("label"),
         F.lit(None).cast("int").alias("item_id"),
-        F.lit(None).cast("string").alias("category"),
         F.lit(None).cast("decimal(10,2)").alias("price"),
         F.lit(None).cast("decimal(10,2)").alias("freight"),
     )
@@ -119,11 +96,10 @@ def order_events(spark: SparkSession, orders_source: str, items_source: str, cus
         .join(prods, "product_id", "left")
         .join(known_s, "seller_id", "left")
         .select(
-            F.lit("i").alias("kind"), "order_id", "src_line",
+            "order_id", F.lit(True).alias("is_line"), "src_line",
             (F.col("_kp").isNotNull() & F.col("_ks").isNotNull() & F.col("price").isNotNull()).alias("ok"),
-            F.lit(None).cast("string").alias("month"),
+            F.col("category").alias("label"),
             F.col("order_item_id").alias("item_id"),
-            "category",
             "price",
             F.col("freight_value").alias("freight"),
         )
@@ -136,22 +112,18 @@ def streaming_sales_by_category_monthly(spark: SparkSession, orders_source: str,
                                         table_path: str, checkpoint: str, max_files_per_trigger: int | None = None):
     """Start the incremental aggregate; returns the StreamingQuery."""
     events = order_events(spark, orders_source, items_source, customers, products, sellers, max_files_per_trigger)
-    deltas = events.groupBy("order_id").applyInPandasWithState(
-        make_step(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    # Within a micro-batch, also a replayed one, the current time stays the same.
+    event = F.struct("arrived", "is_line", "item_id", "src_line", "ok", "label", "price", "freight")
+    touched = (
+        events.withColumn("arrived", F.current_timestamp())
+        .groupBy("order_id").agg(F.collect_list(event).alias("events"))
+        .withColumn("now", F.current_timestamp())
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession
         require_own_table(bs, table_path, checkpoint)
-        change = batch.groupBy("category_name", "month").agg(
-            F.sum("d_orders").alias("d_orders"),
-            F.sum("d_revenue").alias("d_revenue"),
-            F.sum("d_freight").alias("d_freight"),
-        ).select(
-            "category_name",
-            parse_utc_timestamp(F.concat("month", F.lit("-01 00:00:00"))).alias("month"),
-            "d_orders", "d_revenue", "d_freight",
-        )
+        change = monthly_changes(batch)
         current = current_or_empty(bs, table_path, TABLE_SCHEMA)
         merged = current.join(change, ["category_name", "month"], "full").select(
             "category_name",
@@ -168,12 +140,13 @@ def streaming_sales_by_category_monthly(spark: SparkSession, orders_source: str,
         ).where(F.col("total_orders") > 0)
         publish_batch(bs, merged, table_path, checkpoint, batch_id)
 
-    return (
-        deltas.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        return (
+            touched.writeStream.outputMode("update").foreachBatch(merge)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def read_sales_table(spark: SparkSession, table_path: str) -> DataFrame:
