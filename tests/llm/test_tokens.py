@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from tradewind.llm.byte_pairs import SPLIT_PATTERN, codec, read_ranks
 from tradewind.llm.packing import SumOfSquares, pack_documents, packed
+from tradewind.llm.pieces import PieceStore
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -86,3 +88,13 @@ def test_sequences_open_at_the_end_keep_their_documents():
     sequences = [[p[0] for p in s if len(p[2]) == p[3]] for s in packed(iter(docs), 1024)]
     stayed = [s for s in left_open if any(s == t[: len(s)] for t in sequences)]
     assert len(stayed) >= 0.9 * len(left_open)
+
+
+def test_unused_pieces_are_dropped():
+    store = PieceStore(lambda pieces: [np.array([len(p)], np.uint32) for p in pieces], idle_seconds=0.2)
+    assert [ids.tolist() for ids in store.ids([["a", "bcd"], ["bcd"]])] == [[1, 3], [3]] and len(store.places) == 2
+    until = time.monotonic() + 20
+    while store.places and time.monotonic() < until:
+        time.sleep(0.05)
+    assert not store.places and not len(store.flat)
+    assert [ids.tolist() for ids in store.ids([["bcd"]])] == [[3]]

@@ -2,17 +2,20 @@
 
 Tokenisers never merge across certain borders (split-pattern matches, white space), and the
 pieces between them recur, so each distinct piece is encoded once per worker and texts are
-put together from the stored ids by array operations.
+put together from the stored ids by array operations. Workers outlive their tasks, so a store
+that is no longer used gives its memory back.
 """
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
 
 MOST_PIECES = 1_000_000  # kept per worker; beyond that the store starts anew
+IDLE_SECONDS = 5.0  # after which an unused store is emptied
 
 
 def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -32,16 +35,28 @@ class Places(dict):
 class PieceStore:
     """Remembers the ids of every piece (text or bytes) that `encode` was asked for."""
 
-    def __init__(self, encode: Callable[[list], list[np.ndarray]], most: int = MOST_PIECES):
-        self.encode, self.most = encode, most
+    def __init__(self, encode: Callable[[list], list[np.ndarray]], most: int = MOST_PIECES, idle_seconds: float = IDLE_SECONDS):
+        self.encode, self.most, self.idle_seconds = encode, most, idle_seconds
+        self.in_use, self.timer = threading.RLock(), None
         self.clear()
 
     def clear(self) -> None:
-        self.places = Places()
-        self.flat, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+        with self.in_use:
+            self.places = Places()
+            self.flat, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
 
     def ids(self, texts: Iterable[list]) -> list[np.ndarray]:
         """The ids of each text, given as its pieces."""
+        with self.in_use:
+            if self.timer:
+                self.timer.cancel()
+            found = self._ids(texts)
+            self.timer = threading.Timer(self.idle_seconds, self.clear)
+            self.timer.daemon = True
+            self.timer.start()
+            return found
+
+    def _ids(self, texts: Iterable[list]) -> list[np.ndarray]:
         if len(self.places) > self.most:
             self.clear()
         known = len(self.places)
