@@ -98,3 +98,18 @@ def test_unused_pieces_are_dropped():
         time.sleep(0.05)
     assert not store.places and not len(store.flat)
     assert [ids.tolist() for ids in store.ids([["bcd"]])] == [[3]]
+
+
+def test_a_full_store_keeps_the_pieces_that_recur():
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return [np.frombuffer(p.encode(), np.uint8).astype(np.uint32) for p in pieces]
+
+    store = PieceStore(encode, most=100)
+    for i in range(50):
+        text = ["the", f"once{i}", "of", *(f"w{i}x{j}" for j in range(20)), "the"]
+        assert store.ids([text, []])[0].tobytes() == "".join(text).encode("utf-32-le")
+        assert len(store.places) <= 100 + len(text)
+    assert asked.count("the") == 1 and asked.count("once3") == 1

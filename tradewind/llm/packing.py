@@ -18,10 +18,12 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradewind.llm.components import small_batches
 from tradewind.llm.pieces import PieceStore, batches
 
 RESULT = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-BATCH_ROWS = 2000
+BATCH_ROWS = 200  # pieces handed back at once, of up to 16 KB each
+ENCODED_AT_ONCE = 1000  # pieces; the tokeniser's result for one takes about a KB until its ids are read
 
 Piece = tuple  # (doc_id, start in the document, ids, tokens of the document)
 
@@ -101,8 +103,9 @@ def _loaded(name: str) -> PieceStore:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
 
     def encode(pieces: list[bytes]) -> list[np.ndarray]:
-        found = tokenizer.encode_batch_fast([p.decode() for p in pieces], add_special_tokens=False)
-        return [np.array(e.ids, np.uint32) for e in found]
+        parts = (pieces[i : i + ENCODED_AT_ONCE] for i in range(0, len(pieces), ENCODED_AT_ONCE))
+        return [np.array(e.ids, np.uint32) for part in parts
+                for e in tokenizer.encode_batch_fast([p.decode() for p in part], add_special_tokens=False)]
 
     return PieceStore(encode)
 
@@ -119,10 +122,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capaci
 
     The tokeniser must lower-case texts and never merge across white space.
     """
+    small_batches(docs.sparkSession)
     docs.sparkSession.sparkContext.addFile(tokenizer_file)
     name = tokenizer_file.rsplit("/", 1)[-1]
 
     def pack(table: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pa.default_memory_pool().release_unused()  # what earlier tasks of this worker left
         store, end = _loaded(name), np.array([end_id], np.uint32)
 
         def documents() -> Iterator[tuple[int, np.ndarray]]:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Iterable
-from itertools import islice
+from itertools import compress, islice
 
 import numpy as np
 
-MOST_PIECES = 1_000_000  # kept per worker; beyond that the store starts anew
+MOST_PIECES = 500_000  # kept per worker; beyond that only those that recur stay
 IDLE_SECONDS = 5.0  # after which an unused store is emptied
 
 
@@ -44,6 +44,16 @@ class PieceStore:
         with self.in_use:
             self.places = Places()
             self.flat, self.starts, self.lengths = np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, np.int64)
+            self.uses = np.empty(0, np.int64)
+
+    def keep_recurring(self) -> None:
+        """Drop the pieces looked up only once since the last time; most words of a corpus are such. Too many others go as well."""
+        again = self.uses > 1
+        if 2 * again.sum() > self.most:
+            return self.clear()
+        self.places = Places(zip(compress(self.places, again), range(again.sum()), strict=True))
+        self.flat, self.lengths = gathered(self.flat, self.starts[again], self.lengths[again]), self.lengths[again]
+        self.starts, self.uses = np.cumsum(self.lengths) - self.lengths, np.zeros(len(self.lengths), np.int64)
 
     def ids(self, texts: Iterable[list]) -> list[np.ndarray]:
         """The ids of each text, given as its pieces."""
@@ -58,7 +68,7 @@ class PieceStore:
 
     def _ids(self, texts: Iterable[list]) -> list[np.ndarray]:
         if len(self.places) > self.most:
-            self.clear()
+            self.keep_recurring()
         known = len(self.places)
         places = [np.fromiter(map(self.places.__getitem__, pieces), np.int64, len(pieces)) for pieces in texts]
         if new := list(islice(self.places, known, None)):
@@ -67,6 +77,9 @@ class PieceStore:
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.flat = np.concatenate([self.flat, *found]).astype(np.uint32)
+        uses = np.bincount(np.concatenate([np.empty(0, np.int64), *places]), minlength=len(self.places))
+        uses[:known] += self.uses
+        self.uses = uses
         return [gathered(self.flat, self.starts[at], self.lengths[at]) for at in places]
 
 
