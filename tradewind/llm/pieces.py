@@ -14,7 +14,7 @@ from itertools import compress, islice
 
 import numpy as np
 
-MOST_PIECES = 500_000  # kept per worker; beyond that only those that recur stay
+MOST_PIECES = 1_000_000  # kept per worker; beyond that only those that recur stay
 IDLE_SECONDS = 5.0  # after which an unused store is emptied
 
 
